@@ -101,9 +101,15 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
 
     With ``schema`` the columns are taken as declared and the file is read once.
     Without it types are inferred, which costs a full extra pass over the data,
-    so production jobs should pass the schema.  Empty fields read as null.
+    so production jobs should pass the schema.  Empty fields read as null and
+    white space around values is kept, so padded names stay distinct.
     """
-    reader = spark.read.option("header", True).option("multiLine", False)
+    reader = (
+        spark.read.option("header", True)
+        .option("multiLine", False)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+    )
     if schema is not None:
         reader = reader.schema(schema)
     else:
