@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from panelrank.functions.names import normalized_names
 from panelrank.operators.aggregates import profile
@@ -14,28 +13,26 @@ from panelrank.sources.sinks import write_answer
 
 NAME = "country_name"
 
-HEADER_SCHEMA = T.StructType(
-    [
-        T.StructField("table_name", T.StringType(), False),
-        T.StructField("position", T.IntegerType(), False),
-        T.StructField("raw_name", T.StringType(), False),
-        T.StructField("normalized_name", T.StringType(), False),
-    ]
-)
-
-
 def header_map(tables: dict[str, DataFrame]) -> DataFrame:
     """How each raw header of each table is normalised; fails when two headers collide.
 
-    Works on the tables' schemas only, which Spark reads from file footers.
+    Works on the tables' schemas only, which Spark reads from file footers; the
+    rows are built as literals inside the JVM, so no Python worker is started.
     """
-    rows = []
+    entries = []
     for table_name, df in tables.items():
         raw = df.columns
         for pos, (r, n) in enumerate(zip(raw, normalized_names(raw)), start=1):
-            rows.append((table_name, pos, r, n))
+            entries.append(
+                F.struct(
+                    F.lit(table_name).alias("table_name"),
+                    F.lit(pos).cast("int").alias("position"),
+                    F.lit(r).alias("raw_name"),
+                    F.lit(n).alias("normalized_name"),
+                )
+            )
     spark = next(iter(tables.values())).sparkSession
-    return spark.createDataFrame(rows, HEADER_SCHEMA)
+    return spark.range(1).select(F.inline(F.array(*entries)))
 
 
 def profile_tables(tables: dict[str, DataFrame]) -> DataFrame:
