@@ -338,3 +338,18 @@ def records_per_area(spark: SparkSession, base: str) -> DataFrame:
 
 def area_coverage_years(spark: SparkSession, base: str) -> DataFrame:
     return coverage_per_area(load_panel(spark, base))
+
+
+def continent_year_means(panel: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """Per continent and year: rows and the mean of each panel measure."""
+    labelled = with_continent(panel, snapshot)
+    return labelled.groupBy("continent", "year").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.avg(SCORE).alias("mean_ladder_score"),
+        F.avg(GDP).alias("mean_logged_gdp_per_capita"),
+        F.avg(LIFE).alias("mean_healthy_life_expectancy"),
+    )
+
+
+def continent_yearly_means(spark: SparkSession, base: str) -> DataFrame:
+    return continent_year_means(load_panel(spark, base), extracts.read_snapshot(spark, base))

@@ -7,7 +7,7 @@ name sorts after all others), so every run returns the same row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelrank.functions.continents import continent_of
@@ -261,3 +261,35 @@ def most_frequent_leader_by_continent(spark: SparkSession, base: str) -> DataFra
 
 def area_best_year(spark: SparkSession, base: str) -> DataFrame:
     return best_year_per_area(load_panel(spark, base))
+
+
+def rank_trajectory(panel: DataFrame) -> DataFrame:
+    """Per area and year: its best rank that year, the previous year it was ranked, and the change.
+
+    ``rank_change`` is previous rank minus this rank, so a positive value is an
+    improvement.  The rank is the skew-safe ``rank_desc``; the year-to-year step
+    runs on one row per (area, year), so each area's window holds at most one
+    row per year.
+    """
+    ranked = rank_desc(panel, ["year"], SCORE, "year_rank")
+    per_year = (
+        ranked.filter(F.col(NAME).isNotNull() & F.col("year").isNotNull())
+        .groupBy(NAME, "year")
+        .agg(F.min("year_rank").alias("year_rank"))
+    )
+    w = Window.partitionBy(NAME).orderBy("year")
+    with_prev = per_year.withColumn("previous_year", F.lag("year").over(w)).withColumn(
+        "previous_rank", F.lag("year_rank").over(w)
+    )
+    return with_prev.select(
+        NAME,
+        "year",
+        "year_rank",
+        "previous_year",
+        "previous_rank",
+        (F.col("previous_rank") - F.col("year_rank")).cast("int").alias("rank_change"),
+    )
+
+
+def area_rank_trajectory(spark: SparkSession, base: str) -> DataFrame:
+    return rank_trajectory(load_panel(spark, base))

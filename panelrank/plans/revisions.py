@@ -120,3 +120,55 @@ def leaders_per_year_after_revisions(spark: SparkSession, base: str) -> DataFram
     """Year leaders of the panel built from the revised history."""
     history = revised_history(extracts.read_history(spark, base), extracts.read_revisions(spark, base))
     return year_leaders(build_panel(extracts.read_snapshot(spark, base), history))
+
+
+def leader_changes(snapshot: DataFrame, history: DataFrame, revisions: DataFrame) -> DataFrame:
+    """Per year: leading rows before and after the revisions, and names leading on one side only.
+
+    Leader names of both sides are stacked and grouped by (year, name), so no
+    join is needed; a null year is one group.
+    """
+    before = year_leaders(build_panel(snapshot, history))
+    after = year_leaders(build_panel(snapshot, revised_history(history, revisions)))
+    stacked = before.select("year", "country_name", F.lit(1).alias("_b"), F.lit(0).alias("_a")).unionByName(
+        after.select("year", "country_name", F.lit(0).alias("_b"), F.lit(1).alias("_a"))
+    )
+    per_name = stacked.groupBy("year", "country_name").agg(F.sum("_b").alias("_nb"), F.sum("_a").alias("_na"))
+    one_side = ((F.col("_nb") == 0) | (F.col("_na") == 0)) & F.col("country_name").isNotNull()
+    return per_name.groupBy("year").agg(
+        F.sum("_nb").cast("long").alias("leaders_before"),
+        F.sum("_na").cast("long").alias("leaders_after"),
+        F.count_if(one_side).alias("names_changed"),
+    )
+
+
+def source_summary(revisions: DataFrame) -> DataFrame:
+    """Per origin of the feed: records, distinct revisions, withdrawals, figures touched, time span."""
+    unique = deduplicate(revisions).withColumn("area_key", area_key("country_name"))
+    per_figure = unique.groupBy("source", *FIGURE).agg(
+        F.count(F.lit(1)).alias("_revisions"),
+        F.count_if(F.col("value").isNull()).alias("_withdrawals"),
+        F.min("received_at").alias("_first"),
+        F.max("received_at").alias("_last"),
+    )
+    per_source = per_figure.groupBy("source").agg(
+        F.sum("_revisions").cast("long").alias("revisions"),
+        F.sum("_withdrawals").cast("long").alias("withdrawals"),
+        F.count(F.lit(1)).alias("figures"),
+        F.min("_first").alias("first_received"),
+        F.max("_last").alias("last_received"),
+    )
+    records = revisions.groupBy("source").agg(F.count(F.lit(1)).alias("records"))
+    return per_source.join(records, "source").select(
+        "source", "records", "revisions", "withdrawals", "figures", "first_received", "last_received"
+    )
+
+
+def revisions_leader_changes(spark: SparkSession, base: str) -> DataFrame:
+    return leader_changes(
+        extracts.read_snapshot(spark, base), extracts.read_history(spark, base), extracts.read_revisions(spark, base)
+    )
+
+
+def revision_source_summary(spark: SparkSession, base: str) -> DataFrame:
+    return source_summary(extracts.read_revisions(spark, base))
