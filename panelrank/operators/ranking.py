@@ -51,6 +51,20 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: st
     return left.join(r, cond, how).drop(*renamed.values())
 
 
+def range_index(value: Column, borders: Column, lo: int, hi: int) -> Column:
+    """Number of ``borders`` strictly below ``value``, for ascending borders, as a search tree.
+
+    The answer is known to lie in ``[lo, hi]``.  The expression is a balanced
+    tree of ``CASE WHEN`` nodes, so each row makes about log2(hi - lo) comparisons
+    while the whole expression stays linear in the number of borders.
+    """
+    if lo >= hi:
+        return F.lit(lo)
+    mid = (lo + hi + 1) // 2
+    below = F.try_element_at(borders, F.lit(mid)) < value
+    return F.when(below, range_index(value, borders, mid, hi)).otherwise(range_index(value, borders, lo, mid - 1))
+
+
 def group_max(df: DataFrame, by: Sequence[str], measure: str, name: str = "_best") -> DataFrame:
     """Largest non-null value of ``measure`` per group (null if the group has none)."""
     return df.groupBy(*by).agg(F.max(measure).alias(name))
@@ -102,9 +116,7 @@ def rank_desc(
     # Range index grows with the value; equal values always share a range; nulls get -1.
     placed = placed.withColumn(
         "_range",
-        F.when(m.isNull(), F.lit(-1)).otherwise(
-            F.size(F.filter(F.coalesce("_borders", F.array()), lambda b: b < m))
-        ),
+        F.when(m.isNull(), F.lit(-1)).otherwise(range_index(m, F.col("_borders"), 0, ranges - 1)),
     ).drop("_borders")
 
     # 3. Rows lying in strictly higher ranges of the group, on a table of at most

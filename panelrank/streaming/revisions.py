@@ -52,25 +52,28 @@ def upsert_figures(table: str):
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        changed = _flatten(batch)
-        if changed.isEmpty():
-            return
-        spark = batch.sparkSession
-        stored = read_stored(spark, table)
-        if stored is None:
-            merged = changed
-        else:
-            touched = changed.select("year").distinct()
-            old = stored.join(touched, "year", "left_semi").select(*LATEST_COLUMNS)
-            kept = old.join(changed.select(*FIGURE), list(FIGURE), "left_anti")
-            merged = cut_lineage(kept.unionByName(changed))
-        (
-            merged.repartition("year")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("year")
-            .parquet(table)
-        )
+        # The batch is the output of the stateful operators; holding it keeps every
+        # step below from executing the micro-batch again.
+        changed = _flatten(batch).persist()
+        try:
+            spark = batch.sparkSession
+            stored = read_stored(spark, table)
+            if stored is None:
+                merged = changed
+            else:
+                touched = changed.select("year").distinct()
+                old = stored.join(touched, "year", "left_semi").select(*LATEST_COLUMNS)
+                kept = old.join(changed.select(*FIGURE), list(FIGURE), "left_anti")
+                merged = cut_lineage(kept.unionByName(changed))
+            (
+                merged.repartition("year")
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("year")
+                .parquet(table)
+            )
+        finally:
+            changed.unpersist()
 
     return apply
 
