@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from panelrank.functions.arithmetic import direction, percent_change
 from panelrank.functions.names import normalize_columns
+from panelrank.operators.aggregates import count_by, mean_by
 from panelrank.operators.ranking import count_higher, join_on_keys, top_k, top_per_group
 from panelrank.plans.panel import (
     HISTORY_TO_PANEL,
@@ -41,18 +42,26 @@ def _richest_order() -> list[Column]:
 # ---------------------------------------------------------------- rank of the richest
 
 
+def _richest_pick(rows: DataFrame) -> Column:
+    """The richest row of ``rows`` as one struct scalar subquery (null when ``rows`` is empty)."""
+    pick = top_k(rows.select(*PANEL_COLUMNS), 1, _richest_order())
+    return pick.select(F.struct(*PANEL_COLUMNS)).scalar()
+
+
 def richest_rank(rows: DataFrame) -> DataFrame:
     """The richest row of ``rows`` and its happiness rank among all of ``rows``.
 
     The rank is counted before the pick, so it is not always 1: it is 1 + the
     rows with a strictly higher score (1 + the non-null scores if the pick's
-    score is null).  The pick is a bounded top-1; the rank is one aggregate
-    over the rows with the pick's score as a scalar subquery, so no window
-    sorts the whole year in one task.
+    score is null).  The pick is a bounded top-1 evaluated once as a scalar
+    subquery; the rank is one aggregate over the rows, so no window sorts the
+    whole year in one task.  Empty input gives no row.
     """
-    pick = top_k(rows.select(*PANEL_COLUMNS), 1, _richest_order())
-    rank = rows.agg(count_higher(rows, SCORE, pick.select(SCORE).scalar()).alias("_r")).select("_r")
-    return pick.withColumn("happiness_ranking", rank.scalar())
+    pick = _richest_pick(rows)
+    counted = rows.agg(count_higher(rows, SCORE, pick[SCORE]).alias("happiness_ranking"))
+    return counted.filter(pick.isNotNull()).select(
+        *[pick[c].alias(c) for c in PANEL_COLUMNS], "happiness_ranking"
+    )
 
 
 def richest_rank_every_year(rows: DataFrame) -> DataFrame:
@@ -79,23 +88,18 @@ def richest_rank_every_year(rows: DataFrame) -> DataFrame:
 
 def richest_rank_on_measures(rows: DataFrame, measures: tuple[str, ...] = (SCORE, LIFE)) -> DataFrame:
     """Rank of the richest row on each of ``measures`` among ``rows``, one row per measure."""
-    pick = top_k(rows.select(*PANEL_COLUMNS), 1, _richest_order())
-    ranks = rows.agg(
-        *[count_higher(rows, m, pick.select(m).scalar()).alias(f"_r_{m}") for m in measures]
-    )
-    joined = pick.select(
-        NAME, *[F.col(m).alias(f"_v_{m}") for m in measures]
-    ).withColumns({f"_r_{m}": ranks.select(f"_r_{m}").scalar() for m in measures})
+    pick = _richest_pick(rows)
+    ranks = rows.agg(*[count_higher(rows, m, pick[m]).alias(f"_r_{m}") for m in measures])
     entries = [
         F.struct(
             F.lit(m).alias("measure"),
-            F.col(NAME).alias(NAME),
-            F.col(f"_v_{m}").alias("value"),
+            pick[NAME].alias(NAME),
+            pick[m].alias("value"),
             F.col(f"_r_{m}").alias("rank"),
         )
         for m in measures
     ]
-    return joined.select(F.inline(F.array(*entries)))
+    return ranks.filter(pick.isNotNull()).select(F.inline(F.array(*entries)))
 
 
 # ---------------------------------------------------------------- mean changes
@@ -199,9 +203,7 @@ def area_change(history: DataFrame, snapshot: DataFrame, year: int = BASE_YEAR)
 def mean_life_per_area(panel: DataFrame, after: int = AFTER_YEAR) -> DataFrame:
     """Per area over years after ``after``: mean life expectancy and rows with a name."""
     recent = panel.filter(F.col("year") > after)
-    return recent.groupBy(NAME).agg(
-        F.avg(LIFE).alias("avg_healthy_life_expectancy"), F.count(NAME).alias("num_registers")
-    )
+    return mean_by(recent, LIFE, [NAME], "avg_healthy_life_expectancy", "num_registers", count_of=NAME)
 
 
 def _mean_order() -> list[Column]:
@@ -246,7 +248,7 @@ def yearly_means(panel: DataFrame) -> DataFrame:
 
 def records_per_name(panel: DataFrame) -> DataFrame:
     """Rows per area name as stored; null names form one group."""
-    return panel.groupBy(NAME).agg(F.count(F.lit(1)).alias("records"))
+    return count_by(panel, [NAME], "records")
 
 
 def coverage_per_area(panel: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from panelrank.functions.continents import continent_of
 from panelrank.functions.names import normalize_columns
+from panelrank.operators.aggregates import distinct_values
 from panelrank.operators.ranking import leaders, rank_desc, top_k, top_per_group
 from panelrank.plans.panel import load_panel, with_continent
 from panelrank.sources import extracts
@@ -97,7 +98,7 @@ def region_area_counts(snapshot: DataFrame) -> DataFrame:
 
 def distinct_regions(snapshot: DataFrame) -> DataFrame:
     """Distinct region values exactly as stored; null is one value."""
-    return normalize_columns(snapshot).select("regional_indicator").distinct()
+    return distinct_values(normalize_columns(snapshot), "regional_indicator")
 
 
 def region_slice(snapshot: DataFrame, region: str = MIDDLE_EAST) -> DataFrame:
