@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from panelrank.operators.rules import first_match
+
 # Areas labelled Oceania whatever their region.
 OCEANIA_AREAS = ("Australia", "New Zealand")
 
@@ -33,6 +35,27 @@ REGION_RULES = (
 UNCLASSIFIED = "Not classified"
 
 
+def continent_rules(
+    country: Column,
+    region: Column,
+    oceania: tuple[str, ...] = OCEANIA_AREAS,
+    north_africa: tuple[str, ...] = NORTH_AFRICA_AREAS,
+    region_rules: tuple[tuple[str, str], ...] = REGION_RULES,
+) -> list[tuple[Column, str]]:
+    """The continent rules as ordered (condition, label) pairs.
+
+    A null region or country never raises: ``contains`` on null is null, which
+    counts as not holding, and the list test on a null country is coalesced to
+    "not in the list".
+    """
+    rules = [
+        (F.coalesce(country.isin(*oceania), F.lit(False)), "Oceania"),
+        (region.contains("Middle East") & ~F.coalesce(country.isin(*north_africa), F.lit(False)), "Asia"),
+    ]
+    rules += [(region.contains(needle), continent) for needle, continent in region_rules]
+    return rules
+
+
 def continent_of(
     country: Column | str,
     region: Column | str,
@@ -41,19 +64,7 @@ def continent_of(
     region_rules: tuple[tuple[str, str], ...] = REGION_RULES,
     default: str = UNCLASSIFIED,
 ) -> Column:
-    """Continent label of an area as one native ``CASE WHEN`` expression.
-
-    A null region or country never raises: ``contains`` on null is null, which
-    ``when`` treats as false, and the list test on a null country is coalesced
-    to "not in the list".
-    """
+    """Continent label of an area as one native ``CASE WHEN`` expression."""
     country = F.col(country) if isinstance(country, str) else country
     region = F.col(region) if isinstance(region, str) else region
-    label = F.when(F.coalesce(country.isin(*oceania), F.lit(False)), F.lit("Oceania"))
-    label = label.when(
-        region.contains("Middle East") & ~F.coalesce(country.isin(*north_africa), F.lit(False)),
-        F.lit("Asia"),
-    )
-    for needle, continent in region_rules:
-        label = label.when(region.contains(needle), F.lit(continent))
-    return label.otherwise(F.lit(default))
+    return first_match(continent_rules(country, region, oceania, north_africa, region_rules), default)

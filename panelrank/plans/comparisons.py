@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from panelrank.functions.arithmetic import direction, percent_change
 from panelrank.functions.names import normalize_columns
 from panelrank.operators.aggregates import count_by, mean_by
+from panelrank.operators.slicing import rows_for, slice_rows
 from panelrank.operators.ranking import count_higher, join_on_keys, top_k, top_per_group
 from panelrank.plans.panel import (
     HISTORY_TO_PANEL,
@@ -202,7 +203,7 @@ def area_change(history: DataFrame, snapshot: DataFrame, year: int = BASE_YEAR)
 
 def mean_life_per_area(panel: DataFrame, after: int = AFTER_YEAR) -> DataFrame:
     """Per area over years after ``after``: mean life expectancy and rows with a name."""
-    recent = panel.filter(F.col("year") > after)
+    recent = slice_rows(panel, after={"year": after})
     return mean_by(recent, LIFE, [NAME], "avg_healthy_life_expectancy", "num_registers", count_of=NAME)
 
 
@@ -221,9 +222,8 @@ def winner_rows_at(panel: DataFrame, winner: DataFrame, year: int = LOOKUP_YEAR)
     ``winner`` holds at most one row, so broadcasting it is bounded; a null
     winner name matches nothing.
     """
-    names = winner.select(NAME).filter(F.col(NAME).isNotNull())
-    rows = panel.filter(F.col("year") == year).select(NAME, "year", LIFE)
-    return rows.join(F.broadcast(names), NAME, "left_semi")
+    rows = slice_rows(panel, equals={"year": year}).select(NAME, "year", LIFE)
+    return rows_for(rows, winner, [NAME], bounded=True)
 
 
 def top_mean_life_by_continent(panel: DataFrame, snapshot: DataFrame, after: int = AFTER_YEAR) -> DataFrame:
@@ -269,7 +269,7 @@ def coverage_per_area(panel: DataFrame) -> DataFrame:
 
 
 def _history_year(spark: SparkSession, base: str, year: int) -> DataFrame:
-    return conform(extracts.read_history(spark, base)).filter(F.col("year") == year)
+    return slice_rows(conform(extracts.read_history(spark, base)), equals={"year": year})
 
 
 def happiness_rank_of_richest_2020(spark: SparkSession, base: str) -> DataFrame:

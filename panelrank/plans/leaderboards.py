@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from panelrank.functions.continents import continent_of
 from panelrank.functions.names import normalize_columns
 from panelrank.operators.aggregates import distinct_values
+from panelrank.operators.slicing import rows_for, slice_rows
 from panelrank.operators.ranking import leaders, rank_desc, top_k, top_per_group
 from panelrank.plans.panel import load_panel, with_continent
 from panelrank.sources import extracts
@@ -104,9 +105,7 @@ def distinct_regions(snapshot: DataFrame) -> DataFrame:
 def region_slice(snapshot: DataFrame, region: str = MIDDLE_EAST) -> DataFrame:
     """Snapshot lines whose region equals ``region`` exactly."""
     snap = normalize_columns(snapshot)
-    return snap.filter(F.col("regional_indicator") == F.lit(region)).select(
-        "regional_indicator", NAME, SCORE
-    )
+    return slice_rows(snap, equals={"regional_indicator": region}).select("regional_indicator", NAME, SCORE)
 
 
 # ---------------------------------------------------------------- panel questions
@@ -146,8 +145,7 @@ def most_frequent_leader(panel: DataFrame) -> DataFrame:
 
 def leader_rows(panel: DataFrame) -> DataFrame:
     """Every panel row of any area that led at least one year, each row once."""
-    names = year_leaders(panel).select(NAME).filter(F.col(NAME).isNotNull()).distinct()
-    return panel.join(names, NAME, "left_semi")
+    return rows_for(panel, year_leaders(panel), [NAME])
 
 
 def continent_leaders_per_year(panel: DataFrame, snapshot: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from panelrank.functions.continents import continent_of
 from panelrank.functions.names import normalize_columns
 from panelrank.operators.ranking import join_on_keys
+from panelrank.operators.slicing import stack
 from panelrank.sources import extracts
 from panelrank.sources.sinks import write_answer
 
@@ -57,7 +58,7 @@ def stamp(df: DataFrame, year: int = SNAPSHOT_YEAR) -> DataFrame:
 
 def build_panel(snapshot: DataFrame, history: DataFrame, snapshot_year: int = SNAPSHOT_YEAR) -> DataFrame:
     """Snapshot and history stacked into the panel; every line kept, repeats included."""
-    return stamp(snapshot, snapshot_year).unionByName(conform(history))
+    return stack(stamp(snapshot, snapshot_year), conform(history))
 
 
 def load_panel(spark: SparkSession, base: str) -> DataFrame:

@@ -25,6 +25,7 @@ def test_normalize_columns(spark):
     assert normalize_columns(df).columns == ["country_name", "ladder_score"]
 
 
+# (area, region, expected continent); pairings made up for the test
 CONTINENT_CASES = [
     ("Australia", "North America and ANZ", "Oceania"),
     ("New Zealand", None, "Oceania"),

@@ -77,3 +77,13 @@ def test_spread_is_exact_and_balanced(spark, small):
         sizes = spread_.rdd.glom().map(len).collect()
         assert max(sizes) - min(sizes) <= 1
         assert _rows(spread_) == _rows(panel)
+
+
+def test_command_line_report(spark, small):
+    from panelrank.__main__ import main
+
+    out = os.path.join(tempfile.mkdtemp(prefix="cli-"), "report")
+    main(["report", "--extracts", small, "--out", out])
+    written = sorted(os.listdir(out))
+    assert "q1_happiest_area" in written and "q6_winner_2019_value" in written
+    assert spark.read.parquet(os.path.join(out, "q1_happiest_area")).count() == 1
