@@ -21,6 +21,9 @@ from panelrank.sources.storage import cut_lineage, fresh_folder
 from panelrank.streaming.common import read_stored, read_stream, run_to_end, use_rocksdb_state
 
 DAY = "1 day"
+# Hash buckets of the figure key that partition the stored latest-revision table.
+FIGURE_BUCKETS = 64
+BUCKET = "figure_bucket"
 
 
 def figure_state(feed: DataFrame) -> DataFrame:
@@ -42,34 +45,41 @@ def _flatten(state: DataFrame) -> DataFrame:
     )
 
 
-def upsert_figures(table: str):
-    """foreachBatch function replacing changed figures in the stored table, partitioned by year.
+def figure_bucket(buckets: int = FIGURE_BUCKETS):
+    """Stable hash bucket of a figure key; spreads even a hot year or area over all buckets."""
+    return F.pmod(F.xxhash64(*FIGURE), F.lit(buckets)).cast("int")
 
-    Only the year partitions touched by the batch are read (dynamic partition
-    pruning through the semi-join) and rewritten (dynamic partition overwrite).
-    The merged partitions are checkpointed before the overwrite, since they are
-    read from the folder being replaced.
+
+def upsert_figures(table: str, buckets: int = FIGURE_BUCKETS):
+    """foreachBatch function replacing changed figures in the stored table.
+
+    The table is partitioned by a hash bucket of the figure key, so a batch
+    reads (dynamic partition pruning through the semi-join) and rewrites
+    (dynamic partition overwrite) only the buckets its changed figures fall
+    in, and no year or area, however large, concentrates the rewrite.  The
+    merged buckets are checkpointed before the overwrite, since they are read
+    from the folder being replaced.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         # The batch is the output of the stateful operators; holding it keeps every
         # step below from executing the micro-batch again.
-        changed = _flatten(batch).persist()
+        changed = _flatten(batch).withColumn(BUCKET, figure_bucket(buckets)).persist()
         try:
             spark = batch.sparkSession
             stored = read_stored(spark, table)
             if stored is None:
                 merged = changed
             else:
-                touched = changed.select("year").distinct()
-                old = stored.join(touched, "year", "left_semi").select(*LATEST_COLUMNS)
+                touched = changed.select(BUCKET).distinct()
+                old = stored.join(touched, BUCKET, "left_semi").select(*LATEST_COLUMNS, BUCKET)
                 kept = old.join(changed.select(*FIGURE), list(FIGURE), "left_anti")
                 merged = cut_lineage(kept.unionByName(changed))
             (
-                merged.repartition("year")
+                merged.repartition(BUCKET)
                 .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("year")
+                .partitionBy(BUCKET)
                 .parquet(table)
             )
         finally:
@@ -109,7 +119,7 @@ def read_latest_table(spark: SparkSession, table: str) -> DataFrame:
     stored = read_stored(spark, table)
     if stored is None:
         raise FileNotFoundError(f"no latest-revision table at {table}")
-    return stored.select(*FIGURE[:1], F.col("year").cast("int"), *LATEST_COLUMNS[2:])
+    return stored.select(*LATEST_COLUMNS)
 
 
 def day_counts_state(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
