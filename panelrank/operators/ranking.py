@@ -70,15 +70,20 @@ def group_max(df: DataFrame, by: Sequence[str], measure: str, name: str = "_best
     return df.groupBy(*by).agg(F.max(measure).alias(name))
 
 
-def leaders(df: DataFrame, by: Sequence[str], measure: str) -> DataFrame:
-    """Rows of ``df`` with no strictly higher ``measure`` in their group (rank 1), ties kept.
-
-    A group whose values are all null keeps every row.  Plan: a partial
-    aggregate of the group maximum (one row per group per map task), then a
-    join back on the group key that adaptive execution turns into a broadcast
-    when the per-group table is small, or splits when one group is hot.
+def leaders(df: DataFrame, by: Sequence[str], measure: str, k: int = 1) -> DataFrame:
+    """Rows of ``df`` ranked ``k`` or better in their group by descending ``measure``, ties kept.
+
+    For ``k == 1`` (no strictly higher value in the group; a group whose values
+    are all null keeps every row) the plan is a partial aggregate of the group
+    maximum (one row per group per map task) joined back on the group key,
+    which adaptive execution turns into a broadcast when the per-group table is
+    small, or splits when one group is hot.  Larger ``k`` filters the
+    skew-safe ``rank_desc``.
     """
     by = list(by)
+    if k != 1:
+        ranked = rank_desc(df, by, measure, "_rank")
+        return ranked.filter(F.col("_rank") <= k).drop("_rank")
     best = group_max(df, by, measure, "_best")
     if by:
         joined = join_on_keys(df, best, by)

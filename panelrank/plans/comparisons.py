@@ -17,7 +17,6 @@ from panelrank.operators.slicing import rows_for, slice_rows
 from panelrank.operators.ranking import count_higher, join_on_keys, top_k, top_per_group
 from panelrank.plans.panel import (
     HISTORY_TO_PANEL,
-    PANEL_COLUMNS,
     SNAPSHOT_YEAR,
     conform,
     load_panel,
@@ -35,34 +34,34 @@ AFTER_YEAR = 2016
 LOOKUP_YEAR = 2019
 
 
-def _richest_order() -> list[Column]:
-    """Highest GDP first (nulls lowest), then the smallest name, then the better score."""
-    return [F.col(GDP).desc_nulls_last(), F.col(NAME).asc_nulls_last(), F.col(SCORE).desc_nulls_last()]
+def _richest_order(entity: str = NAME, pick_by: str = GDP, rank_by: str = SCORE) -> list[Column]:
+    """Highest ``pick_by`` first (nulls lowest), then the smallest name, then the better rank."""
+    return [F.col(pick_by).desc_nulls_last(), F.col(entity).asc_nulls_last(), F.col(rank_by).desc_nulls_last()]
 
 
 # ---------------------------------------------------------------- rank of the richest
 
 
-def _richest_pick(rows: DataFrame) -> Column:
-    """The richest row of ``rows`` as one struct scalar subquery (null when ``rows`` is empty)."""
-    pick = top_k(rows.select(*PANEL_COLUMNS), 1, _richest_order())
-    return pick.select(F.struct(*PANEL_COLUMNS)).scalar()
+def _pick(rows: DataFrame, entity: str, pick_by: str, rank_by: str) -> Column:
+    """The chosen row of ``rows`` as one struct scalar subquery (null when ``rows`` is empty)."""
+    pick = top_k(rows, 1, _richest_order(entity, pick_by, rank_by))
+    return pick.select(F.struct(*rows.columns)).scalar()
 
 
-def richest_rank(rows: DataFrame) -> DataFrame:
-    """The richest row of ``rows`` and its happiness rank among all of ``rows``.
+def richest_rank(
+    rows: DataFrame, entity: str = NAME, pick_by: str = GDP, rank_by: str = SCORE
+) -> DataFrame:
+    """The row with the highest ``pick_by`` and its rank by ``rank_by`` among all of ``rows``.
 
     The rank is counted before the pick, so it is not always 1: it is 1 + the
     rows with a strictly higher score (1 + the non-null scores if the pick's
     score is null).  The pick is a bounded top-1 evaluated once as a scalar
     subquery; the rank is one aggregate over the rows, so no window sorts the
-    whole year in one task.  Empty input gives no row.
+    whole period in one task.  Empty input gives no row.
     """
-    pick = _richest_pick(rows)
-    counted = rows.agg(count_higher(rows, SCORE, pick[SCORE]).alias("happiness_ranking"))
-    return counted.filter(pick.isNotNull()).select(
-        *[pick[c].alias(c) for c in PANEL_COLUMNS], "happiness_ranking"
-    )
+    pick = _pick(rows, entity, pick_by, rank_by)
+    counted = rows.agg(count_higher(rows, rank_by, pick[rank_by]).alias("happiness_ranking"))
+    return counted.filter(pick.isNotNull()).select(*[pick[c].alias(c) for c in rows.columns], "happiness_ranking")
 
 
 def richest_rank_every_year(rows: DataFrame) -> DataFrame:
@@ -87,14 +86,16 @@ def richest_rank_every_year(rows: DataFrame) -> DataFrame:
     )
 
 
-def richest_rank_on_measures(rows: DataFrame, measures: tuple[str, ...] = (SCORE, LIFE)) -> DataFrame:
+def richest_rank_on_measures(
+    rows: DataFrame, measures: tuple[str, ...] = (SCORE, LIFE), entity: str = NAME, pick_by: str = GDP
+) -> DataFrame:
     """Rank of the richest row on each of ``measures`` among ``rows``, one row per measure."""
-    pick = _richest_pick(rows)
+    pick = _pick(rows, entity, pick_by, SCORE)
     ranks = rows.agg(*[count_higher(rows, m, pick[m]).alias(f"_r_{m}") for m in measures])
     entries = [
         F.struct(
             F.lit(m).alias("measure"),
-            pick[NAME].alias(NAME),
+            pick[entity].alias(entity),
             pick[m].alias("value"),
             F.col(f"_r_{m}").alias("rank"),
         )
@@ -147,14 +148,31 @@ def mean_change_all_measures(history: DataFrame, snapshot: DataFrame, year: int
     return means.select(F.inline(F.array(*entries)))
 
 
+def period_change(
+    panel: DataFrame,
+    measure: str = GDP,
+    base: int = BASE_YEAR,
+    target: int = SNAPSHOT_YEAR,
+    period: str = "year",
+    by: tuple[str, ...] = (),
+) -> DataFrame:
+    """Mean of ``measure`` over the ``base`` period against the ``target`` period, per ``by`` group.
+
+    One aggregate with two conditional means; groups with rows in neither
+    period do not appear.  Columns: ``by``, base_mean, target_mean, pct_change.
+    """
+    rows = panel.filter(F.col(period).isin(base, target))
+    means = rows.groupBy(*by).agg(
+        F.avg(F.when(F.col(period) == base, F.col(measure))).alias("base_mean"),
+        F.avg(F.when(F.col(period) == target, F.col(measure))).alias("target_mean"),
+    )
+    return means.withColumn("pct_change", percent_change("base_mean", "target_mean"))
+
+
 def mean_change_by_continent(panel: DataFrame, snapshot: DataFrame, base: int = BASE_YEAR, target: int = SNAPSHOT_YEAR) -> DataFrame:
     """Per continent, mean logged GDP of its ``base`` rows against its ``target`` rows."""
     labelled = with_continent(panel.filter(F.col("year").isin(base, target)), snapshot)
-    means = labelled.groupBy("continent").agg(
-        F.avg(F.when(F.col("year") == base, F.col(GDP))).alias("base_mean"),
-        F.avg(F.when(F.col("year") == target, F.col(GDP))).alias("target_mean"),
-    )
-    return means.withColumn("pct_change", percent_change("base_mean", "target_mean"))
+    return period_change(labelled, GDP, base, target, by=("continent",))
 
 
 def year_over_year(panel: DataFrame) -> DataFrame:
@@ -201,29 +219,40 @@ def area_change(history: DataFrame, snapshot: DataFrame, year: int = BASE_YEAR)
 # ---------------------------------------------------------------- life expectancy and counts
 
 
-def mean_life_per_area(panel: DataFrame, after: int = AFTER_YEAR) -> DataFrame:
-    """Per area over years after ``after``: mean life expectancy and rows with a name."""
-    recent = slice_rows(panel, after={"year": after})
-    return mean_by(recent, LIFE, [NAME], "avg_healthy_life_expectancy", "num_registers", count_of=NAME)
+def mean_life_per_area(
+    panel: DataFrame, after: int = AFTER_YEAR, entity: str = NAME, period: str = "year", measure: str = LIFE
+) -> DataFrame:
+    """Per entity over periods after ``after``: mean of ``measure`` and rows with a name."""
+    recent = slice_rows(panel, after={period: after})
+    return mean_by(recent, measure, [entity], f"avg_{measure}", "num_registers", count_of=entity)
 
 
-def _mean_order() -> list[Column]:
-    return [F.col("avg_healthy_life_expectancy").desc_nulls_last(), F.col(NAME).asc_nulls_last()]
+def _mean_order(measure: str = LIFE, entity: str = NAME) -> list[Column]:
+    return [F.col(f"avg_{measure}").desc_nulls_last(), F.col(entity).asc_nulls_last()]
 
 
-def top_mean_life(panel: DataFrame, after: int = AFTER_YEAR) -> DataFrame:
-    """The area with the highest mean life expectancy after ``after``; no minimum of records."""
-    return top_k(mean_life_per_area(panel, after), 1, _mean_order())
+def top_mean_life(
+    panel: DataFrame, after: int = AFTER_YEAR, entity: str = NAME, period: str = "year", measure: str = LIFE
+) -> DataFrame:
+    """The entity with the highest mean ``measure`` after ``after``; no minimum of records."""
+    return top_k(mean_life_per_area(panel, after, entity, period, measure), 1, _mean_order(measure, entity))
 
 
-def winner_rows_at(panel: DataFrame, winner: DataFrame, year: int = LOOKUP_YEAR) -> DataFrame:
-    """Panel rows of ``year`` whose name equals the winner's exactly.
+def winner_rows_at(
+    panel: DataFrame,
+    winner: DataFrame,
+    year: int = LOOKUP_YEAR,
+    entity: str = NAME,
+    period: str = "year",
+    measure: str = LIFE,
+) -> DataFrame:
+    """Rows of period ``year`` whose entity equals the winner's exactly.
 
     ``winner`` holds at most one row, so broadcasting it is bounded; a null
     winner name matches nothing.
     """
-    rows = slice_rows(panel, equals={"year": year}).select(NAME, "year", LIFE)
-    return rows_for(rows, winner, [NAME], bounded=True)
+    rows = slice_rows(panel, equals={period: year}).select(entity, period, measure)
+    return rows_for(rows, winner, [entity], bounded=True)
 
 
 def top_mean_life_by_continent(panel: DataFrame, snapshot: DataFrame, after: int = AFTER_YEAR) -> DataFrame:

@@ -24,17 +24,17 @@ NAME = "country_name"
 MIDDLE_EAST = "Middle East and North Africa"
 
 
-def _by_score_then_name():
-    return [F.col(SCORE).desc_nulls_last(), F.col(NAME).asc_nulls_last()]
+def _by_score_then_name(measure: str = SCORE, entity: str = NAME):
+    return [F.col(measure).desc_nulls_last(), F.col(entity).asc_nulls_last()]
 
 
 # ---------------------------------------------------------------- snapshot questions
 
 
-def happiest_area(snapshot: DataFrame) -> DataFrame:
-    """The snapshot line with the highest score (ties to the smallest name); no row if empty."""
+def happiest_area(snapshot: DataFrame, entity: str = NAME, measure: str = SCORE) -> DataFrame:
+    """The line with the highest ``measure`` (ties to the smallest ``entity``); no row if empty."""
     snap = normalize_columns(snapshot)
-    return top_k(snap.select(NAME, SCORE), 1, _by_score_then_name())
+    return top_k(snap.select(entity, measure), 1, _by_score_then_name(measure, entity))
 
 
 def top_areas(snapshot: DataFrame, k: int = 10) -> DataFrame:
@@ -116,10 +116,10 @@ def rank_per_year(panel: DataFrame) -> DataFrame:
     return rank_desc(panel, ["year"], SCORE, "year_rank")
 
 
-def year_leaders(panel: DataFrame) -> DataFrame:
-    """Rows of each year with no strictly higher score; all rows of an all-null year."""
-    return leaders(panel, ["year"], SCORE).select(
-        "year", NAME, SCORE, F.lit(1).cast("int").alias("year_rank")
+def year_leaders(panel: DataFrame, entity: str = NAME, period: str = "year", measure: str = SCORE) -> DataFrame:
+    """Rows of each period with no strictly higher ``measure``; all rows of an all-null period."""
+    return leaders(panel, [period], measure).select(
+        period, entity, measure, F.lit(1).cast("int").alias("year_rank")
     )
 
 
@@ -129,18 +129,21 @@ def top_per_year(panel: DataFrame, k: int = 10) -> DataFrame:
     return top.select("year", F.col("position").cast("int"), NAME, SCORE)
 
 
-def most_wins(wins: DataFrame, by: list[str] | None = None) -> DataFrame:
-    """The name with most wins (per ``by`` group if given), ties to the smallest name."""
-    order = [F.col("wins").desc(), F.col(NAME).asc_nulls_last()]
+def most_wins(wins: DataFrame, by: list[str] | None = None, entity: str = NAME) -> DataFrame:
+    """The entity with most wins (per ``by`` group if given), ties to the smallest name."""
+    order = [F.col("wins").desc(), F.col(entity).asc_nulls_last()]
     if by:
         return top_per_group(wins, by, 1, order).drop("position")
     return top_k(wins, 1, order)
 
 
-def most_frequent_leader(panel: DataFrame) -> DataFrame:
-    """The area leading the most years; a shared first place is a win for each row."""
-    wins = year_leaders(panel).groupBy(NAME).agg(F.count(F.lit(1)).alias("wins"))
-    return most_wins(wins)
+def most_frequent_leader(
+    panel: DataFrame, entity: str = NAME, period: str = "year", measure: str = SCORE
+) -> DataFrame:
+    """The entity leading the most periods; a shared first place is a win for each row."""
+    won = year_leaders(panel, entity, period, measure)
+    wins = won.groupBy(entity).agg(F.count(F.lit(1)).alias("wins"))
+    return most_wins(wins, entity=entity)
 
 
 def leader_rows(panel: DataFrame) -> DataFrame:

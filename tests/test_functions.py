@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from panelrank.functions.arithmetic import area_key, direction, percent_change
 from panelrank.functions.continents import continent_of

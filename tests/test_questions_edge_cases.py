@@ -120,3 +120,17 @@ def test_empty_input_gives_no_rows(spark):
     assert comparisons.richest_rank(conform(hist)).count() == 0
     got = comparisons.mean_change(hist, snap).first()
     assert (got["pct_change"], got["direction"]) == (None, None)
+
+
+def test_questions_take_other_columns(spark):
+    # made up for the test: a panel of cities by quarter with a different measure name
+    df = spark.createDataFrame(
+        [("Oslo", 1, 3.0), ("Bergen", 1, 5.0), ("Oslo", 2, 4.0), ("Bergen", 2, 4.0), ("Oslo", 3, 9.0)],
+        "city string, quarter int, sales double",
+    )
+    got = leaderboards.most_frequent_leader(df, entity="city", period="quarter", measure="sales").collect()
+    assert [tuple(r) for r in got] == [("Bergen", 2)]  # Bergen and Oslo both win twice
+    top = leaderboards.happiest_area(df, entity="city", measure="sales").collect()
+    assert [tuple(r) for r in top] == [("Oslo", 9.0)]
+    change = comparisons.period_change(df, "sales", 1, 3, period="quarter").first()
+    assert (change["base_mean"], change["target_mean"], change["pct_change"]) == (4.0, 9.0, 125.0)

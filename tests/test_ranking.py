@@ -112,3 +112,11 @@ def test_count_higher_handles_null_value(spark):
         count_higher(df, "v", F.lit(None).cast("double")).alias("null"),
     ).first()
     assert (got["one"], got["null"]) == (2, 3)
+
+
+def test_leaders_with_larger_k_match_brute_force(spark):
+    rows = make_rows(9)
+    df = spark.createDataFrame(rows, SCHEMA)
+    got = sorted((tuple(r) for r in leaders(df, ["g"], "v", k=3).collect()), key=repr)
+    want = sorted(((g, n, v) for g, n, v, rk in brute_rank(rows) if rk <= 3), key=repr)
+    assert got == want
