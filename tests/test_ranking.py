@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -120,3 +121,24 @@ def test_leaders_with_larger_k_match_brute_force(spark):
     got = sorted((tuple(r) for r in leaders(df, ["g"], "v", k=3).collect()), key=repr)
     want = sorted(((g, n, v) for g, n, v, rk in brute_rank(rows) if rk <= 3), key=repr)
     assert got == want
+
+
+def test_rank_desc_on_a_hot_group_matches_window_rank(spark):
+    # one group holds most rows: many distinct values, one very frequent value, and nulls
+    n = 60000
+    df = spark.range(n).select(
+        F.when(F.col("id") % 10 < 8, F.lit("hot")).otherwise(F.concat(F.lit("g"), (F.col("id") % 7).cast("string"))).alias("g"),
+        F.col("id").cast("string").alias("name"),
+        F.when(F.col("id") % 5 == 0, F.lit(42.0))
+        .when(F.col("id") % 97 == 0, F.lit(None).cast("double"))
+        .otherwise(F.rand(11) * 100)
+        .alias("v"),
+    )
+    df = df.cache()
+    want = df.withColumn(
+        "rk", F.rank().over(Window.partitionBy("g").orderBy(F.col("v").desc_nulls_last()))
+    )
+    got = rank_desc(df, ["g"], "v", "rk", ranges=16)
+    assert got.exceptAll(want).count() == 0
+    assert want.exceptAll(got).count() == 0
+    df.unpersist()
