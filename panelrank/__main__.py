@@ -22,6 +22,7 @@ from panelrank.streaming.revisions import start_latest_revisions
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line and run the chosen job."""
     parser = argparse.ArgumentParser(prog="panelrank")
     sub = parser.add_subparsers(dest="command", required=True)
 

@@ -308,34 +308,42 @@ def happiness_rank_of_richest_2020(spark: SparkSession, base: str) -> DataFrame:
 
 
 def richest_area_rank_every_year(spark: SparkSession, base: str) -> DataFrame:
+    """For each history year, the richest area of that year and its happiness rank."""
     return richest_rank_every_year(conform(extracts.read_history(spark, base)))
 
 
 def richest_area_rank_on_each_measure_2020(spark: SparkSession, base: str) -> DataFrame:
+    """Where the richest area of 2020 ranks on ladder score and on life expectancy."""
     return richest_rank_on_measures(_history_year(spark, base, BASE_YEAR))
 
 
 def mean_gdp_change_2020_2021(spark: SparkSession, base: str) -> DataFrame:
+    """Percent change of mean logged GDP per capita from the 2020 history lines to the snapshot."""
     return mean_change(extracts.read_history(spark, base), extracts.read_snapshot(spark, base))
 
 
 def mean_change_all_measures_2020_2021(spark: SparkSession, base: str) -> DataFrame:
+    """Percent change of each measure's mean from the 2020 history lines to the snapshot."""
     return mean_change_all_measures(extracts.read_history(spark, base), extracts.read_snapshot(spark, base))
 
 
 def mean_gdp_change_by_continent(spark: SparkSession, base: str) -> DataFrame:
+    """Per continent, percent change of mean logged GDP per capita from 2020 to 2021."""
     return mean_change_by_continent(load_panel(spark, base), extracts.read_snapshot(spark, base))
 
 
 def year_over_year_mean_change(spark: SparkSession, base: str) -> DataFrame:
+    """Mean logged GDP per capita per year and its percent change from the previous year present."""
     return year_over_year(load_panel(spark, base))
 
 
 def area_ladder_change_2020_2021(spark: SparkSession, base: str) -> DataFrame:
+    """Per area in both the 2020 history and the snapshot, the percent change of its ladder score."""
     return area_change(extracts.read_history(spark, base), extracts.read_snapshot(spark, base))
 
 
 def mean_life_expectancy_per_area(spark: SparkSession, base: str, after: int = AFTER_YEAR) -> DataFrame:
+    """Per area over years after ``after``, mean life expectancy and its number of records."""
     return mean_life_per_area(load_panel(spark, base), after)
 
 
@@ -356,18 +364,22 @@ def top_mean_winner_2019_value(spark: SparkSession, base: str) -> DataFrame:
 
 
 def top_mean_life_expectancy_by_continent(spark: SparkSession, base: str) -> DataFrame:
+    """Per continent, the area with the highest mean life expectancy after 2016."""
     return top_mean_life_by_continent(load_panel(spark, base), extracts.read_snapshot(spark, base))
 
 
 def yearly_measure_means(spark: SparkSession, base: str) -> DataFrame:
+    """Per panel year, the row count and the mean of each measure."""
     return yearly_means(load_panel(spark, base))
 
 
 def records_per_area(spark: SparkSession, base: str) -> DataFrame:
+    """Number of panel rows per area name."""
     return records_per_name(load_panel(spark, base))
 
 
 def area_coverage_years(spark: SparkSession, base: str) -> DataFrame:
+    """Per area, distinct years covered, first and last year, rows and missing years in between."""
     return coverage_per_area(load_panel(spark, base))
 
 
@@ -383,4 +395,5 @@ def continent_year_means(panel: DataFrame, snapshot: DataFrame) -> DataFrame:
 
 
 def continent_yearly_means(spark: SparkSession, base: str) -> DataFrame:
+    """Per continent and panel year, the row count and the mean of each measure."""
     return continent_year_means(load_panel(spark, base), extracts.read_snapshot(spark, base))

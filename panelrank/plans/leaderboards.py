@@ -194,10 +194,12 @@ def happiest_area_2021(spark: SparkSession, base: str) -> DataFrame:
 
 
 def top10_happiest_2021(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
+    """The ten snapshot areas with the highest ladder scores, numbered by position."""
     return top_areas(extracts.read_snapshot(spark, base), k)
 
 
 def continent_labels_2021(spark: SparkSession, base: str) -> DataFrame:
+    """Every snapshot line labelled with its continent by the ordered rules."""
     return continent_labels(extracts.read_snapshot(spark, base))
 
 
@@ -208,34 +210,42 @@ def happiest_by_continent_2021(spark: SparkSession, base: str) -> DataFrame:
 
 
 def rank_within_continent_2021(spark: SparkSession, base: str) -> DataFrame:
+    """Every snapshot line with its ladder rank inside its continent."""
     return rank_within_continent(extracts.read_snapshot(spark, base))
 
 
 def continent_summary_2021(spark: SparkSession, base: str) -> DataFrame:
+    """Per continent: snapshot lines, scored lines, and mean, minimum and maximum ladder score."""
     return continent_summary(extracts.read_snapshot(spark, base))
 
 
 def region_area_counts_2021(spark: SparkSession, base: str) -> DataFrame:
+    """Per region value as stored: snapshot lines and distinct area names."""
     return region_area_counts(extracts.read_snapshot(spark, base))
 
 
 def distinct_regions_2021(spark: SparkSession, base: str) -> DataFrame:
+    """The distinct region values of the snapshot, as stored."""
     return distinct_regions(extracts.read_snapshot(spark, base))
 
 
 def snapshot_region_slice(spark: SparkSession, base: str, region: str = MIDDLE_EAST) -> DataFrame:
+    """The snapshot lines of one region (exact match), as inspected before writing continent rules."""
     return region_slice(extracts.read_snapshot(spark, base), region)
 
 
 def happiness_rank_per_year(spark: SparkSession, base: str) -> DataFrame:
+    """Every panel row with its happiness rank within its year."""
     return rank_per_year(load_panel(spark, base))
 
 
 def leaders_per_year(spark: SparkSession, base: str) -> DataFrame:
+    """The top-scoring panel rows of each year, ties and repeated lines kept."""
     return year_leaders(load_panel(spark, base))
 
 
 def top10_per_year(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
+    """The ten highest-scoring panel rows of each year, numbered by position."""
     return top_per_year(load_panel(spark, base), k)
 
 
@@ -250,18 +260,22 @@ def most_frequent_leader_deduplicated(spark: SparkSession, base: str) -> DataFra
 
 
 def leader_area_full_history(spark: SparkSession, base: str) -> DataFrame:
+    """All panel rows, in every year, of each area that led at least one year."""
     return leader_rows(load_panel(spark, base))
 
 
 def leaders_by_continent_per_year(spark: SparkSession, base: str) -> DataFrame:
+    """The top-scoring panel rows of each continent in each year, ties kept."""
     return continent_leaders_per_year(load_panel(spark, base), extracts.read_snapshot(spark, base))
 
 
 def most_frequent_leader_by_continent(spark: SparkSession, base: str) -> DataFrame:
+    """Per continent, the area that led its continent in the most years."""
     return most_frequent_leader_per_continent(load_panel(spark, base), extracts.read_snapshot(spark, base))
 
 
 def area_best_year(spark: SparkSession, base: str) -> DataFrame:
+    """Per area, the year of its highest ladder score, that score and its number of scored years."""
     return best_year_per_area(load_panel(spark, base))
 
 
@@ -294,4 +308,5 @@ def rank_trajectory(panel: DataFrame) -> DataFrame:
 
 
 def area_rank_trajectory(spark: SparkSession, base: str) -> DataFrame:
+    """Per area and year, its best happiness rank and the change since the previous ranked year."""
     return rank_trajectory(load_panel(spark, base))

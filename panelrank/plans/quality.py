@@ -104,10 +104,12 @@ def _raw_tables(spark: SparkSession, base: str) -> dict[str, DataFrame]:
 
 
 def normalize_column_names(spark: SparkSession, base: str) -> DataFrame:
+    """How every raw header of both extracts is normalised into a column name."""
     return header_map(_raw_tables(spark, base))
 
 
 def profile_raw_extracts(spark: SparkSession, base: str) -> DataFrame:
+    """Summary statistics of every column of both raw extracts."""
     return profile_tables(_raw_tables(spark, base))
 
 
@@ -117,10 +119,12 @@ def deduplicated_panel(spark: SparkSession, base: str) -> DataFrame:
 
 
 def panel_key_duplicates(spark: SparkSession, base: str) -> DataFrame:
+    """Area-year keys occurring more than once in the panel, with their number of distinct versions."""
     return key_duplicates(load_panel(spark, base))
 
 
 def snapshot_history_area_mismatch(spark: SparkSession, base: str) -> DataFrame:
+    """Area names found in only one of the two extracts."""
     return name_mismatch(extracts.read_snapshot(spark, base), extracts.read_history(spark, base))
 
 

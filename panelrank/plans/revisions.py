@@ -100,10 +100,12 @@ def revised_history(history: DataFrame, revisions: DataFrame) -> DataFrame:
 
 
 def revisions_deduplicated(spark: SparkSession, base: str) -> DataFrame:
+    """The correction feed with redelivered records removed."""
     return deduplicate(extracts.read_revisions(spark, base))
 
 
 def latest_revision_per_figure(spark: SparkSession, base: str) -> DataFrame:
+    """The current state of every revised figure: its latest revision and revision count."""
     return latest_per_figure(extracts.read_revisions(spark, base))
 
 
@@ -165,10 +167,12 @@ def source_summary(revisions: DataFrame) -> DataFrame:
 
 
 def revisions_leader_changes(spark: SparkSession, base: str) -> DataFrame:
+    """Per year, how the set of leading areas changes once the revisions are applied."""
     return leader_changes(
         extracts.read_snapshot(spark, base), extracts.read_history(spark, base), extracts.read_revisions(spark, base)
     )
 
 
 def revision_source_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Per origin of the correction feed: records, revisions, withdrawals, figures and time span."""
     return source_summary(extracts.read_revisions(spark, base))

@@ -78,20 +78,25 @@ def fit_outliers(panel: DataFrame, z: float = 3.0) -> DataFrame:
 
 
 def approx_median_ladder_per_year(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate median ladder score of each panel year, with the exact number of scores."""
     return median_per_year(load_panel(spark, base))
 
 
 def approx_distinct_areas_per_year(spark: SparkSession, base: str) -> DataFrame:
+    """Exact rows and an estimate of distinct areas for each panel year."""
     return distinct_areas_per_year(load_panel(spark, base))
 
 
 def approx_ladder_deciles_2021(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate deciles of the snapshot's ladder scores."""
     return deciles(extracts.read_snapshot(spark, base))
 
 
 def ladder_linear_fit(spark: SparkSession, base: str) -> DataFrame:
+    """Least-squares fit of the ladder score on logged GDP and life expectancy over the panel."""
     return ladder_fit(load_panel(spark, base))
 
 
 def ladder_fit_outliers(spark: SparkSession, base: str) -> DataFrame:
+    """Panel rows whose ladder score lies more than three residual deviations from the fit."""
     return fit_outliers(load_panel(spark, base))

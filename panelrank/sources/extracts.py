@@ -85,14 +85,17 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 
 def read_snapshot(spark: SparkSession, base: str) -> DataFrame:
+    """The latest snapshot extract under ``base``."""
     return read_table(spark, base, SNAPSHOT)
 
 
 def read_history(spark: SparkSession, base: str) -> DataFrame:
+    """The history extract under ``base``."""
     return read_table(spark, base, HISTORY)
 
 
 def read_revisions(spark: SparkSession, base: str) -> DataFrame:
+    """The correction feed under ``base``."""
     return read_table(spark, base, REVISIONS)
 
 

@@ -10,6 +10,7 @@ from panelrank.sources.storage import output_root
 
 
 def result_path(base: str, name: str) -> str:
+    """Folder of the result ``name`` under ``base``."""
     return os.path.join(base, name)
 
 

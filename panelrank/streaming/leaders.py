@@ -80,6 +80,7 @@ def start_leaders_stream(
 
 
 def read_leaders_table(spark: SparkSession, table: str) -> DataFrame:
+    """The stored leaders table in its published columns."""
     stored = spark.read.parquet(table)
     return stored.select(
         F.col("year").cast("int"), "country_name", "ladder_score", F.lit(1).cast("int").alias("year_rank")
