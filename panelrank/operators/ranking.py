@@ -13,8 +13,8 @@ here avoid that:
 * ``leaders`` needs only each group's maximum, a partial (map-side) aggregate,
   joined back to the rows.
 * ``rank_desc`` first collapses rows to distinct ``(group, value)`` pairs with
-  their multiplicity, splits each group's distinct values into quantile ranges
-  and counts what lies above each range on a small table, then ranks values
+  their multiplicity, splits each group's values into quantile ranges and
+  counts what lies above each range on a small table, then ranks values
   within a range.  No task ever holds more than one range of distinct values.
 * ``top_per_group`` uses ``row_number`` with a ``<= k`` filter, which Spark plans
   as a ``WindowGroupLimit`` on both sides of the shuffle, so each map task sends
@@ -30,8 +30,9 @@ from pyspark.sql import functions as F
 
 # Number of value ranges each group's distinct values are split into by ``rank_desc``.
 DEFAULT_RANGES = 64
-# Relative accuracy parameter of the quantile sketch that places the range borders.
-QUANTILE_ACCURACY = 10000
+# Accuracy parameter of the quantile sketch that places the range borders.  The
+# borders only balance the ranges; ranks stay exact whatever their position.
+QUANTILE_ACCURACY = 1000
 
 
 def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -104,49 +105,52 @@ def rank_desc(
 
     rank = 1 + rows of the same group with a strictly higher value; null values
     get 1 + the group's count of non-null values.  The result is an ``int``.
+
+    Group keys are packed into one struct, whose equality treats null fields as
+    equal, so a null group is one group and every join below is a plain
+    equi-join that shares its partitioning with the window after it.
     """
     by = list(by)
     m = F.col(measure)
+    keyed = df.withColumn("_gk", F.struct(*[F.col(c) for c in by]) if by else F.lit(0))
+
     # 1. Distinct (group, value) pairs with their multiplicity; hot values collapse map-side.
-    distinct_values = df.groupBy(*by, measure).agg(F.count(F.lit(1)).alias("_n"))
+    distinct_values = keyed.groupBy("_gk", measure).agg(F.count(F.lit(1)).alias("_n"))
 
-    # 2. Per group, borders that split its distinct non-null values into ranges of similar size.
+    # 2. Borders splitting the values into ranges of similar mass, from one quantile
+    #    sketch merged map-side and used as a scalar.  A group holding much of the
+    #    data holds as much of the quantile mass, so it is split over as many ranges.
     probs = [i / ranges for i in range(1, ranges)]
-    borders = distinct_values.groupBy(*by).agg(
-        F.percentile_approx(measure, probs, QUANTILE_ACCURACY).alias("_borders")
-    )
-    placed = join_on_keys(distinct_values, borders, by) if by else distinct_values.withColumn(
-        "_borders", borders.select("_borders").scalar()
-    )
+    borders = df.agg(F.percentile_approx(measure, probs, QUANTILE_ACCURACY)).scalar()
     # Range index grows with the value; equal values always share a range; nulls get -1.
-    placed = placed.withColumn(
-        "_range",
-        F.when(m.isNull(), F.lit(-1)).otherwise(range_index(m, F.col("_borders"), 0, ranges - 1)),
-    ).drop("_borders")
+    value_range = F.when(m.isNull(), F.lit(-1)).otherwise(range_index(m, borders, 0, ranges - 1))
+    placed = distinct_values.withColumn("_range", value_range)
 
     # 3. Rows lying in strictly higher ranges of the group, on a table of at most
-    #    groups x ranges rows.
-    range_sizes = placed.groupBy(*by, "_range").agg(F.sum("_n").alias("_range_n"))
-    above_w = (Window.partitionBy(*by) if by else Window).orderBy(F.col("_range").desc()).rowsBetween(
-        Window.unboundedPreceding, -1
+    #    groups x ranges rows.  Counted from the rows themselves (a scan with a
+    #    map-side count), so the distinct values are shuffled only once.
+    range_sizes = (
+        keyed.select("_gk", value_range.alias("_range"))
+        .groupBy("_gk", "_range")
+        .agg(F.count(F.lit(1)).alias("_range_n"))
     )
-    range_sizes = range_sizes.withColumn(
-        "_above", F.coalesce(F.sum("_range_n").over(above_w), F.lit(0))
-    ).drop("_range_n")
+    above_w = Window.partitionBy("_gk").orderBy(F.col("_range").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    above = range_sizes.select("_gk", "_range", F.coalesce(F.sum("_range_n").over(above_w), F.lit(0)).alias("_above"))
 
-    # 4. Rows with strictly higher values inside the same range.
-    within_w = Window.partitionBy(*by, "_range").orderBy(m.desc_nulls_last()).rowsBetween(
+    # 4. Rows with strictly higher values inside the same range; the join and the
+    #    window are both clustered on (group, range), so one shuffle serves both.
+    within_w = Window.partitionBy("_gk", "_range").orderBy(m.desc_nulls_last()).rowsBetween(
         Window.unboundedPreceding, -1
     )
-    ranked_values = placed.withColumn("_within", F.coalesce(F.sum("_n").over(within_w), F.lit(0)))
-    ranked_values = join_on_keys(ranked_values, range_sizes, by + ["_range"])
-    ranked_values = ranked_values.select(
-        *by, measure, (F.col("_above") + F.col("_within") + 1).cast("int").alias(name)
+    ranked_values = placed.join(above, ["_gk", "_range"]).select(
+        F.struct("_gk", measure).alias("_vk"),
+        (F.col("_above") + F.coalesce(F.sum("_n").over(within_w), F.lit(0)) + 1).cast("int").alias(name),
     )
 
     # 5. Attach the rank to every row; a hot (group, value) pair has one row on the
     #    right side, so adaptive skew handling may split the left side freely.
-    return join_on_keys(df, ranked_values, by + [measure])
+    rows = keyed.withColumn("_vk", F.struct("_gk", measure))
+    return rows.join(ranked_values, "_vk").drop("_gk", "_vk")
 
 
 def top_k(df: DataFrame, k: int, order: Sequence[Column]) -> DataFrame:
