@@ -13,9 +13,11 @@ here avoid that:
 * ``leaders`` needs only each group's maximum, a partial (map-side) aggregate,
   joined back to the rows.
 * ``rank_desc`` first collapses rows to distinct ``(group, value)`` pairs with
-  their multiplicity, splits each group's values into quantile ranges and
-  counts what lies above each range on a small table, then ranks values
-  within a range.  No task ever holds more than one range of distinct values.
+  their multiplicity, splits the values into quantile ranges (a group holding
+  much of the data holds as much of the quantile mass, so it spans as many
+  ranges), counts what lies above each range on a small table, then ranks
+  values within a range.  No task holds more than one range of one group's
+  distinct values.
 * ``top_per_group`` uses ``row_number`` with a ``<= k`` filter, which Spark plans
   as a ``WindowGroupLimit`` on both sides of the shuffle, so each map task sends
   at most ``k`` rows per group.
