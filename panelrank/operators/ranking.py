@@ -13,11 +13,11 @@ here avoid that:
 * ``leaders`` needs only each group's maximum, a partial (map-side) aggregate,
   joined back to the rows.
 * ``rank_desc`` first collapses rows to distinct ``(group, value)`` pairs with
-  their multiplicity, splits the values into quantile ranges (a group holding
-  much of the data holds as much of the quantile mass, so it spans as many
-  ranges), counts what lies above each range on a small table, then ranks
-  values within a range.  No task holds more than one range of one group's
-  distinct values.
+  their multiplicity, splits the values into quantile ranges whose number
+  grows with the data (a group holding much of the data holds as much of the
+  quantile mass, so it spans as many ranges), counts what lies above each
+  range on a small table, then ranks values within a range.  No task holds
+  more than one range of one group's distinct values.
 * ``top_per_group`` uses ``row_number`` with a ``<= k`` filter, which Spark plans
   as a ``WindowGroupLimit`` on both sides of the shuffle, so each map task sends
   at most ``k`` rows per group.
@@ -25,16 +25,17 @@ here avoid that:
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Number of value ranges each group's distinct values are split into by ``rank_desc``.
-DEFAULT_RANGES = 64
-# Accuracy parameter of the quantile sketch that places the range borders.  The
-# borders only balance the ranges; ranks stay exact whatever their position.
-QUANTILE_ACCURACY = 1000
+# Rows per value range that one task ranks, roughly; smaller inputs are not split.
+VALUES_PER_RANGE = 4_000_000
+# Upper bound on the number of value ranges, which bounds the borders held by the driver.
+MAX_RANGES = 8192
 
 
 def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -54,18 +55,44 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: st
     return left.join(r, cond, how).drop(*renamed.values())
 
 
-def range_index(value: Column, borders: Column, lo: int, hi: int) -> Column:
-    """Number of ``borders`` strictly below ``value``, for ascending borders, as a search tree.
+def value_borders(
+    df: DataFrame, measure: str, values_per_range: int = VALUES_PER_RANGE, max_ranges: int = MAX_RANGES
+) -> list[float]:
+    """Ascending borders splitting the non-null values of ``measure`` into ranges of similar size.
 
-    The answer is known to lie in ``[lo, hi]``.  The expression is a balanced
-    tree of ``CASE WHEN`` nodes, so each row makes about log2(hi - lo) comparisons
-    while the whole expression stays linear in the number of borders.
+    The number of ranges grows with the data (about ``values_per_range`` values
+    each, at most ``max_ranges``); an input that fits one range gets no borders.
+    This runs one count and, when splitting, one quantile sketch merged
+    map-side; only the list of at most ``max_ranges - 1`` borders reaches the
+    driver.  The borders only balance the work: ranks stay exact wherever
+    they fall.
     """
-    if lo >= hi:
-        return F.lit(lo)
-    mid = (lo + hi + 1) // 2
-    below = F.try_element_at(borders, F.lit(mid)) < value
-    return F.when(below, range_index(value, borders, mid, hi)).otherwise(range_index(value, borders, lo, mid - 1))
+    n = df.agg(F.count(measure)).first()[0] or 0
+    ranges = min(max_ranges, -(-n // values_per_range))
+    if ranges <= 1:
+        return []
+    probs = [i / ranges for i in range(1, ranges)]
+    sketch = df.agg(F.percentile_approx(measure, probs, max(10000, 10 * ranges))).first()[0] or []
+    # ``+ 0.0`` turns a -0.0 border into 0.0, matching how Spark groups signed zeros.
+    return sorted({float(x) + 0.0 for x in sketch if x is not None and not math.isnan(x)})
+
+
+def with_value_range(df: DataFrame, measure: str, borders: list[float], name: str = "_range") -> DataFrame:
+    """Add ``name``: the index of the value range ``measure`` falls in (-1 for null).
+
+    The index grows with the value and equal values always share a range.  The
+    lookup is Spark ML's ``Bucketizer``, a binary search inside the JVM; NaN,
+    which sorts above every number, gets the top range.  Signed zeros share a
+    range, as they share a key when Spark groups or joins on the value.
+    """
+    m = F.col(measure)
+    if not borders:
+        return df.withColumn(name, F.when(m.isNull(), F.lit(-1)).otherwise(F.lit(0)))
+    splits = [float("-inf"), *borders, float("inf")]
+    value = df.withColumn("_bucket_value", F.when(m == 0, F.lit(0.0)).otherwise(m.cast("double")))
+    bucketer = Bucketizer(splits=splits, inputCol="_bucket_value", outputCol=name, handleInvalid="keep")
+    index = F.when(m.isNull(), F.lit(-1)).otherwise(F.col(name).cast("int"))
+    return bucketer.transform(value).withColumn(name, index).drop("_bucket_value")
 
 
 def group_max(df: DataFrame, by: Sequence[str], measure: str, name: str = "_best") -> DataFrame:
@@ -101,7 +128,8 @@ def rank_desc(
     by: Sequence[str],
     measure: str,
     name: str = "rank",
-    ranges: int = DEFAULT_RANGES,
+    values_per_range: int = VALUES_PER_RANGE,
+    max_ranges: int = MAX_RANGES,
 ) -> DataFrame:
     """Add ``name``: the descending rank of ``measure`` within each group of ``by``.
 
@@ -119,20 +147,16 @@ def rank_desc(
     # 1. Distinct (group, value) pairs with their multiplicity; hot values collapse map-side.
     distinct_values = keyed.groupBy("_gk", measure).agg(F.count(F.lit(1)).alias("_n"))
 
-    # 2. Borders splitting the values into ranges of similar mass, from one quantile
-    #    sketch merged map-side and used as a scalar.  A group holding much of the
-    #    data holds as much of the quantile mass, so it is split over as many ranges.
-    probs = [i / ranges for i in range(1, ranges)]
-    borders = df.agg(F.percentile_approx(measure, probs, QUANTILE_ACCURACY)).scalar()
-    # Range index grows with the value; equal values always share a range; nulls get -1.
-    value_range = F.when(m.isNull(), F.lit(-1)).otherwise(range_index(m, borders, 0, ranges - 1))
-    placed = distinct_values.withColumn("_range", value_range)
+    # 2. Value ranges of similar mass.  A group holding much of the data holds as
+    #    much of the quantile mass, so it is split over as many ranges.
+    borders = value_borders(df, measure, values_per_range, max_ranges)
+    placed = with_value_range(distinct_values, measure, borders)
 
     # 3. Rows lying in strictly higher ranges of the group, on a table of at most
     #    groups x ranges rows.  Counted from the rows themselves (a scan with a
     #    map-side count), so the distinct values are shuffled only once.
     range_sizes = (
-        keyed.select("_gk", value_range.alias("_range"))
+        with_value_range(keyed.select("_gk", measure), measure, borders)
         .groupBy("_gk", "_range")
         .agg(F.count(F.lit(1)).alias("_range_n"))
     )
