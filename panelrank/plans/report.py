@@ -17,6 +17,7 @@ released afterwards; only what this job held is released.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -29,6 +30,9 @@ from panelrank.sources.holding import held
 from panelrank.sources.sinks import write_result
 from panelrank.sources.storage import fresh_folder, output_root
 
+# Answers written at the same time by the report.
+CONCURRENT_WRITES = 4
+
 SUMMARY_SCHEMA = T.StructType(
     [
         T.StructField("step", T.StringType(), False),
@@ -64,16 +68,18 @@ def run_report(spark: SparkSession, base: str, out: str) -> DataFrame:
     snapshot = extracts.read_snapshot(spark, base)
     history = extracts.read_history(spark, base)
     panel = load_panel(spark, base)
-    summary = []
     with held(panel):
-        written = {}
-        for name, df in answer_all(snapshot, history, panel).items():
-            written[name] = write_result(df, out, name)
+        # The answers are independent, and each is a small job that leaves most
+        # cores idle, so they are submitted together; Spark runs concurrent jobs
+        # from several threads and shares the executors among them.
+        answers = answer_all(snapshot, history, panel)
+        with ThreadPoolExecutor(max_workers=CONCURRENT_WRITES) as pool:
+            futures = {name: pool.submit(write_result, df, out, name) for name, df in answers.items()}
+            written = {name: f.result() for name, f in futures.items()}
         # Question 6b looks up the winner exactly as question 6a wrote it.
         lookup = comparisons.winner_rows_at(panel, written["q6_top_mean_life_expectancy"])
         written["q6_winner_2019_value"] = write_result(lookup, out, "q6_winner_2019_value")
-    for name, df in written.items():
-        summary.append((name, os.path.join(out, name), df.count()))
+    summary = [(name, os.path.join(out, name), df.count()) for name, df in written.items()]
     return spark.createDataFrame(summary, SUMMARY_SCHEMA)
 
 

@@ -17,6 +17,7 @@ from panelrank.functions.arithmetic import area_key
 from panelrank.plans.leaderboards import year_leaders
 from panelrank.plans.panel import build_panel
 from panelrank.sources import extracts
+from panelrank.sources.holding import held
 from panelrank.sources.sinks import write_answer
 
 FIGURE = ("area_key", "year", "indicator")
@@ -110,12 +111,16 @@ def latest_revision_per_figure(spark: SparkSession, base: str) -> DataFrame:
 
 
 def apply_revisions_to_history(spark: SparkSession, base: str) -> DataFrame:
-    """Write the revised history (replacing the earlier version) and the set-aside figures."""
-    revised, rejected = apply_latest(
-        extracts.read_history(spark, base), latest_per_figure(extracts.read_revisions(spark, base))
-    )
-    write_answer(spark, rejected, "rejected_revisions")
-    return write_answer(spark, revised, "revised_history")
+    """Write the revised history (replacing the earlier version) and the set-aside figures.
+
+    The latest figures feed both outputs, so they are held while the two are
+    written instead of being derived from the feed twice.
+    """
+    latest = latest_per_figure(extracts.read_revisions(spark, base))
+    with held(latest):
+        revised, rejected = apply_latest(extracts.read_history(spark, base), latest)
+        write_answer(spark, rejected, "rejected_revisions")
+        return write_answer(spark, revised, "revised_history")
 
 
 def leaders_per_year_after_revisions(spark: SparkSession, base: str) -> DataFrame:
