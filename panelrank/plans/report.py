@@ -97,10 +97,14 @@ def hold_panel_for_reuse(spark: SparkSession, base: str) -> DataFrame:
     panel = load_panel(spark, base)
     snapshot = extracts.read_snapshot(spark, base)
     out = fresh_folder(spark, "held")
-    with held(panel):
-        write_result(leaderboards.most_frequent_leader(panel), out, "most_frequent_leader")
-        write_result(comparisons.top_mean_life(panel), out, "top_mean_life_expectancy")
-        write_result(comparisons.mean_change_by_continent(panel, snapshot), out, "mean_gdp_change_by_continent")
+    answers = {
+        "most_frequent_leader": lambda: leaderboards.most_frequent_leader(panel),
+        "top_mean_life_expectancy": lambda: comparisons.top_mean_life(panel),
+        "mean_gdp_change_by_continent": lambda: comparisons.mean_change_by_continent(panel, snapshot),
+    }
+    with held(panel), ThreadPoolExecutor(max_workers=CONCURRENT_WRITES) as pool:
+        for f in [pool.submit(lambda n=n, a=a: write_result(a(), out, n)) for n, a in answers.items()]:
+            f.result()
     return panel
 
 
