@@ -2,10 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
+def default_parallelism(spark: SparkSession) -> int:
+    """The session's default parallelism (the shuffle partition count for a remote session)."""
+    try:
+        return spark.sparkContext.defaultParallelism
+    except Exception:
+        return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
 def spread(df: DataFrame, n: int | None = None) -> DataFrame:
     """Redistribute ``df`` over exactly ``n`` partitions holding equal row counts (within one).
 
@@ -16,8 +24,7 @@ def spread(df: DataFrame, n: int | None = None) -> DataFrame:
     task.  The input plan must be deterministic, as a file scan is.
     Contents are unchanged; ``n`` defaults to the session's default parallelism.
     """
-    spark = df.sparkSession
-    n = n or spark.sparkContext.defaultParallelism
+    n = n or default_parallelism(df.sparkSession)
     tagged = df.withColumn("_part", F.spark_partition_id()).withColumn(
         "_pos", F.monotonically_increasing_id() - F.shiftleft(F.col("_part").cast("long"), 33)
     )
