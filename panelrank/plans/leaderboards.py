@@ -310,3 +310,36 @@ def rank_trajectory(panel: DataFrame) -> DataFrame:
 def area_rank_trajectory(spark: SparkSession, base: str) -> DataFrame:
     """Per area and year, its best happiness rank and the change since the previous ranked year."""
     return rank_trajectory(load_panel(spark, base))
+
+
+def leader_stability(panel: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """Per continent: year-to-year transitions and how often a leader kept first place.
+
+    A transition joins a year to the next year the continent has rows in; it is
+    kept when an area leading the first year also leads the next.  The year
+    sequence is one row per (continent, year), so its window stays small; leader
+    names are matched by a join on (continent, year, name).
+    """
+    led = continent_leaders_per_year(panel, snapshot).filter(F.col("year").isNotNull())
+    names = led.filter(F.col(NAME).isNotNull()).select("continent", "year", NAME).distinct()
+    years = with_continent(panel.filter(F.col("year").isNotNull()), snapshot).select("continent", "year").distinct()
+    steps = years.withColumn("next_year", F.lead("year").over(Window.partitionBy("continent").orderBy("year")))
+    steps = steps.filter(F.col("next_year").isNotNull())
+    following = names.select("continent", F.col("year").alias("next_year"), NAME)
+    kept = (
+        names.join(steps, ["continent", "year"])
+        .join(following, ["continent", "next_year", NAME])
+        .select("continent", "year")
+        .distinct()
+        .withColumn("_kept", F.lit(1))
+    )
+    per_step = steps.join(kept, ["continent", "year"], "left")
+    return per_step.groupBy("continent").agg(
+        F.count(F.lit(1)).alias("transitions"),
+        F.count("_kept").alias("kept"),
+    ).withColumn("kept_share", F.col("kept") / F.col("transitions"))
+
+
+def continent_leader_stability(spark: SparkSession, base: str) -> DataFrame:
+    """How often each continent's leading area kept first place into the following year."""
+    return leader_stability(load_panel(spark, base), extracts.read_snapshot(spark, base))

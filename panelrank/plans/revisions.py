@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelrank.functions.arithmetic import area_key
-from panelrank.plans.leaderboards import year_leaders
+from panelrank.plans.leaderboards import rank_per_year, year_leaders
 from panelrank.plans.panel import build_panel
 from panelrank.sources import extracts
 from panelrank.sources.holding import held
@@ -181,3 +181,30 @@ def revisions_leader_changes(spark: SparkSession, base: str) -> DataFrame:
 def revision_source_summary(spark: SparkSession, base: str) -> DataFrame:
     """Per origin of the correction feed: records, revisions, withdrawals, figures and time span."""
     return source_summary(extracts.read_revisions(spark, base))
+
+
+def rank_changes(snapshot: DataFrame, history: DataFrame, revisions: DataFrame) -> DataFrame:
+    """Per year: areas ranked after the revisions, how many ranks the revisions moved, and the
+    largest move.  An area's rank in a year is its best rank among its rows that year."""
+
+    def best_ranks(hist: DataFrame, label: str) -> DataFrame:
+        ranked = rank_per_year(build_panel(snapshot, hist))
+        placed = ranked.filter(F.col("country_name").isNotNull() & F.col("year").isNotNull())
+        return placed.groupBy("country_name", "year").agg(F.min("year_rank").alias(label))
+
+    before = best_ranks(history, "_before")
+    after = best_ranks(revised_history(history, revisions), "_after")
+    both = after.join(before, ["country_name", "year"], "left")
+    move = F.abs(F.col("_after") - F.col("_before"))
+    return both.groupBy("year").agg(
+        F.count(F.lit(1)).alias("areas_ranked"),
+        F.count_if(F.coalesce(move > 0, F.lit(False))).alias("ranks_changed"),
+        F.coalesce(F.max(move), F.lit(0)).cast("int").alias("largest_move"),
+    )
+
+
+def revisions_rank_changes(spark: SparkSession, base: str) -> DataFrame:
+    """How many areas' happiness ranks each year changes once the revisions are applied."""
+    return rank_changes(
+        extracts.read_snapshot(spark, base), extracts.read_history(spark, base), extracts.read_revisions(spark, base)
+    )

@@ -100,3 +100,20 @@ def ladder_linear_fit(spark: SparkSession, base: str) -> DataFrame:
 def ladder_fit_outliers(spark: SparkSession, base: str) -> DataFrame:
     """Panel rows whose ladder score lies more than three residual deviations from the fit."""
     return fit_outliers(load_panel(spark, base))
+
+
+def correlations_per_year(panel: DataFrame) -> DataFrame:
+    """Per year: rows with all three measures, and the Pearson correlation of the ladder score
+    with logged GDP and with life expectancy over those rows (mergeable moments, one pass).
+    A correlation is null with fewer than two rows."""
+    used = panel.filter(F.col(SCORE).isNotNull() & F.col(GDP).isNotNull() & F.col(LIFE).isNotNull())
+    return used.groupBy("year").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.corr(SCORE, GDP).alias("corr_gdp"),
+        F.corr(SCORE, LIFE).alias("corr_life"),
+    )
+
+
+def ladder_correlations_per_year(spark: SparkSession, base: str) -> DataFrame:
+    """How strongly the ladder score moves with GDP and with life expectancy, year by year."""
+    return correlations_per_year(load_panel(spark, base))
