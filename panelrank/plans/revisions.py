@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelrank.functions.arithmetic import area_key
-from panelrank.plans.leaderboards import rank_per_year, year_leaders
+from panelrank.operators.ranking import rank_desc
+from panelrank.plans.leaderboards import year_leaders
 from panelrank.plans.panel import build_panel
 from panelrank.sources import extracts
 from panelrank.sources.holding import held
@@ -186,17 +187,25 @@ def revision_source_summary(spark: SparkSession, base: str) -> DataFrame:
 def rank_changes(snapshot: DataFrame, history: DataFrame, revisions: DataFrame) -> DataFrame:
     """Per year: areas ranked after the revisions, how many ranks the revisions moved, and the
     largest move.  An area's rank in a year is its best rank among its rows that year."""
+    return rank_changes_between(snapshot, history, revised_history(history, revisions))
 
-    def best_ranks(hist: DataFrame, label: str) -> DataFrame:
-        ranked = rank_per_year(build_panel(snapshot, hist))
-        placed = ranked.filter(F.col("country_name").isNotNull() & F.col("year").isNotNull())
-        return placed.groupBy("country_name", "year").agg(F.min("year_rank").alias(label))
 
-    before = best_ranks(history, "_before")
-    after = best_ranks(revised_history(history, revisions), "_after")
-    both = after.join(before, ["country_name", "year"], "left")
-    move = F.abs(F.col("_after") - F.col("_before"))
-    return both.groupBy("year").agg(
+def rank_changes_between(snapshot: DataFrame, history: DataFrame, revised: DataFrame) -> DataFrame:
+    """As ``rank_changes``, given the history before and after the revisions.
+
+    Both versions of the panel are stacked with a version flag that joins the
+    year in the ranking groups, so one ranking pass serves both.
+    """
+    before = build_panel(snapshot, history).withColumn("_after", F.lit(False))
+    after = build_panel(snapshot, revised).withColumn("_after", F.lit(True))
+    ranked = rank_desc(before.unionByName(after), ["_after", "year"], "ladder_score", "_rank")
+    placed = ranked.filter(F.col("country_name").isNotNull() & F.col("year").isNotNull())
+    best = placed.groupBy("country_name", "year").agg(
+        F.min(F.when(F.col("_after"), F.col("_rank"))).alias("_a"),
+        F.min(F.when(~F.col("_after"), F.col("_rank"))).alias("_b"),
+    )
+    move = F.abs(F.col("_a") - F.col("_b"))
+    return best.groupBy("year").agg(
         F.count(F.lit(1)).alias("areas_ranked"),
         F.count_if(F.coalesce(move > 0, F.lit(False))).alias("ranks_changed"),
         F.coalesce(F.max(move), F.lit(0)).cast("int").alias("largest_move"),
@@ -204,7 +213,12 @@ def rank_changes(snapshot: DataFrame, history: DataFrame, revisions: DataFrame)
 
 
 def revisions_rank_changes(spark: SparkSession, base: str) -> DataFrame:
-    """How many areas' happiness ranks each year changes once the revisions are applied."""
-    return rank_changes(
-        extracts.read_snapshot(spark, base), extracts.read_history(spark, base), extracts.read_revisions(spark, base)
-    )
+    """How many areas' happiness ranks each year changes once the revisions are applied.
+
+    The ranking reads its input several times (to size its value ranges, to
+    collapse values, to count ranges and to attach ranks), so the revised
+    history, the expensive part of that input, is written once and read back.
+    """
+    history = extracts.read_history(spark, base)
+    revised = write_answer(spark, revised_history(history, extracts.read_revisions(spark, base)), "revised_history_for_ranks")
+    return rank_changes_between(extracts.read_snapshot(spark, base), history, revised)
