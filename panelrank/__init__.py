@@ -7,7 +7,9 @@ rules, and answers leaderboard and period-comparison questions on it.
 
 Every operator is a function from DataFrame to DataFrame built from Spark's own
 expressions, so Catalyst prunes columns, pushes filters into the scans and picks
-the physical strategy.  Nothing is collected to the driver.
+the physical strategy.  No data passes through the driver; only small bounded
+values (quantile borders that size a ranking, the last applied batch id of a
+stored table) are fetched.
 """
 
 __version__ = "0.1.0"
