@@ -343,3 +343,42 @@ def leader_stability(panel: DataFrame, snapshot: DataFrame) -> DataFrame:
 def continent_leader_stability(spark: SparkSession, base: str) -> DataFrame:
     """How often each continent's leading area kept first place into the following year."""
     return leader_stability(load_panel(spark, base), extracts.read_snapshot(spark, base))
+
+
+def leader_margin(panel: DataFrame) -> DataFrame:
+    """Per year: the top score, the runner-up score (the second row in score order) and the gap.
+
+    A shared first place gives a gap of zero; a year with fewer than two scored
+    rows has no runner-up and a null gap.  The top two rows come from a
+    group-limited window, so at most two rows per year leave each map task.
+    """
+    scored = panel.filter(F.col(SCORE).isNotNull())
+    top_two = top_per_group(scored, ["year"], 2, [F.col(SCORE).desc()], "_pos")
+    per_year = top_two.groupBy("year").agg(
+        F.max(F.when(F.col("_pos") == 1, F.col(SCORE))).alias("top_score"),
+        F.max(F.when(F.col("_pos") == 2, F.col(SCORE))).alias("runner_up_score"),
+    )
+    return per_year.withColumn("margin", F.col("top_score") - F.col("runner_up_score"))
+
+
+def region_mix(snapshot: DataFrame) -> DataFrame:
+    """Per continent and region value as stored: snapshot lines and distinct area names.
+
+    Shows which regions each continent rule gathers; counted in two grouping
+    steps so a large region is combined map-side.
+    """
+    labelled = continent_labels(snapshot)
+    per_area = labelled.groupBy("continent", "regional_indicator", NAME).agg(F.count(F.lit(1)).alias("_lines"))
+    return per_area.groupBy("continent", "regional_indicator").agg(
+        F.sum("_lines").cast("long").alias("lines"), F.count(NAME).alias("areas")
+    )
+
+
+def leader_margin_per_year(spark: SparkSession, base: str) -> DataFrame:
+    """How far ahead of the runner-up each year's leading score is."""
+    return leader_margin(load_panel(spark, base))
+
+
+def region_mix_per_continent(spark: SparkSession, base: str) -> DataFrame:
+    """Which snapshot regions, as stored, each continent gathers, with lines and areas."""
+    return region_mix(extracts.read_snapshot(spark, base))
