@@ -320,9 +320,10 @@ def leader_stability(panel: DataFrame, snapshot: DataFrame) -> DataFrame:
     sequence is one row per (continent, year), so its window stays small; leader
     names are matched by a join on (continent, year, name).
     """
-    led = continent_leaders_per_year(panel, snapshot).filter(F.col("year").isNotNull())
+    labelled = with_continent(panel.filter(F.col("year").isNotNull()), snapshot)
+    led = leaders(labelled, ["continent", "year"], SCORE)
     names = led.filter(F.col(NAME).isNotNull()).select("continent", "year", NAME).distinct()
-    years = with_continent(panel.filter(F.col("year").isNotNull()), snapshot).select("continent", "year").distinct()
+    years = labelled.select("continent", "year").distinct()
     steps = years.withColumn("next_year", F.lead("year").over(Window.partitionBy("continent").orderBy("year")))
     steps = steps.filter(F.col("next_year").isNotNull())
     following = names.select("continent", F.col("year").alias("next_year"), NAME)
