@@ -97,14 +97,20 @@ def start_latest_revisions(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
+    buckets: int = FIGURE_BUCKETS,
 ):
-    """Start the latest-revision job; returns the ``StreamingQuery``."""
+    """Start the latest-revision job; returns the ``StreamingQuery``.
+
+    ``buckets`` is the number of hash buckets partitioning the stored table;
+    more buckets make each batch rewrite a smaller share of a large table.
+    It must stay the same for the life of a table.
+    """
     use_rocksdb_state(spark)
     feed = read_stream(spark, source, extracts.REVISIONS_SCHEMA, glob, max_files_per_trigger)
     writer = (
         figure_state(feed)
         .writeStream.outputMode("update")
-        .foreachBatch(upsert_figures(table))
+        .foreachBatch(upsert_figures(table, buckets))
         .option("checkpointLocation", checkpoint)
     )
     if available_now:
