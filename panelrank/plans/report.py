@@ -43,11 +43,14 @@ SUMMARY_SCHEMA = T.StructType(
 
 
 def answer_all(snapshot: DataFrame, history: DataFrame, panel: DataFrame) -> dict[str, DataFrame]:
-    """The answers of the report as lazy frames, keyed by folder name."""
+    """The answers of the report as lazy frames, keyed by folder name.
+
+    The panel itself is not among them: at scale writing it would double the
+    report's output for no answer; ``build_panel_from_extracts`` writes it.
+    """
     winner = comparisons.top_mean_life(panel)
     return {
         "profile": quality.profile_tables({extracts.SNAPSHOT: snapshot, extracts.HISTORY: history}),
-        "panel": panel,
         "q1_happiest_area": leaderboards.happiest_area(snapshot),
         "q2_happiest_by_continent": leaderboards.happiest_by_continent(snapshot),
         "q3_most_frequent_leader": leaderboards.most_frequent_leader(panel),
