@@ -134,3 +134,21 @@ def test_questions_take_other_columns(spark):
     assert [tuple(r) for r in top] == [("Oslo", 9.0)]
     change = comparisons.period_change(df, "sales", 1, 3, period="quarter").first()
     assert (change["base_mean"], change["target_mean"], change["pct_change"]) == (4.0, 9.0, 125.0)
+
+
+def test_q4_richest_row_with_a_null_score_ranks_after_all_scores(spark):
+    # made up for the test: the richest area has no ladder score that year
+    rows = [
+        ("Aland", 2020, None, 12.0, 70.0),
+        ("Borland", 2020, 6.0, 10.0, 71.0),
+        ("Corland", 2020, 5.0, 9.0, None),
+        ("Dorland", 2020, None, 8.0, 69.0),
+    ]
+    df = spark.createDataFrame(
+        rows,
+        "country_name string, year int, ladder_score double, logged_gdp_per_capita double, healthy_life_expectancy double",
+    )
+    got = comparisons.richest_rank(df).first()
+    assert (got["country_name"], got["happiness_ranking"]) == ("Aland", 3)
+    measures = {r["measure"]: r["rank"] for r in comparisons.richest_rank_on_measures(df).collect()}
+    assert measures == {"ladder_score": 3, "healthy_life_expectancy": 2}
