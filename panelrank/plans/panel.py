@@ -67,13 +67,15 @@ def load_panel(spark: SparkSession, base: str) -> DataFrame:
 
 
 def region_of_area(snapshot: DataFrame) -> DataFrame:
-    """One region per area name, from the snapshot: the smallest non-null one if lines disagree."""
+    """One region per area name, from the snapshot: the smallest non-null one if lines disagree.
+
+    A string minimum is a sort-based aggregate in Spark, so the (area, region)
+    pairs are first deduplicated with a hash aggregate; the minimum then sees a
+    handful of rows per area instead of every line.
+    """
     snap = normalize_columns(snapshot)
-    return (
-        snap.filter(F.col("country_name").isNotNull())
-        .groupBy("country_name")
-        .agg(F.min("regional_indicator").alias("regional_indicator"))
-    )
+    pairs = snap.filter(F.col("country_name").isNotNull()).select("country_name", "regional_indicator").distinct()
+    return pairs.groupBy("country_name").agg(F.min("regional_indicator").alias("regional_indicator"))
 
 
 def with_continent(panel: DataFrame, snapshot: DataFrame, name: str = "continent") -> DataFrame:
