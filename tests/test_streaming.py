@@ -79,3 +79,29 @@ def test_leaders_stream_matches_batch_and_skips_replays(spark, odd):
     # starting again with the same checkpoint finds nothing new and changes nothing
     run_to_end(start_leaders_stream(spark, snapshot, source, table, ckpt, max_files_per_trigger=1))
     assert _rows(read_leaders_table(spark, table)) == _rows(want)
+
+
+def test_command_line_streams(spark, odd):
+    from panelrank.__main__ import main
+
+    run = tempfile.mkdtemp(prefix="cli-stream-")
+    feed_dir, hist_dir = os.path.join(run, "feed"), os.path.join(run, "history")
+    _split(extracts.read_revisions(spark, odd), feed_dir, 2)
+    _split(extracts.read_history(spark, odd), hist_dir, 2)
+    latest, leaders_table = os.path.join(run, "latest"), os.path.join(run, "leaders")
+    main(["stream-revisions", "--source", feed_dir, "--table", latest, "--checkpoint", os.path.join(run, "c1")])
+    main(
+        [
+            "stream-leaders",
+            "--extracts",
+            odd,
+            "--source",
+            hist_dir,
+            "--table",
+            leaders_table,
+            "--checkpoint",
+            os.path.join(run, "c2"),
+        ]
+    )
+    assert _rows(read_latest_table(spark, latest)) == _rows(latest_per_figure(extracts.read_revisions(spark, odd)))
+    assert read_leaders_table(spark, leaders_table).count() > 0
