@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelrank.llm import decontamination, simhash
+from panelrank.llm import decontamination, mixing, simhash, urls
 
 
 def table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -33,3 +33,26 @@ def near_duplicate_groups(spark: SparkSession, base: str) -> DataFrame:
     """Each document's fingerprint and the smallest document id of its near-duplicate group."""
     groups = simhash.near_duplicates(table(spark, base, "documents"))
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def source_mix(spark: SparkSession, base: str) -> DataFrame:
+    """How many words of each document the mix of all sources takes, with its source's size and target."""
+    mixed = mixing.mix(table(spark, base, "documents"), weights=(1, 2, 3), max_epochs=3)
+    return mixed.select(
+        "document.doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "document.source", "copies"
+    )
+
+
+URL_RULES = [
+    ("org", "/", "allow"),
+    ("example.org", "/es/", "block"),
+    ("example.org", "/en/1", "block"),
+    ("com", "/fr/", "allow"),
+    ("com", "/de/", "block"),
+]
+
+
+def page_verdicts(spark: SparkSession, base: str) -> DataFrame:
+    """Host, path, winning rule and verdict of every page's URL."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return urls.judged(table(spark, base, "pages"), rules).select("page.page_id", "host", "path", "rule", "verdict")
