@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelrank.llm import decontamination, mixing, simhash, urls
+from panelrank.llm import decontamination, mixing, pseudonyms, simhash, token_files, toxicity, urls
+from panelrank.sources.storage import fresh_folder
 
 
 def table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -56,3 +57,33 @@ def page_verdicts(spark: SparkSession, base: str) -> DataFrame:
     """Host, path, winning rule and verdict of every page's URL."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
     return urls.judged(table(spark, base, "pages"), rules).select("page.page_id", "host", "path", "rule", "verdict")
+
+
+def toxicity_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Each document's probability of good quality and of toxicity, and whether it is toxic."""
+    docs = table(spark, base, "documents")
+    chain = toxicity.train_chain(docs, table(spark, base, "labels"), ["quality", "toxic"])
+    return chain.scored(docs).select(
+        "document.doc_id", F.col("quality").alias("p_quality"), F.col("toxic").alias("p_toxic"), (F.col("toxic") >= 0.5).alias("toxic")
+    )
+
+
+PSEUDONYM_KEY = "corpus pseudonyms"
+
+
+def pseudonymised_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Every document's text with personal values replaced by pseudonyms, and how many were replaced."""
+    new = pseudonyms.pseudonymised(table(spark, base, "documents"), PSEUDONYM_KEY)
+    return new.select("document.doc_id", "text", F.col("n_replaced").cast("long").alias("n_replaced"))
+
+
+def token_store(spark: SparkSession, base: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's place, length and checksum in a token store, read back from its files.
+
+    ``tokenizer_dir`` defaults to the environment variable TOKENIZER_DIR.
+    """
+    folder = fresh_folder(spark, "token-store")
+    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    token_files.write_tokens(table(spark, base, "documents"), tokenizer, folder)
+    stored = token_files.read_tokens(spark, folder, ids=False)
+    return stored.select(F.col("id").alias("doc_id"), "start", "n_tokens", F.col("crc32").alias("ids_crc32"))
