@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelrank.llm import decontamination, mixing, pseudonyms, simhash, token_files, toxicity, urls
+from panelrank.llm import decontamination, mixing, pseudonyms, quality, simhash, token_files, toxicity, urls
 from panelrank.sources.storage import fresh_folder
 
 
@@ -87,3 +87,21 @@ def token_store(spark: SparkSession, base: str, tokenizer_dir: str | None = None
     token_files.write_tokens(table(spark, base, "documents"), tokenizer, folder)
     stored = token_files.read_tokens(spark, folder, ids=False)
     return stored.select(F.col("id").alias("doc_id"), "start", "n_tokens", F.col("crc32").alias("ids_crc32"))
+
+
+def quality_verdicts(spark: SparkSession, base: str) -> DataFrame:
+    """Each document's counts, whether it fails the plain rules, and whether it is kept."""
+    rows = quality.judged(table(spark, base, "documents"))
+    failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
+    return rows.select(
+        "document.doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        failed.alias("base_failed"),
+        (~failed & F.col("natural")).alias("kept"),
+        "character_distance",
+        "word_distance",
+    )
