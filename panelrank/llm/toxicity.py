@@ -26,6 +26,8 @@ from panelrank.sources.storage import fresh_folder
 LABELLED = 40_000
 TERMS_PER_CATEGORY = 1_000
 LEAST_DOCUMENTS = 3
+# Standard errors by which a term's share must differ between the classes to be more than chance.
+LEAST_DIFFERENCE = 4.0
 FOLDS = 3
 TERM = r"[\p{L}\p{N}]+|[^\s\p{L}\p{N}]+"
 
@@ -72,7 +74,7 @@ def _fitted(rows: DataFrame, category: str, place: int) -> LogisticRegressionMod
     if not n or not positive or positive == n:
         return float((positive or 0) / n) if n else 0.0
     learner = LogisticRegression(
-        featuresCol="_in", labelCol=category, rawPredictionCol="_raw", probabilityCol="_probability", predictionCol="_label", regParam=1e-3, maxIter=40
+        featuresCol="_in", labelCol=category, rawPredictionCol="_raw", probabilityCol="_probability", predictionCol="_label", regParam=1e-3, maxIter=15
     )
     return learner.fit(_features(known, place))
 
@@ -89,8 +91,9 @@ def _telling_terms(sample: DataFrame, categories: Sequence[str]) -> list[str]:
             continue
         seen, with_yes = F.col(f"{c}_n"), F.col(f"{c}_yes")
         share = (seen + 1) / (n + 2)
-        clear = F.abs(with_yes / yes - (seen - with_yes) / (n - yes)) / F.sqrt(share * (1 - share))
-        best = counts.where(seen >= LEAST_DOCUMENTS).orderBy(clear.desc(), "term").limit(TERMS_PER_CATEGORY)
+        error = F.sqrt(share * (1 - share) * (1 / yes + 1 / (n - yes)))
+        clear = F.abs(with_yes / yes - (seen - with_yes) / (n - yes)) / error
+        best = counts.where((seen >= LEAST_DOCUMENTS) & (clear >= LEAST_DIFFERENCE)).orderBy(clear.desc(), "term").limit(TERMS_PER_CATEGORY)
         found |= {r.term for r in best.select("term").collect()}
     return sorted(found)
 
