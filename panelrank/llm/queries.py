@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelrank.llm import decontamination, mixing, pseudonyms, quality, simhash, token_files, toxicity, urls
+from panelrank.llm import decontamination, mixing, pseudonyms, quality, repeats, simhash, token_files, toxicity, urls
 from panelrank.sources.storage import fresh_folder
 
 
@@ -105,3 +105,15 @@ def quality_verdicts(spark: SparkSession, base: str) -> DataFrame:
         "character_distance",
         "word_distance",
     )
+
+
+def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
+    """How many words of each document repeat 13-word passages of earlier documents, and a digest of the rest."""
+    rows = repeats.without_repeats(table(spark, base, "documents"), repeats.WORDS)
+    return rows.select("doc_id", F.col("n_units").alias("n_words"), "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_bytes(spark: SparkSession, base: str) -> DataFrame:
+    """How many bytes of each document repeat earlier strings of 100 bytes, and a digest of the rest."""
+    rows = repeats.without_repeats(table(spark, base, "documents"), repeats.BYTES)
+    return rows.select("doc_id", F.col("n_units").alias("n_bytes"), "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
