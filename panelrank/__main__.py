@@ -1,6 +1,6 @@
 """Command line: run the report, or keep the streaming tables current.
 
-    python -m panelrank report --extracts DIR --out DIR
+    python -m panelrank report --extracts DIR --out DIR [--csv]
     python -m panelrank stream-revisions --source DIR --table DIR --checkpoint DIR [--continuous]
     python -m panelrank stream-leaders --extracts DIR --source DIR --table DIR --checkpoint DIR
 
@@ -27,7 +27,8 @@ def main(argv: list[str] | None = None) -> None:
     sub = parser.add_subparsers(dest="command", required=True)
 
     rep = sub.add_parser("report", help="profile the extracts, answer the six questions, write each answer")
-    rep.add_argument("--extracts", required=True, help="folder holding the extracts as Parquet")
+    rep.add_argument("--extracts", required=True, help="folder holding the extracts")
+    rep.add_argument("--csv", action="store_true", help="the extracts are CSV files with a header line")
     rep.add_argument("--out", required=True, help="folder to write the answers under")
 
     rev = sub.add_parser("stream-revisions", help="keep the latest revision of every figure current")
@@ -45,7 +46,7 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"panelrank-{args.command}").getOrCreate()
     if args.command == "report":
-        run_report(spark, args.extracts, args.out).show(truncate=False)
+        run_report(spark, args.extracts, args.out, args.csv).show(truncate=False)
     elif args.command == "stream-revisions":
         query = start_latest_revisions(
             spark,

@@ -10,11 +10,11 @@ A plain ``Window.partitionBy(group)`` sorts each group inside one task, which
 fails when one year or one continent holds a third of all rows.  The operators
 here avoid that:
 
-* ``leaders`` needs only each group's maximum, a partial (map-side) aggregate,
-  joined back to the rows.
+* ``leaders`` keeps rows of rank one, which Spark cuts in every map task before the
+  shuffle; only groups without any value pass all their rows on.
 * ``rank_desc`` first collapses rows to distinct ``(group, value)`` pairs with
-  their multiplicity, splits the values into quantile ranges whose number
-  grows with the data (a group holding much of the data holds as much of the
+  their multiplicity, splits the values into quantile ranges whose number is a
+  parameter (a group holding much of the data holds as much of the
   quantile mass, so it spans as many ranges), counts what lies above each
   range on a small table, then ranks values within a range.  No task holds
   more than one range of one group's distinct values.
@@ -27,15 +27,15 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Rows per value range that one task ranks, roughly; smaller inputs are not split.
-VALUES_PER_RANGE = 4_000_000
-# Upper bound on the number of value ranges, which bounds the borders held by the driver.
-MAX_RANGES = 8192
+# Value ranges that a ranking is split into, at every size of input.
+RANGES = 64
 
 
 def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -55,20 +55,12 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: st
     return left.join(r, cond, how).drop(*renamed.values())
 
 
-def value_borders(
-    df: DataFrame, measure: str, values_per_range: int = VALUES_PER_RANGE, max_ranges: int = MAX_RANGES
-) -> list[float]:
-    """Ascending borders splitting the non-null values of ``measure`` into ranges of similar size.
+def value_borders(df: DataFrame, measure: str, ranges: int = RANGES) -> list[float]:
+    """Ascending borders splitting the non-null values of ``measure`` into ``ranges`` ranges of similar size.
 
-    The number of ranges grows with the data (about ``values_per_range`` values
-    each, at most ``max_ranges``); an input that fits one range gets no borders.
-    This runs one count and, when splitting, one quantile sketch merged
-    map-side; only the list of at most ``max_ranges - 1`` borders reaches the
-    driver.  The borders only balance the work: ranks stay exact wherever
-    they fall.
+    One quantile sketch is merged map-side; only the list of at most ``ranges - 1`` borders
+    reaches the driver.  The borders only balance the work: ranks stay exact wherever they fall.
     """
-    n = df.agg(F.count(measure)).first()[0] or 0
-    ranges = min(max_ranges, -(-n // values_per_range))
     if ranges <= 1:
         return []
     probs = [i / ranges for i in range(1, ranges)]
@@ -103,24 +95,22 @@ def group_max(df: DataFrame, by: Sequence[str], measure: str, name: str = "_best
 def leaders(df: DataFrame, by: Sequence[str], measure: str, k: int = 1) -> DataFrame:
     """Rows of ``df`` ranked ``k`` or better in their group by descending ``measure``, ties kept.
 
-    For ``k == 1`` (no strictly higher value in the group; a group whose values
-    are all null keeps every row) the plan is a partial aggregate of the group
-    maximum (one row per group per map task) joined back on the group key,
-    which adaptive execution turns into a broadcast when the per-group table is
-    small, or splits when one group is hot.  Larger ``k`` filters the
-    skew-safe ``rank_desc``.
+    Rows with a value are cut to rank ``k`` in every map task before the shuffle (a group limit
+    on ``rank()``).  Rows without a value rank after all others, so they are only needed from
+    groups with fewer than ``k`` values.
     """
     by = list(by)
-    if k != 1:
-        ranked = rank_desc(df, by, measure, "_rank")
-        return ranked.filter(F.col("_rank") <= k).drop("_rank")
-    best = group_max(df, by, measure, "_best")
+    measured = df.filter(F.col(measure).isNotNull())
+    window = (Window.partitionBy(*by) if by else Window).orderBy(F.col(measure).desc())
+    best = measured.withColumn("_rank", F.rank().over(window)).filter(F.col("_rank") <= k).drop("_rank")
+    full = measured.groupBy(*by).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") >= k)
+    without = df.filter(F.col(measure).isNull())
     if by:
-        joined = join_on_keys(df, best, by)
+        same = reduce(and_, [without[c].eqNullSafe(F.col(f"_full_{c}")) for c in by])
+        rest = without.join(full.select(*[F.col(c).alias(f"_full_{c}") for c in by]), same, "left_anti")
     else:
-        joined = df.withColumn("_best", best.select("_best").scalar())
-    keep = F.col("_best").isNull() | (F.col(measure) == F.col("_best"))
-    return joined.filter(keep).drop("_best")
+        rest = without.join(full, F.lit(True), "left_anti")
+    return best.unionByName(rest)
 
 
 def rank_desc(
@@ -128,8 +118,7 @@ def rank_desc(
     by: Sequence[str],
     measure: str,
     name: str = "rank",
-    values_per_range: int = VALUES_PER_RANGE,
-    max_ranges: int = MAX_RANGES,
+    ranges: int = RANGES,
 ) -> DataFrame:
     """Add ``name``: the descending rank of ``measure`` within each group of ``by``.
 
@@ -149,7 +138,7 @@ def rank_desc(
 
     # 2. Value ranges of similar mass.  A group holding much of the data holds as
     #    much of the quantile mass, so it is split over as many ranges.
-    borders = value_borders(df, measure, values_per_range, max_ranges)
+    borders = value_borders(df, measure, ranges)
     placed = with_value_range(distinct_values, measure, borders)
 
     # 3. Rows lying in strictly higher ranges of the group, on a table of at most

@@ -359,7 +359,7 @@ def top_mean_winner_2019_value(spark: SparkSession, base: str) -> DataFrame:
     winner this run reported.
     """
     panel = load_panel(spark, base)
-    winner = write_answer(spark, top_mean_life(panel), "top_mean_life_expectancy")
+    winner = write_answer(spark, top_mean_life(panel), "top_mean_winner")
     return write_answer(spark, winner_rows_at(panel, winner), "top_mean_winner_2019")
 
 
@@ -397,3 +397,19 @@ def continent_year_means(panel: DataFrame, snapshot: DataFrame) -> DataFrame:
 def continent_yearly_means(spark: SparkSession, base: str) -> DataFrame:
     """Per continent and panel year, the row count and the mean of each measure."""
     return continent_year_means(load_panel(spark, base), extracts.read_snapshot(spark, base))
+
+
+def ladder_volatility(panel: DataFrame) -> DataFrame:
+    """Per area, how much its yearly ladder score varies: sample standard deviation, and years it rests on.
+
+    A year's score is the mean of its distinct scores, so every year weighs the same and
+    repeated rows change nothing.  With fewer than two years the deviation is null.
+    """
+    known = panel.filter(F.col(NAME).isNotNull() & F.col("year").isNotNull()).select(NAME, "year", SCORE).distinct()
+    yearly = known.groupBy(NAME, "year").agg(F.avg(SCORE).alias("_score"))
+    return yearly.groupBy(NAME).agg(F.stddev_samp("_score").alias("ladder_stddev"), F.count("_score").alias("years"))
+
+
+def area_ladder_volatility(spark: SparkSession, base: str) -> DataFrame:
+    """Per area, the standard deviation of its ladder score across panel years."""
+    return ladder_volatility(load_panel(spark, base))

@@ -98,8 +98,8 @@ def split_unusable(history: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def _raw_tables(spark: SparkSession, base: str) -> dict[str, DataFrame]:
     return {
-        extracts.SNAPSHOT: extracts.read_snapshot(spark, base),
-        extracts.HISTORY: extracts.read_history(spark, base),
+        extracts.SNAPSHOT: extracts.read_raw(spark, base, extracts.SNAPSHOT),
+        extracts.HISTORY: extracts.read_raw(spark, base, extracts.HISTORY),
     }
 
 

@@ -18,13 +18,15 @@ from __future__ import annotations
 
 import os
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelrank.operators.partitioning import spread
 from panelrank.plans import comparisons, leaderboards, quality
-from panelrank.plans.panel import conform, load_panel
+from panelrank.plans.panel import build_panel, conform, load_panel
 from panelrank.sources import extracts
 from panelrank.sources.holding import held
 from panelrank.sources.sinks import write_result
@@ -62,15 +64,9 @@ def answer_all(snapshot: DataFrame, history: DataFrame, panel: DataFrame) -> dic
     }
 
 
-def run_report(spark: SparkSession, base: str, out: str) -> DataFrame:
-    """Run the full report on the extracts under ``base``, writing answers under ``out``.
-
-    Returns one row per written answer with its folder and row count, read
-    back from the written files.
-    """
-    snapshot = extracts.read_snapshot(spark, base)
-    history = extracts.read_history(spark, base)
-    panel = load_panel(spark, base)
+def write_answers(snapshot: DataFrame, history: DataFrame, out: str) -> dict[str, DataFrame]:
+    """Answer everything from the two extracts; the answers read back from their folders under ``out``."""
+    panel = build_panel(snapshot, history)
     with held(panel):
         # The answers are independent, and each is a small job that leaves most
         # cores idle, so they are submitted together; Spark runs concurrent jobs
@@ -82,10 +78,53 @@ def run_report(spark: SparkSession, base: str, out: str) -> DataFrame:
         # Question 6b looks up the winner exactly as question 6a wrote it.
         lookup = comparisons.winner_rows_at(panel, written["q6_top_mean_life_expectancy"])
         written["q6_winner_2019_value"] = write_result(lookup, out, "q6_winner_2019_value")
+    return written
+
+
+def run_report(spark: SparkSession, base: str, out: str, csv: bool = False) -> DataFrame:
+    """Run the full report on the extracts under ``base``, writing answers under ``out``.
+
+    With ``csv`` the extracts are ``<name>.csv``, files or folders, instead of Parquet.
+    Returns one row per written answer with its folder and row count, read
+    back from the written files.
+    """
+    written = write_answers(*read_extracts(spark, base, csv), out)
     summary = [(name, os.path.join(out, name), df.count()) for name, df in written.items()]
     return spark.createDataFrame(summary, SUMMARY_SCHEMA)
 
 
+def read_extracts(spark: SparkSession, base: str, csv: bool = False) -> tuple[DataFrame, DataFrame]:
+    """The snapshot and the history under ``base``, stored as Parquet or CSV."""
+    if not csv:
+        return extracts.read_snapshot(spark, base), extracts.read_history(spark, base)
+    names = (extracts.SNAPSHOT, extracts.HISTORY)
+    return tuple(extracts.read_csv(spark, os.path.join(base, f"{n}.csv"), extracts.SCHEMAS[n], multi_line=True) for n in names)
+
+
+# Question, folder of its answer and the column that holds the answer's figure.
+ANSWER_VALUES = (
+    ("1", "q1_happiest_area", "ladder_score"),
+    ("2", "q2_happiest_by_continent", "ladder_score"),
+    ("3", "q3_most_frequent_leader", "wins"),
+    ("4", "q4_happiness_rank_of_richest", "happiness_ranking"),
+    ("5", "q5_mean_gdp_change", "pct_change"),
+    ("6a", "q6_top_mean_life_expectancy", "avg_healthy_life_expectancy"),
+    ("6b", "q6_winner_2019_value", "healthy_life_expectancy"),
+)
+
+
+def answer_rows(written: dict[str, DataFrame]) -> DataFrame:
+    """All answers in one table: question, continent, country_name and value."""
+    frames = []
+    for question, name, value in ANSWER_VALUES:
+        answer = written[name]
+        text = lambda c: F.col(c) if c in answer.columns else F.lit(None).cast("string")
+        frames.append(
+            answer.select(F.lit(question).alias("question"), text("continent").alias("continent"), text("country_name").alias("country_name"), F.col(value).cast("double").alias("value"))
+        )
+    return reduce(DataFrame.unionByName, frames)
+
+
 def report_run_all(spark: SparkSession, base: str) -> DataFrame:
     """The report over the extracts under ``base``, written to a new folder of its own."""
     return run_report(spark, base, fresh_folder(spark, "report"))
@@ -116,6 +155,6 @@ def spread_partitions(spark: SparkSession, base: str, n: int | None = None) -> D
     return spread(load_panel(spark, base), n)
 
 
-def write_result_overwrite(spark: SparkSession, base: str, name: str = "panel") -> DataFrame:
+def write_result_overwrite(spark: SparkSession, base: str, name: str = "replaced_panel") -> DataFrame:
     """Write the panel under the output root as ``name``, replacing earlier output; read it back."""
     return write_result(load_panel(spark, base), os.path.join(output_root(spark), "results"), name)

@@ -222,3 +222,26 @@ def revisions_rank_changes(spark: SparkSession, base: str) -> DataFrame:
     history = extracts.read_history(spark, base)
     revised = write_answer(spark, revised_history(history, extracts.read_revisions(spark, base)), "revised_history_for_ranks")
     return rank_changes_between(extracts.read_snapshot(spark, base), history, revised)
+
+
+def coverage_by_year(history: DataFrame, feed: DataFrame) -> DataFrame:
+    """Per history year: its figures, how many the feed revised or withdrew last, and their share.
+
+    A figure is one measure of an area in a year, whether it has a value or not.
+    """
+    known = history.filter(F.col("country_name").isNotNull() & F.col("year").isNotNull())
+    areas = known.select(area_key("country_name").alias("area_key"), "year").distinct()
+    latest = latest_per_figure(feed).filter(F.col("indicator").isin(*extracts.HISTORY_MEASURES))
+    touched = latest.join(areas, ["area_key", "year"], "left_semi").groupBy("year").agg(
+        F.count("value").alias("revised"), F.count_if(F.col("value").isNull()).alias("withdrawn")
+    )
+    figures = areas.groupBy("year").agg((F.count(F.lit(1)) * len(extracts.HISTORY_MEASURES)).alias("figures"))
+    revised, withdrawn = (F.coalesce(F.col(c), F.lit(0)).alias(c) for c in ("revised", "withdrawn"))
+    return figures.join(touched, "year", "left").select("year", "figures", revised, withdrawn).withColumn(
+        "share", (F.col("revised") + F.col("withdrawn")) / F.col("figures")
+    )
+
+
+def revision_coverage_per_year(spark: SparkSession, base: str) -> DataFrame:
+    """Per history year, the share of its figures that the feed revised or withdrew."""
+    return coverage_by_year(extracts.read_history(spark, base), extracts.read_revisions(spark, base))

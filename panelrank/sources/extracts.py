@@ -4,9 +4,9 @@
 ``history``   earlier survey rounds, one line per area and year.
 ``revisions`` a feed of later corrections to single figures of the history.
 
-Each extract is read with its own explicit schema, so no job pays for schema
-inference and a drifted file fails loudly instead of silently changing types.
-Readers take the folder holding the extracts as an argument.
+Columns are found by header, after normalising it, and cast to their declared types, so
+neither the order of columns nor the spelling of headers matters.  Headers that collide and
+missing columns are errors.  Readers take the folder holding the extracts as an argument.
 """
 
 from __future__ import annotations
@@ -14,8 +14,11 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from panelrank.functions.names import normalize_columns, normalized_names
+
 SNAPSHOT = "wellbeing_snapshot"
 HISTORY = "wellbeing_history"
 REVISIONS = "wellbeing_revisions"
@@ -76,12 +79,29 @@ def table_path(base: str, name: str) -> str:
     return os.path.join(base, f"{name}.parquet")
 
 
+def stream_path(base: str, name: str) -> str:
+    """A path pattern for extract ``name`` that a stream reads whole, be it one file or a folder of part files."""
+    return os.path.join(base, f"{name[:-1]}[{name[-1]}].parquet")
+
+
+def read_raw(spark: SparkSession, base: str, name: str) -> DataFrame:
+    """One extract as stored under ``base``, with its own headers and types."""
+    return spark.read.parquet(table_path(base, name))
+
+
+def conformed(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """The columns of ``schema``, matched by normalised header and cast to their declared types."""
+    named = normalize_columns(df)
+    missing = [f.name for f in schema if f.name not in named.columns]
+    if missing:
+        raise ValueError(f"missing columns: {', '.join(missing)}; found {', '.join(df.columns)}")
+    return named.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema])
+
+
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Read one extract stored as Parquet, with its declared schema when it has one."""
-    reader = spark.read
-    if name in SCHEMAS:
-        reader = reader.schema(SCHEMAS[name])
-    return reader.parquet(table_path(base, name))
+    """One extract stored as Parquet, in its declared columns when it has some."""
+    raw = read_raw(spark, base, name)
+    return conformed(raw, SCHEMAS[name]) if name in SCHEMAS else raw
 
 
 def read_snapshot(spark: SparkSession, base: str) -> DataFrame:
@@ -99,22 +119,26 @@ def read_revisions(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, REVISIONS)
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None, multi_line: bool = False) -> DataFrame:
     """Read an extract stored as CSV with one header line per file.
 
-    With ``schema`` the columns are taken as declared and the file is read once.
-    Without it types are inferred, which costs a full extra pass over the data,
-    so production jobs should pass the schema.  Empty fields read as null and
-    white space around values is kept, so padded names stay distinct.
+    With ``schema`` its columns are found by header, wherever they stand, and read as declared;
+    files of one folder must share their header.  Without it types are inferred, which costs a
+    full extra pass over the data.  Unquoted empty fields read as null, quotes inside quotes are
+    doubled, and white space around values is kept.  ``multi_line`` allows line breaks inside
+    quotes; a file can then no longer be split over tasks.
     """
     reader = (
         spark.read.option("header", True)
-        .option("multiLine", False)
+        .option("multiLine", multi_line)
+        .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
     )
-    if schema is not None:
-        reader = reader.schema(schema)
-    else:
-        reader = reader.option("inferSchema", True)
-    return reader.csv(path)
+    if schema is None:
+        return reader.option("inferSchema", True).csv(path)
+    headers = reader.csv(path).columns
+    declared = {f.name: f.dataType for f in schema}
+    stored = [T.StructField(h, declared.get(n, T.StringType())) for h, n in zip(headers, normalized_names(headers))]
+    # Every file's header is compared with the first one's.
+    return conformed(reader.schema(T.StructType(stored)).option("enforceSchema", False).csv(path), schema)

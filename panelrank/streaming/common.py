@@ -15,13 +15,10 @@ def read_stream(
     spark: SparkSession,
     source: str,
     schema: T.StructType,
-    glob: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Parquet files arriving in ``source`` as a stream; ``glob`` selects which files."""
+    """Parquet files arriving in ``source``, a folder or a path pattern, as a stream."""
     reader = spark.readStream.schema(schema)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(source)
@@ -34,8 +31,10 @@ def read_stored(spark: SparkSession, path: str, schema: T.StructType | None = No
         df = reader.parquet(path)
         df.schema  # resolves the file listing
         return df
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
 def use_rocksdb_state(spark: SparkSession) -> None:

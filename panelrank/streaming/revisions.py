@@ -17,13 +17,11 @@ from pyspark.sql import functions as F
 from panelrank.functions.arithmetic import area_key
 from panelrank.plans.revisions import FIGURE, LATEST_COLUMNS
 from panelrank.sources import extracts
-from panelrank.sources.storage import cut_lineage, fresh_folder
+from panelrank.sources.storage import fresh_folder
 from panelrank.streaming.common import read_stored, read_stream, run_to_end, use_rocksdb_state
 
 DAY = "1 day"
-# Hash buckets of the figure key that partition the stored latest-revision table.
-FIGURE_BUCKETS = 64
-BUCKET = "figure_bucket"
+BATCH = "batch"
 
 
 def figure_state(feed: DataFrame) -> DataFrame:
@@ -45,45 +43,15 @@ def _flatten(state: DataFrame) -> DataFrame:
     )
 
 
-def figure_bucket(buckets: int = FIGURE_BUCKETS):
-    """Stable hash bucket of a figure key; spreads even a hot year or area over all buckets."""
-    return F.pmod(F.xxhash64(*FIGURE), F.lit(buckets)).cast("int")
+def store_changes(table: str):
+    """foreachBatch function adding a batch's changed figures to the stored table.
 
-
-def upsert_figures(table: str, buckets: int = FIGURE_BUCKETS):
-    """foreachBatch function replacing changed figures in the stored table.
-
-    The table is partitioned by a hash bucket of the figure key, so a batch
-    reads (dynamic partition pruning through the semi-join) and rewrites
-    (dynamic partition overwrite) only the buckets its changed figures fall
-    in, and no year or area, however large, concentrates the rewrite.  The
-    merged buckets are checkpointed before the overwrite, since they are read
-    from the folder being replaced.
+    Every batch has a folder of its own, which a repeated batch writes again; no stored figure
+    is read, moved or deleted, so a job that is stopped at any moment loses nothing.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        # The batch is the output of the stateful operators; holding it keeps every
-        # step below from executing the micro-batch again.
-        changed = _flatten(batch).withColumn(BUCKET, figure_bucket(buckets)).persist()
-        try:
-            spark = batch.sparkSession
-            stored = read_stored(spark, table)
-            if stored is None:
-                merged = changed
-            else:
-                touched = changed.select(BUCKET).distinct()
-                old = stored.join(touched, BUCKET, "left_semi").select(*LATEST_COLUMNS, BUCKET)
-                kept = old.join(changed.select(*FIGURE), list(FIGURE), "left_anti")
-                merged = cut_lineage(kept.unionByName(changed))
-            (
-                merged.repartition(BUCKET)
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy(BUCKET)
-                .parquet(table)
-            )
-        finally:
-            changed.unpersist()
+        _flatten(batch).write.mode("overwrite").parquet(os.path.join(table, f"{BATCH}={batch_id}"))
 
     return apply
 
@@ -93,24 +61,20 @@ def start_latest_revisions(
     source: str,
     table: str,
     checkpoint: str,
-    glob: str | None = None,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
-    buckets: int = FIGURE_BUCKETS,
 ):
     """Start the latest-revision job; returns the ``StreamingQuery``.
 
-    ``buckets`` is the number of hash buckets partitioning the stored table;
-    more buckets make each batch rewrite a smaller share of a large table.
-    It must stay the same for the life of a table.
+    Each batch stores only the figures it changed.
     """
     use_rocksdb_state(spark)
-    feed = read_stream(spark, source, extracts.REVISIONS_SCHEMA, glob, max_files_per_trigger)
+    feed = read_stream(spark, source, extracts.REVISIONS_SCHEMA, max_files_per_trigger)
     writer = (
         figure_state(feed)
         .writeStream.outputMode("update")
-        .foreachBatch(upsert_figures(table, buckets))
+        .foreachBatch(store_changes(table))
         .option("checkpointLocation", checkpoint)
     )
     if available_now:
@@ -121,11 +85,13 @@ def start_latest_revisions(
 
 
 def read_latest_table(spark: SparkSession, table: str) -> DataFrame:
-    """The stored latest-revision table in its published column order."""
+    """The current figures: of every stored figure the version of its last batch."""
     stored = read_stored(spark, table)
     if stored is None:
         raise FileNotFoundError(f"no latest-revision table at {table}")
-    return stored.select(*LATEST_COLUMNS)
+    rest = [c for c in LATEST_COLUMNS if c not in FIGURE]
+    newest = stored.groupBy(*FIGURE).agg(F.max(F.struct(BATCH, *rest)).alias("_newest"))
+    return newest.select(*FIGURE, *[F.col(f"_newest.{c}").alias(c) for c in rest]).select(*LATEST_COLUMNS)
 
 
 def day_counts_state(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -165,12 +131,11 @@ def start_day_counts(
     source: str,
     tables: tuple[str, str],
     checkpoints: tuple[str, str],
-    glob: str | None = None,
     max_files_per_trigger: int | None = None,
 ):
     """Start both per-day counting queries with an ``availableNow`` trigger; returns them."""
     use_rocksdb_state(spark)
-    feed = read_stream(spark, source, extracts.REVISIONS_SCHEMA, glob, max_files_per_trigger)
+    feed = read_stream(spark, source, extracts.REVISIONS_SCHEMA, max_files_per_trigger)
     queries = []
     for frame, table, ckpt in zip(day_counts_state(feed), tables, checkpoints):
         # Complete mode re-emits every day each batch: the table is one row per day.
@@ -206,7 +171,7 @@ def revisions_stream_latest(spark: SparkSession, base: str) -> DataFrame:
     """Stream the feed stored under ``base`` through the latest-revision job into a new table."""
     run = fresh_folder(spark, "latest-revisions")
     table, checkpoint = os.path.join(run, "table"), os.path.join(run, "checkpoint")
-    run_to_end(start_latest_revisions(spark, base, table, checkpoint, glob=f"{extracts.REVISIONS}.parquet"))
+    run_to_end(start_latest_revisions(spark, extracts.stream_path(base, extracts.REVISIONS), table, checkpoint))
     return read_latest_table(spark, table)
 
 
@@ -215,6 +180,6 @@ def revisions_daily_counts_stream(spark: SparkSession, base: str) -> DataFrame:
     run = fresh_folder(spark, "daily-counts")
     tables = (os.path.join(run, "revisions"), os.path.join(run, "areas"))
     checkpoints = (os.path.join(run, "checkpoint-revisions"), os.path.join(run, "checkpoint-areas"))
-    for q in start_day_counts(spark, base, tables, checkpoints, glob=f"{extracts.REVISIONS}.parquet"):
+    for q in start_day_counts(spark, extracts.stream_path(base, extracts.REVISIONS), tables, checkpoints):
         run_to_end(q)
     return read_day_counts(spark, tables)

@@ -54,11 +54,11 @@ def brute_rank(rows):
     return sorted(out, key=repr)
 
 
-@pytest.mark.parametrize("seed,per_range", [(1, 10**9), (2, 100), (3, 20), (4, 3)])
-def test_rank_desc_matches_brute_force(spark, seed, per_range):
+@pytest.mark.parametrize("seed,ranges", [(1, 1), (2, 2), (3, 10), (4, 60)])
+def test_rank_desc_matches_brute_force(spark, seed, ranges):
     rows = make_rows(seed)
     df = spark.createDataFrame(rows, SCHEMA).repartition(5)
-    ranked = rank_desc(df, ["g"], "v", "rk", values_per_range=per_range)
+    ranked = rank_desc(df, ["g"], "v", "rk", ranges=ranges)
     got = sorted((tuple(r) for r in ranked.collect()), key=repr)
     assert got == brute_rank(rows)
 
@@ -147,18 +147,17 @@ def test_rank_desc_on_a_hot_group_matches_window_rank(spark):
     want = df.withColumn(
         "rk", F.rank().over(Window.partitionBy("g").orderBy(F.col("v").desc_nulls_last()))
     )
-    got = rank_desc(df, ["g"], "v", "rk", values_per_range=3000)
+    got = rank_desc(df, ["g"], "v", "rk", ranges=20)
     assert got.exceptAll(want).count() == 0
     assert want.exceptAll(got).count() == 0
     df.unpersist()
 
 
-def test_value_borders_grow_with_the_data(spark):
+def test_value_borders_balance_the_ranges(spark):
     df = spark.range(10000).select((F.col("id") % 1000).cast("double").alias("v"))
-    assert value_borders(df, "v", values_per_range=20000) == []
-    borders = value_borders(df, "v", values_per_range=1000)
+    assert value_borders(df, "v", ranges=1) == []
+    borders = value_borders(df, "v", ranges=10)
     assert len(borders) == 9 and borders == sorted(borders)
-    assert len(value_borders(df, "v", values_per_range=10, max_ranges=16)) <= 15
     placed = with_value_range(df, "v", borders).groupBy("_range").count().collect()
     sizes = sorted(r["count"] for r in placed)
     assert len(sizes) == 10 and max(sizes) <= 2 * min(sizes)
@@ -167,5 +166,5 @@ def test_value_borders_grow_with_the_data(spark):
 def test_signed_zeros_rank_together(spark):
     rows = [("a", "p", 0.0), ("a", "q", -0.0), ("a", "r", -0.5), ("a", "s", 0.5), ("a", "t", -0.0)]
     df = spark.createDataFrame(rows, SCHEMA)
-    got = {r["name"]: r["rk"] for r in rank_desc(df, ["g"], "v", "rk", values_per_range=1).collect()}
+    got = {r["name"]: r["rk"] for r in rank_desc(df, ["g"], "v", "rk", ranges=5).collect()}
     assert got == {"s": 1, "p": 2, "q": 2, "t": 2, "r": 5}

@@ -15,10 +15,10 @@ rows = st.lists(
 
 
 @settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(data=rows, per_range=st.sampled_from([1, 3, 10**6]))
-def test_rank_desc_equals_brute_force(spark, data, per_range):
+@given(data=rows, ranges=st.sampled_from([1, 4, 64]))
+def test_rank_desc_equals_brute_force(spark, data, ranges):
     df = spark.createDataFrame(data, SCHEMA)
-    got = sorted((tuple(r) for r in rank_desc(df, ["g"], "v", "rk", values_per_range=per_range).collect()), key=repr)
+    got = sorted((tuple(r) for r in rank_desc(df, ["g"], "v", "rk", ranges=ranges).collect()), key=repr)
     assert got == brute_rank(data)
 
 
