@@ -129,7 +129,20 @@ def _occurrences(rows: DataFrame, unit: Unit) -> DataFrame:
 def _searched(distinct: DataFrame, unit: Unit) -> DataFrame:
     """Per distinct segment: ``gone``, a flag for each of its windows that starts at an earlier place too."""
 
-    def search(shard: pa.Table) -> pa.RecordBatch:
+    def judged(shard: pa.Table, flags: pa.Array) -> pa.RecordBatch:
+        columns = [shard.column(c).combine_chunks() for c in ("digest", "doc", "begin")]
+        return pa.RecordBatch.from_arrays([*columns, flags], names=["digest", "doc", "begin", "gone"])
+
+    def search(shard: pa.Table) -> Iterator[pa.RecordBatch]:
+        # Equal windows have equal anchors at equal distances, so a segment holds no window twice,
+        # and one that is alone with its anchor repeats nothing.
+        _, group, members = np.unique(shard.column("anchor").to_numpy(), return_inverse=True, return_counts=True)
+        alone = members[group] == 1
+        yield judged(shard.filter(pa.array(alone)), pa.array([b""] * int(alone.sum()), pa.binary()))
+        if not alone.all():
+            yield indexed(shard.filter(pa.array(~alone)))
+
+    def indexed(shard: pa.Table) -> pa.RecordBatch:
         data, offsets = text_bytes(shard.column("segment").combine_chunks())
         values, _, _, first = unit.bounds(data, offsets)
         values = np.unique(values, return_inverse=True)[1].astype(np.int64) + 1
@@ -151,7 +164,7 @@ def _searched(distinct: DataFrame, unit: Unit) -> DataFrame:
         cuts = np.concatenate([[0], np.cumsum(per_text(window, first))])
         flags = gone.astype(np.uint8)
         lists = [flags[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
-        return pa.RecordBatch.from_arrays([*(shard.column(c).combine_chunks() for c in ("digest", "doc", "begin")), pa.array(lists, pa.binary())], names=["digest", "doc", "begin", "gone"])
+        return judged(shard, pa.array(lists, pa.binary()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -163,16 +176,16 @@ def _searched(distinct: DataFrame, unit: Unit) -> DataFrame:
             for end in [*(np.flatnonzero(np.diff(anchors)) + 1).tolist(), len(batch)]:
                 starts_anew = not held or held[-1].column(batch.schema.get_field_index("anchor"))[-1].as_py() != anchors[begin]
                 if size >= SHARD_UNITS and starts_anew:
-                    yield search(pa.Table.from_batches(held))
+                    yield from search(pa.Table.from_batches(held))
                     held, size = [], 0
                 held.append(batch.slice(begin, end - begin))
                 size += int(lengths[begin:end].sum())
                 begin = end
         if held:
-            yield search(pa.Table.from_batches(held))
+            yield from search(pa.Table.from_batches(held))
 
     shards = distinct.repartition("anchor").sortWithinPartitions("anchor")
-    return shards.select("anchor", "digest", "doc", "begin", "segment").mapInArrow(run, "digest string, doc bigint, begin int, gone binary")
+    return shards.select("anchor", "digest", "doc", "begin", "segment").mapInArrow(run, "digest binary, doc bigint, begin int, gone binary")
 
 
 def without_repeats(docs: DataFrame, unit: Unit, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -190,7 +203,7 @@ def without_repeats(docs: DataFrame, unit: Unit, doc_id: str = "doc_id", text: s
     repeated = anchors.groupBy(F.col("anchor").alias("again")).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("again")
     begins = anchors.join(repeated, F.col("anchor") == F.col("again")).groupBy(F.col("key").alias("of")).agg(F.collect_set("begin").alias("begins"))
     found = _occurrences(rows.join(begins, F.col("key") == F.col("of")), unit)
-    found = _stored(found.withColumn("digest", F.sha2("segment", 256)), "segments")
+    found = _stored(found.withColumn("digest", F.unhex(F.md5("segment"))), "segments")
 
     earliest: Column = F.min(F.struct("doc", "begin"))
     distinct = found.groupBy("anchor", "digest").agg(earliest.alias("first"), F.first("segment").alias("segment")).select("anchor", "digest", "first.*", "segment")
