@@ -98,13 +98,11 @@ def distance(counts: Column, reference: Column) -> Column:
 
 def references(docs: DataFrame, language: str = "lang", text: str = "text") -> DataFrame:
     """Per language: ``classes`` (character counts), ``common`` (its most common words) and ``uses`` (their counts, then all others)."""
-    folder = fresh_folder(docs.sparkSession, "word-counts")
-    words = docs.select(F.col(language).alias("of"), F.explode(F.split(F.col(text).cast("string"), WHITE)).alias("word")).where("word != ''")
-    words.groupBy("of", "word").agg(F.count(F.lit(1)).alias("n")).write.parquet(folder)
-    words = docs.sparkSession.read.parquet(folder)
-    counts = words.select("of", "n", class_counts(F.col("word")).alias("c")).groupBy("of")
-    classes = counts.agg(F.array(*[F.sum(F.col("c")[i] * F.col("n")) for i in range(len(CLASSES) + 1)]).alias("classes"), F.sum("n").alias("total"))
-    uses = words.groupBy("of", F.lower("word").alias("word")).agg(F.sum("n").alias("n"))
+    words = words_of(F.col(text).cast("string"))
+    counts = docs.select(F.col(language).alias("of"), class_counts(F.array_join(words, "")).alias("c"), F.size(words).alias("n")).where("n > 0").groupBy("of")
+    classes = counts.agg(F.array(*[F.sum(F.col("c")[i]) for i in range(len(CLASSES) + 1)]).alias("classes"), F.sum("n").alias("total"))
+    uses = docs.select(F.col(language).alias("of"), F.explode(F.split(F.lower(F.col(text).cast("string")), WHITE)).alias("word")).where("word != ''")
+    uses = uses.groupBy("of", "word").agg(F.count(F.lit(1)).alias("n"))
     top = uses.withColumn("place", F.row_number().over(Window.partitionBy("of").orderBy(F.desc("n"), "word"))).where(F.col("place") <= COMMON_WORDS)
     top = top.groupBy(F.col("of").alias("_top")).agg(F.sort_array(F.collect_list(F.struct("place", "word", "n"))).alias("top"))
     out = classes.join(top, F.col("of").eqNullSafe(F.col("_top")), "left")
