@@ -23,13 +23,16 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from panelrank.llm import rans
-from panelrank.llm.words import PIECE_BYTES, pieces
+from panelrank.llm.words import pieces
 from panelrank.sources.storage import fresh_folder
 
 BLOCK_TOKENS = 1 << 20
 END_ID = 1
 # Words whose ids a task keeps at hand; beyond it the memory starts anew.
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 800_000
+# New words are encoded together, this many in a text, with a mark after each to tell their ids apart.
+WORDS_AT_ONCE = 300
+MARK = "~"
 
 _RAW = "part int, number int, before bigint, ids array<bigint>, sizes array<int>, tokens binary"
 _BLOCKS = "start bigint, ids array<bigint>, sizes array<int>, states binary, counts binary, words binary, crc32 bigint"
@@ -44,6 +47,7 @@ class WordTokens:
 
     def __init__(self, path: str):
         self._tokenizer = Tokenizer.from_file(path)
+        self._mark = self._ids_of([MARK])[0]
         self._reset()
 
     def _reset(self) -> None:
@@ -51,15 +55,33 @@ class WordTokens:
         self._ids = np.zeros(1 << 20, np.uint32)
         self._ends = np.zeros(KNOWN_WORDS * 2, np.int64)
 
+    def _ids_of(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, np.uint32) for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _encoded(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of some words in a row, and the number per word."""
+        if len(self._mark) == 1 and not any(MARK in w for w in words):
+            ids = self._ids_of([f" {MARK} ".join([*words, ""])])[0]
+            ends = np.flatnonzero(ids == self._mark[0])
+            # Another number of marks means that a word holds a character which the tokenizer takes for the mark.
+            if len(ends) == len(words):
+                return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
+        alone = self._ids_of(words)
+        return np.concatenate(alone), np.fromiter(map(len, alone), np.int64, len(alone))
+
     def _learn(self, words: list[str]) -> None:
-        encoded = self._tokenizer.encode_batch(words, add_special_tokens=False)
+        marked = [w for w in words if MARK in w]
+        if marked:
+            words = [w for w in words if MARK not in w]
+        groups = [g[i : i + WORDS_AT_ONCE] for g in (words, marked) for i in range(0, len(g), WORDS_AT_ONCE)]
+        words = words + marked
+        encoded = [self._encoded(g) for g in groups]
+        ids, sizes = (np.concatenate([e[i] for e in encoded]) for i in (0, 1))
         begin = int(self._ends[len(self._slots)])
-        ids = [e.ids for e in encoded]
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-        end = begin + int(sizes.sum())
+        end = begin + len(ids)
         if end > len(self._ids):
             self._ids = np.concatenate([self._ids[:begin], np.zeros(2 * end, np.uint32)])
-        self._ids[begin:end] = np.fromiter((i for own in ids for i in own), np.uint32, end - begin)
+        self._ids[begin:end] = ids
         first = len(self._slots)
         if first + len(words) + 1 > len(self._ends):
             self._ends = np.concatenate([self._ends, np.zeros(first + len(words) + 1, np.int64)])
@@ -116,7 +138,7 @@ def write_tokens(docs: DataFrame, tokenizer: str, folder: str, doc_id: str = "do
             columns += [pa.ListArray.from_arrays([0, sum(map(len, ids))], pa.concat_arrays(ids)), _list(np.concatenate(sizes), pa.int32())]
             return pa.RecordBatch.from_arrays([*columns, _binary(np.concatenate(tokens))], names=["part", "number", "before", "ids", "sizes", "tokens"])
 
-        for piece in pieces(batches, "text", PIECE_BYTES // 2):
+        for piece in pieces(batches, "text"):
             own, lengths = _word_tokens(tokenizer).encode(pc.fill_null(piece.rows.column(1), ""), end_id)
             ids.append(piece.rows.column(0))
             sizes.append(lengths)
