@@ -34,6 +34,8 @@ from panelrank.sources.storage import fresh_folder
 
 # Units of distinct segments that a task indexes at once.  Segments of one anchor stay together.
 SHARD_UNITS = 1 << 20
+# Text whose windows are hashed at once, so that the arrays stay in a processor's cache.
+PIECE_BYTES = 1 << 19
 LAST = (1 << 63) - 1
 
 
@@ -61,25 +63,27 @@ BYTES = Unit(False, 100, 20, repeated_by_sorting)
 
 def segments(values: np.ndarray, first: np.ndarray, unit: Unit) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """First windows, numbers of windows and anchor hashes of all segments."""
-    last = np.repeat(first[1:], np.diff(first))
     count = len(values) - unit.window + 1
-    if count <= 0:
+    # Each text's windows; texts without any are left out.
+    low, high = first[:-1], first[1:] - unit.window + 1
+    low, high = low[high > low], high[high > low]
+    if not len(low):
         return (np.zeros(0, np.int64),) * 3
-    at = np.arange(len(values) - unit.gram + 1)
-    hashes = SpanHash(values).of(at, at + unit.gram)
+    hashes = SpanHash(values).runs(unit.gram)
     # The low bits hold the place, so the smallest value also tells where it is; the leftmost of equals wins.
     mask = np.uint64((1 << max(22, int(len(values)).bit_length())) - 1)
-    least, width, span = (hashes & ~mask) | at.astype(np.uint64), 1, unit.window - unit.gram + 1
+    least, width, span = (hashes & ~mask) | np.arange(len(hashes), dtype=np.uint64), 1, unit.window - unit.gram + 1
     while 2 * width <= span:
         least, width = np.minimum(least[:-width], least[width:]), 2 * width
     least = np.minimum(least[:count], least[span - width : span - width + count])
-    anchor = (least & mask).astype(np.int64)
-    windows = np.flatnonzero(np.arange(count) + unit.window <= last[:count])
-    if not len(windows):
-        return (np.zeros(0, np.int64),) * 3
-    new = np.concatenate([[True], (np.diff(anchor[windows]) != 0) | (np.diff(windows) != 1)])
+    new = np.concatenate([[True], least[1:] != least[:-1]])
+    new[low] = True
     begin = np.flatnonzero(new)
-    return windows[begin], np.diff(begin, append=len(windows)), hashes[anchor[windows[begin]]].view(np.int64)
+    text = np.searchsorted(low, begin, "right") - 1
+    inside = (text >= 0) & (begin < high[text])
+    end = np.minimum(np.append(begin[1:], count), high[text])[inside]
+    begin = begin[inside]
+    return begin, end - begin, hashes[(least[begin] & mask).astype(np.int64)].view(np.int64)
 
 
 def _stored(frame: DataFrame, name: str) -> DataFrame:
@@ -92,7 +96,7 @@ def _anchors(rows: DataFrame, unit: Unit) -> DataFrame:
     """Per segment: the key of its row, its first window in the text and its anchor."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches, "text"):
+        for piece in pieces(batches, "text", PIECE_BYTES):
             values, _, _, first = unit.bounds(piece.data, piece.offsets)
             begin, _, anchor = segments(values, first, unit)
             row = np.searchsorted(first, begin, "right") - 1
@@ -106,7 +110,7 @@ def _occurrences(rows: DataFrame, unit: Unit) -> DataFrame:
     """The segments of rows whose ``begins`` list them, with their bytes."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches, "text"):
+        for piece in pieces(batches, "text", PIECE_BYTES):
             values, starts, ends, first = unit.bounds(piece.data, piece.offsets)
             begin, n, anchor = segments(values, first, unit)
             lists = piece.rows.column(3)
@@ -151,16 +155,14 @@ def _searched(distinct: DataFrame, unit: Unit) -> DataFrame:
         place = np.arange(len(values)) + row
         spaced = np.zeros(len(values) + len(shard), np.int64)
         spaced[place] = values
-        inside = np.arange(len(values)) - first[row]
-        doc, begin = (shard.column(c).to_numpy()[row] for c in ("doc", "begin"))
-        where = np.zeros(len(values), np.int64) if unit.words else begin + inside
-        order = np.lexsort((where, doc))
-        rank = np.zeros(len(values), np.int64)
-        rank[order] = np.cumsum(np.concatenate([[0], (np.diff(doc[order]) != 0) | (np.diff(where[order]) != 0)]))
-        ranks = np.zeros(len(spaced), np.int64)
-        ranks[place] = rank
+        # Places in the order of the corpus: document, then start for bytes.
+        order = np.unique(shard.column("doc").to_numpy(), return_inverse=True)[1].astype(np.int64)[row] << 32
+        if not unit.words:
+            order += shard.column("begin").to_numpy()[row] + np.arange(len(values)) - first[row]
+        orders = np.zeros(len(spaced), np.int64)
+        orders[place] = order
         window = np.arange(len(values)) + unit.window <= first[row + 1]
-        gone = unit.search(spaced, place[window], ranks, unit.window)
+        gone = unit.search(spaced, place[window], orders, unit.window)
         cuts = np.concatenate([[0], np.cumsum(per_text(window, first))])
         flags = gone.astype(np.uint8)
         lists = [flags[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
@@ -214,7 +216,7 @@ def without_repeats(docs: DataFrame, unit: Unit, doc_id: str = "doc_id", text: s
     marks = marks.groupBy(F.col("key").alias("of")).agg(F.collect_list(F.struct("begin", "n", "gone")).alias("marks"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches, "text"):
+        for piece in pieces(batches, "text", PIECE_BYTES):
             _, starts, ends, first = unit.bounds(piece.data, piece.offsets)
             lists = piece.rows.column(2)
             flat = lists.flatten()

@@ -11,8 +11,19 @@ import numpy as np
 from panelrank.llm.words import SpanHash
 
 
+def _keys(*parts: np.ndarray) -> np.ndarray:
+    """One number for each row of some columns of numbers from zero up, in the order of the rows."""
+    out = parts[0]
+    for part in parts[1:]:
+        width = int(part.max()) + 1
+        if (int(out.max()) + 1) * width >= 1 << 63:
+            out = np.unique(out, return_inverse=True)[1].astype(np.int64)
+        out = out * width + part
+    return out
+
+
 def suffix_array(values: np.ndarray) -> np.ndarray:
-    """The start of every suffix in ascending order of the suffixes.
+    """The start of every suffix in ascending order of the suffixes; values are zero or more.
 
     Suffixes at positions not divisible by three are sorted first: their triples get names in
     sorted order, and while names repeat, the sequence of names is sorted the same way.  The
@@ -21,33 +32,33 @@ def suffix_array(values: np.ndarray) -> np.ndarray:
     n = len(values)
     if n < 3:
         return np.array(sorted(range(n), key=lambda i: values[i:].tolist()), np.int64)
-    names = np.unique(values, return_inverse=True)[1].astype(np.int64) + 1
-    s = np.concatenate([names, np.zeros(3, np.int64)])
-    size = int(names.max()) + 1
-    one, two = np.arange(1, n + (n % 3 == 1), 3), np.arange(2, n, 3)
-    sampled = np.concatenate([one, two])
-    pairs = np.unique(s[sampled] * size + s[sampled + 1], return_inverse=True)[1].astype(np.int64)
-    distinct, triples = np.unique(pairs * size + s[sampled + 2], return_inverse=True)
-    order = np.argsort(triples, kind="stable") if len(distinct) == len(sampled) else suffix_array(triples + 1)
-    rank = np.zeros(n + 3, np.int64)
-    rank[sampled[order]] = np.arange(1, len(sampled) + 1)
+    s = np.concatenate([values.astype(np.int64) + 1, np.zeros(3, np.int64)])
+    sampled = np.concatenate([np.arange(1, n + (n % 3 == 1), 3), np.arange(2, n, 3)])
+    triples = _keys(s[sampled], s[sampled + 1], s[sampled + 2])
+    order = np.argsort(triples)
+    new = np.diff(triples[order]) != 0
+    if not new.all():
+        names = np.zeros(len(sampled), np.int64)
+        names[order[1:]] = np.cumsum(new)
+        order = suffix_array(names)
     sampled = sampled[order]
+    rank = np.zeros(n + 3, np.int64)
+    rank[sampled] = np.arange(1, len(sampled) + 1)
     sampled = sampled[sampled < n]
 
-    wide = n + 3
     rest = np.arange(0, n, 3)
-    by_one = s[rest] * wide + rank[rest + 1]
-    rest = rest[np.argsort(by_one, kind="stable")]
+    rest = rest[np.argsort(_keys(s[rest], rank[rest + 1]))]
     # A suffix at 3k meets one at 3k+1 after one value and one at 3k+2 after two, at ranks that are known.
-    ones, twos = sampled[sampled % 3 == 1], sampled[sampled % 3 == 2]
-    pair = lambda at: np.searchsorted(known, s[at] * size + s[at + 1]) * wide + rank[at + 2]
-    known = np.unique(s[:n] * size + s[1 : n + 1])
-    before = np.searchsorted(s[ones] * wide + rank[ones + 1], s[rest] * wide + rank[rest + 1]) + np.searchsorted(pair(twos), pair(rest))
+    before = np.arange(len(rest))
+    for after in (1, 2):
+        others = sampled[sampled % 3 == after]
+        both = np.concatenate([others, rest])
+        keys = _keys(*[s[both + i] for i in range(after)], rank[both + after])
+        before += np.searchsorted(keys[: len(others)], keys[len(others) :])
     out = np.empty(n, np.int64)
-    place = before + np.arange(len(rest))
-    out[place] = rest
+    out[before] = rest
     free = np.ones(n, bool)
-    free[place] = False
+    free[before] = False
     out[free] = sampled
     return out
 

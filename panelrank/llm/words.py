@@ -94,9 +94,11 @@ def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
 
 def mixed(x: np.ndarray) -> np.ndarray:
     """Spread the information of 64-bit values over all their bits."""
-    x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    return x ^ (x >> np.uint64(32))
+    x = x ^ (x >> np.uint64(32))
+    for _ in range(2):
+        x *= np.uint64(0xD6E8FEB86659FD93)
+        x ^= x >> np.uint64(32)
+    return x
 
 
 class SpanHash:
@@ -110,6 +112,13 @@ class SpanHash:
     def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return mixed((self._sums[ends] - self._sums[starts]) * self._down[starts] + (ends - starts).astype(np.uint64))
 
+    def runs(self, size: int) -> np.ndarray:
+        """Hashes of all runs of ``size`` values, as ``of`` gives them."""
+        sums = self._sums[size:] - self._sums[:-size]
+        sums *= self._down[: len(sums)]
+        sums += np.uint64(size)
+        return mixed(sums)
+
 
 def covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
     """A flag for each of ``size`` positions, set where a span ``[start, end)`` lies over it."""
