@@ -33,7 +33,7 @@ from panelrank.llm.words import NOT_WHITE, SpanHash, covered, per_text, pieces,
 from panelrank.sources.storage import fresh_folder
 
 # Units of distinct segments that a task indexes at once.  Segments of one anchor stay together.
-SHARD_UNITS = 1 << 20
+SHARD_UNITS = 1 << 18
 # Text whose windows are hashed at once, so that the arrays stay in a processor's cache.
 PIECE_BYTES = 1 << 19
 LAST = (1 << 63) - 1
@@ -149,7 +149,8 @@ def _searched(distinct: DataFrame, unit: Unit) -> DataFrame:
     def indexed(shard: pa.Table) -> pa.RecordBatch:
         data, offsets = text_bytes(shard.column("segment").combine_chunks())
         values, _, _, first = unit.bounds(data, offsets)
-        values = np.unique(values, return_inverse=True)[1].astype(np.int64) + 1
+        if unit.words:
+            values = np.unique(values, return_inverse=True)[1].astype(np.int64) + 1
         row = np.repeat(np.arange(len(shard)), np.diff(first))
         # One zero after each segment.
         place = np.arange(len(values)) + row
