@@ -203,7 +203,8 @@ def without_repeats(docs: DataFrame, unit: Unit, doc_id: str = "doc_id", text: s
     rows = docs.select(F.xxhash64(doc, text).alias("key"), doc.alias("doc"), text.alias("text"), F.col(doc_id).alias("id"))
 
     anchors = _stored(_anchors(rows, unit), "anchors")
-    repeated = anchors.groupBy(F.col("anchor").alias("again")).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("again")
+    # Stored, because adaptive execution splits a hot anchor only in a join without an aggregate below it.
+    repeated = _stored(anchors.groupBy(F.col("anchor").alias("again")).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("again"), "repeated-anchors")
     begins = anchors.join(repeated, F.col("anchor") == F.col("again")).groupBy(F.col("key").alias("of")).agg(F.collect_set("begin").alias("begins"))
     found = _occurrences(rows.join(begins, F.col("key") == F.col("of")), unit)
     found = _stored(found.withColumn("digest", F.unhex(F.md5("segment"))), "segments")
