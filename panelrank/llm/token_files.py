@@ -60,8 +60,9 @@ class WordTokens:
 
     def _encoded(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of some words in a row, and the number per word."""
-        if len(self._mark) == 1 and not any(MARK in w for w in words):
-            ids = self._ids_of([f" {MARK} ".join([*words, ""])])[0]
+        joined = f" {MARK} ".join([*words, ""])
+        if len(self._mark) == 1 and joined.count(MARK) == len(words):
+            ids = self._ids_of([joined])[0]
             ends = np.flatnonzero(ids == self._mark[0])
             # Another number of marks means that a word holds a character which the tokenizer takes for the mark.
             if len(ends) == len(words):
@@ -92,7 +93,7 @@ class WordTokens:
         """All ids of the texts in a row, ``end_id`` after each text, and the number per text."""
         split = pc.ascii_split_whitespace(texts)
         coded = split.flatten().dictionary_encode()
-        words = coded.dictionary.to_pylist()
+        words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self._slots) > KNOWN_WORDS:
             self._reset()
         if new := [w for w in words if w not in self._slots]:
