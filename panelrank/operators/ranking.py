@@ -12,12 +12,10 @@ here avoid that:
 
 * ``leaders`` keeps rows of rank one, which Spark cuts in every map task before the
   shuffle; only groups without any value pass all their rows on.
-* ``rank_desc`` first collapses rows to distinct ``(group, value)`` pairs with
-  their multiplicity, splits the values into quantile ranges whose number is a
-  parameter (a group holding much of the data holds as much of the
-  quantile mass, so it spans as many ranges), counts what lies above each
-  range on a small table, then ranks values within a range.  No task holds
-  more than one range of one group's distinct values.
+* ``rank_desc`` places rows in value ranges whose number is a parameter (a group
+  holding much of the data spans as many ranges), adds what lies above each range to the rank
+  inside it, and spreads ranges that hold one frequent value over many tasks, since all
+  their rows tie.  Rows are shuffled once.
 * ``top_per_group`` uses ``row_number`` with a ``<= k`` filter, which Spark plans
   as a ``WindowGroupLimit`` on both sides of the shuffle, so each map task sends
   at most ``k`` rows per group.
@@ -26,16 +24,21 @@ here avoid that:
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Sequence
 from functools import reduce
+from itertools import pairwise
 from operator import and_
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelrank.sources.storage import fresh_folder
+
 # Value ranges that a ranking is split into, at every size of input.
 RANGES = 64
+EXACT_AS_DOUBLE = ("double", "float", "int", "smallint", "tinyint")
 
 
 def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -58,15 +61,17 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: st
 def value_borders(df: DataFrame, measure: str, ranges: int = RANGES) -> list[float]:
     """Ascending borders splitting the non-null values of ``measure`` into ``ranges`` ranges of similar size.
 
-    One quantile sketch is merged map-side; only the list of at most ``ranges - 1`` borders
-    reaches the driver.  The borders only balance the work: ranks stay exact wherever they fall.
+    A value that fills several ranges gets one of its own, which ends at the next larger double.
+    One quantile sketch is merged map-side; only its ``ranges - 1`` values reach the driver.
+    The borders only balance the work: ranks stay exact wherever they fall.
     """
     if ranges <= 1:
         return []
     probs = [i / ranges for i in range(1, ranges)]
     sketch = df.agg(F.percentile_approx(measure, probs, max(10000, 10 * ranges))).first()[0] or []
     # ``+ 0.0`` turns a -0.0 border into 0.0, matching how Spark groups signed zeros.
-    return sorted({float(x) + 0.0 for x in sketch if x is not None and not math.isnan(x)})
+    seen = Counter(float(x) + 0.0 for x in sketch if x is not None and math.isfinite(x))
+    return sorted({*seen, *(math.nextafter(x, math.inf) for x, n in seen.items() if n > 1)} - {math.inf})
 
 
 def with_value_range(df: DataFrame, measure: str, borders: list[float], name: str = "_range") -> DataFrame:
@@ -125,47 +130,31 @@ def rank_desc(
     rank = 1 + rows of the same group with a strictly higher value; null values
     get 1 + the group's count of non-null values.  The result is an ``int``.
 
-    Group keys are packed into one struct, whose equality treats null fields as
-    equal, so a null group is one group and every join below is a plain
-    equi-join that shares its partitioning with the window after it.
+    Group keys are packed into one struct, whose equality treats null fields as equal, so a
+    null group is one group.  The counts per group and range are written to the shared folder
+    and read back, so Spark knows their size and broadcasts them only if they are small.
+    A frequent value is spread over tasks unless its type can exceed a double's precision.
     """
     by = list(by)
-    m = F.col(measure)
-    keyed = df.withColumn("_gk", F.struct(*[F.col(c) for c in by]) if by else F.lit(0))
-
-    # 1. Distinct (group, value) pairs with their multiplicity; hot values collapse map-side.
-    distinct_values = keyed.groupBy("_gk", measure).agg(F.count(F.lit(1)).alias("_n"))
-
-    # 2. Value ranges of similar mass.  A group holding much of the data holds as
-    #    much of the quantile mass, so it is split over as many ranges.
     borders = value_borders(df, measure, ranges)
-    placed = with_value_range(distinct_values, measure, borders)
-
-    # 3. Rows lying in strictly higher ranges of the group, on a table of at most
-    #    groups x ranges rows.  Counted from the rows themselves (a scan with a
-    #    map-side count), so the distinct values are shuffled only once.
-    range_sizes = (
-        with_value_range(keyed.select("_gk", measure), measure, borders)
-        .groupBy("_gk", "_range")
-        .agg(F.count(F.lit(1)).alias("_range_n"))
-    )
-    above_w = Window.partitionBy("_gk").orderBy(F.col("_range").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    above = range_sizes.select("_gk", "_range", F.coalesce(F.sum("_range_n").over(above_w), F.lit(0)).alias("_above"))
-
-    # 4. Rows with strictly higher values inside the same range; the join and the
-    #    window are both clustered on (group, range), so one shuffle serves both.
-    within_w = Window.partitionBy("_gk", "_range").orderBy(m.desc_nulls_last()).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    ranked_values = placed.join(above, ["_gk", "_range"]).select(
-        F.struct("_gk", measure).alias("_vk"),
-        (F.col("_above") + F.coalesce(F.sum("_n").over(within_w), F.lit(0)) + 1).cast("int").alias(name),
-    )
-
-    # 5. Attach the rank to every row; a hot (group, value) pair has one row on the
-    #    right side, so adaptive skew handling may split the left side freely.
-    rows = keyed.withColumn("_vk", F.struct("_gk", measure))
-    return rows.join(ranked_values, "_vk").drop("_gk", "_vk")
+    keyed = df.withColumn("_gk", F.struct(*[F.col(c) for c in by]) if by else F.lit(0))
+    placed = with_value_range(keyed, measure, borders)
+
+    upward = Window.partitionBy("_gk").orderBy(F.col("_range").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    sizes = placed.groupBy("_gk", "_range").agg(F.count(F.lit(1)).alias("_n"))
+    folder = fresh_folder(df.sparkSession, "rank-ranges")
+    sizes.select("_gk", "_range", F.coalesce(F.sum("_n").over(upward), F.lit(0)).alias("_above")).write.parquet(folder)
+    above = df.sparkSession.read.parquet(folder)
+
+    # Ranges in which all rows tie, so that any part of one gives the same rank.
+    tied = [-1]
+    if dict(df.dtypes)[measure] in EXACT_AS_DOUBLE:
+        tied += [i + 1 for i, (x, y) in enumerate(pairwise(borders)) if math.nextafter(x, math.inf) == y]
+    hashed = F.xxhash64(*[c for c, kind in df.dtypes if "map<" not in kind])
+    part = F.when(F.col("_range").isin(tied), F.pmod(hashed, F.lit(ranges))).otherwise(F.lit(0))
+    inside = Window.partitionBy("_gk", "_range", "_part").orderBy(F.col(measure).desc_nulls_last())
+    ranked = placed.withColumn("_part", part).withColumn("_inside", F.rank().over(inside)).join(above, ["_gk", "_range"])
+    return ranked.select(*df.columns, (F.col("_above") + F.col("_inside")).cast("int").alias(name))
 
 
 def top_k(df: DataFrame, k: int, order: Sequence[Column]) -> DataFrame:
