@@ -19,7 +19,7 @@ DIGITS, SMALL, CAPITAL, HEX = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDE
 _FREE, _END = r"(?<![\p{L}\p{N}_])", r"(?![\p{L}\p{N}_])"
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
-    "secret": _FREE + r"(?=[a-f]*[0-9])[0-9a-f]{32,}" + _END,
+    "secret": _FREE + r"(?=[a-fA-F]*[0-9])[0-9a-fA-F]{32,}" + _END,
     "address": _FREE + r"(?<!\d\.)\d{1,3}(?:\.\d{1,3}){3}" + _END + r"(?!\.\d)",
     "date": _FREE + r"(?:\d{4}-\d{2}-\d{2}|\d{2}\.\d{2}\.\d{4}|\d{2}/\d{2}/\d{4})" + _END,
     "card": _FREE + r"(?:\d{13,19}|\d{4}[ -]\d{4}[ -]\d{4}[ -]\d{4})" + _END,
@@ -114,14 +114,15 @@ def kind_of(value: Column) -> Column:
 def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of a value that matches one of ``PATTERNS``; the value itself if it isn't valid.
 
-    Of an email address the part before the ``@`` changes, of a phone number all but the country code.
+    Of an email address the part before the ``@`` changes, of a phone number all but the country code.  A hexadecimal
+    secret gets the same pseudonym in small and capital letters, in capitals if it holds any.
     """
     number, at, code = digits_of(value), F.instr(value, "@"), F.regexp_extract(value, r"^\+\d{1,3}(?=[ .(-])", 0)
     high, low = DAY_PARTS
 
     def of(kind: Column) -> Column:
         text = F.when(kind == "email", F.left(value, at - 1)).when(kind == "card", F.left(number, F.length(number) - 1))
-        text = text.when(kind == "phone", digits_of(F.substr(value, F.length(code) + 1))).otherwise(value)
+        text = text.when(kind == "secret", F.lower(value)).when(kind == "phone", digits_of(F.substr(value, F.length(code) + 1))).otherwise(value)
         parts = (
             F.when(kind == "address", F.transform(_octets(value), lambda o: _part(o, 256)))
             .when(kind == "date", F.array(_part(F.floor(_day(value) / low), high), _part(_day(value) % low, low)))
@@ -135,6 +136,7 @@ def pseudonym(value: Column, key: str) -> Column:
             spelled = lambda t: (
                 F.when(kind == "email", F.concat(t, F.substr(value, at)))
                 .when(kind == "card", refilled(value, checked(t)))
+                .when((kind == "secret") & (value != F.lower(value)), F.upper(t))
                 .when(kind == "phone", F.concat(code, refilled(F.substr(value, F.length(code) + 1), t)))
                 .otherwise(t)
             )

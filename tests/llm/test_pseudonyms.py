@@ -49,6 +49,13 @@ def test_formats_stay_and_equal_values_stay_linked(spark):
     assert dotted == day.strftime("%d.%m.%Y") and slashed == day.strftime("%d/%m/%Y")
 
 
+def test_secrets_in_capitals(spark):
+    small = "04dbebab91ab85687d33eeaaf9ac699e1188f962"
+    new = rewritten(spark, [f'KEY = "{s}"' for s in (small, small.upper(), small[:20] + small[20:].upper())])
+    assert new[0][0] != f'KEY = "{small}"' and new[0][1] == 1
+    assert new[1] == new[2] == (new[0][0].upper(), 1)
+
+
 def test_other_texts_stay(spark):
     texts = odd_texts() + [
         "4845168114407328 fails its check digit",
