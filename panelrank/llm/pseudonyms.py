@@ -23,8 +23,17 @@ PATTERNS = {
     "address": _FREE + r"(?<!\d\.)\d{1,3}(?:\.\d{1,3}){3}" + _END + r"(?!\.\d)",
     "date": _FREE + r"(?:\d{4}-\d{2}-\d{2}|\d{2}\.\d{2}\.\d{4}|\d{2}/\d{2}/\d{4})" + _END,
     "card": _FREE + r"(?:\d{13,19}|\d{4}[ -]\d{4}[ -]\d{4}[ -]\d{4})" + _END,
-    "phone": r"(?<![\p{L}\p{N}_+])\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,4}" + _END + "|" + _FREE + r"\(\d{3}\) ?\d{3}[ .-]\d{4}" + _END,
 }
+# A phone number of country code 1 has ten more digits.  Others have groups of open length, none of which starts another
+# value; where that leaves too few, such as in +33 (06) 12.34.56.78, they take the other value whole.
+# The last of the other patterns is the card's: four groups of four digits before a fifth may begin within the phone number.
+_AREA, _OTHER = r"\d{1,3}[ .-]?\(?\d{2,4}\)?", "|".join(PATTERNS.values()) + r"(?![ -]\d{4}" + _END + ")"
+_LENGTHS = (
+    r"1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}" + _END,
+    _AREA + rf"(?:[ .-]?(?!{_OTHER})\d{{2,4}}){{2,4}}" + _END,
+    _AREA + r"(?:[ .-]?\d{2,4}){2,4}" + _END + r"(?![./@-][\p{L}\p{N}])",
+)
+PATTERNS["phone"] = rf"(?<![\p{{L}}\p{{N}}_+])\+(?:{'|'.join(_LENGTHS)})|" + _FREE + r"\(\d{3}\) ?\d{3}[ .-]\d{4}" + _END
 # Every value of these patterns holds one of these characters; most texts hold none.
 MARK = "[@0-9]"
 # Dates of the years 1900 to 2099 are 17 x 4297 days.

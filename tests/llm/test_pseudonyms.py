@@ -56,6 +56,24 @@ def test_secrets_in_capitals(spark):
     assert new[1] == new[2] == (new[0][0].upper(), 1)
 
 
+def test_neighbouring_values_stay_apart(spark):
+    phones = ["+1 (826) 555-4081", "+1-826-555-4081", "+49 30 1234567", "+49 3012345", "+44 20 7946 0958", "+44 20 794 0958"]
+    others = ["190.137.223.204", "1987-02-28", "28.02.1987", "28/02/1987", "4845 1681 1440 7329", "4845168114407329", "22.jo@example.com", "+1 (017) 555-7713"]
+    pairs = [(p, o) for p in phones for o in others]
+    new = rewritten(spark, [*phones, *others, *[f"{p} {o} {p}" for p, o in pairs]])
+    alone = dict(zip(phones + others, new, strict=False))
+    assert all(t != v and n == 1 for v, (t, n) in alone.items())
+    for (p, o), got in zip(pairs, new[len(alone) :], strict=True):
+        assert got == (f"{alone[p][0]} {alone[o][0]} {alone[p][0]}", 3), (p, o)
+
+
+def test_groups_of_phone_numbers(spark):
+    dotted, numbered, short = rewritten(spark, ["+33 (06) 12.34.56.78", "+1 (826) 555-4081 2020", "+49 302 45 190.137.223.204"])
+    assert re.fullmatch(r"\+33 \(\d\d\) \d\d\.\d\d\.\d\d\.\d\d", dotted[0]) and dotted[1] == 1
+    assert re.fullmatch(r"\+1 \(\d{3}\) \d{3}-\d{4} 2020", numbered[0]) and numbered[1] == 1
+    assert short == ("+49 302 45 " + rewritten(spark, ["190.137.223.204"])[0][0], 1)
+
+
 def test_other_texts_stay(spark):
     texts = odd_texts() + [
         "4845168114407328 fails its check digit",
