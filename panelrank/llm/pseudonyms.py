@@ -95,7 +95,9 @@ def _alphabet(char: Column, kind: Column) -> Column:
 
 
 def _date_format(value: Column) -> Column:
-    return F.when(F.contains(value, F.lit("-")), "yyyy-MM-dd").when(F.contains(value, F.lit(".")), "dd.MM.yyyy").otherwise("dd/MM/yyyy")
+    """The order of a date's parts; with slashes the day comes first unless only the month can."""
+    slashed = F.when(F.try_to_timestamp(value, F.lit("dd/MM/yyyy")).isNull(), "MM/dd/yyyy").otherwise("dd/MM/yyyy")
+    return F.when(F.contains(value, F.lit("-")), "yyyy-MM-dd").when(F.contains(value, F.lit(".")), "dd.MM.yyyy").otherwise(slashed)
 
 
 def _day(value: Column) -> Column:

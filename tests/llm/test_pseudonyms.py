@@ -74,6 +74,12 @@ def test_groups_of_phone_numbers(spark):
     assert short == ("+49 302 45 " + rewritten(spark, ["190.137.223.204"])[0][0], 1)
 
 
+def test_month_first_dates(spark):
+    iso, slashed, none = rewritten(spark, ["1999-12-31", "12/31/1999", "02/30/1999 and 13/31/1999"])
+    assert slashed == (dt.date.fromisoformat(iso[0]).strftime("%m/%d/%Y"), 1)
+    assert none == ("02/30/1999 and 13/31/1999", 0)
+
+
 def test_other_texts_stay(spark):
     texts = odd_texts() + [
         "4845168114407328 fails its check digit",
