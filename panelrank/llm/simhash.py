@@ -23,6 +23,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from panelrank.llm.components import components
 from panelrank.llm.words import LOWER, pieces
@@ -79,8 +80,7 @@ def fingerprints(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", sh
             yield pa.RecordBatch.from_arrays([piece.rows.column(0), pa.array(bits.view(np.int64))], names=[doc_id, "fingerprint"])
 
     rows = docs.select(F.col(doc_id), F.col(text).cast("string").alias("_text"))
-    kind = rows.schema[0].dataType.simpleString()
-    return rows.mapInArrow(compute, f"`{doc_id}` {kind}, fingerprint bigint")
+    return rows.mapInArrow(compute, T.StructType([rows.schema[0], T.StructField("fingerprint", T.LongType())]))
 
 
 def trie_pairs(leaves: np.ndarray, group: np.ndarray, levels: int, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
@@ -168,10 +168,18 @@ def near_duplicates(
 
 
 def without_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """The documents, with all their columns, that have the smallest id of their group.
+    """One document of each group, with all its columns: the one with the smallest id.
 
-    Documents without an id stay.  Rows that repeat a kept id stay as often as they came.
+    Documents without an id come after all others.  Of different texts with that id the one
+    with the smallest hash stays, and of rows with equal id and text any one.
     """
-    groups = near_duplicates(docs, doc_id, text, shingle, max_bits)
-    gone = groups.where(F.col(doc_id) != F.col("component_id")).select(F.col(doc_id).alias("_gone")).distinct()
-    return docs.join(gone, docs[doc_id] == gone["_gone"], "left_anti")
+    spark, own = docs.sparkSession, F.col(doc_id)
+    keyed = docs.withColumn("_row", F.struct(own.isNull().alias("last"), own.alias("id"), F.xxhash64(F.col(text).cast("string")).alias("text")))
+    groups = near_duplicates(keyed, "_row", text, shingle, max_bits)
+    folder = fresh_folder(spark, "near-duplicates")
+    rows = groups.groupBy(F.col("_row").alias("_key")).agg((F.first("component_id") == F.col("_row")).alias("kept"), F.count(F.lit(1)).alias("n"))
+    rows.where("not kept or n > 1").write.parquet(folder)
+    listed = spark.read.parquet(folder)
+    single = keyed.join(listed, F.col("_row") == F.col("_key"), "left_anti")
+    repeated = keyed.join(listed.where("kept"), F.col("_row") == F.col("_key"), "left_semi").dropDuplicates(["_row"])
+    return single.union(repeated).drop("_row")

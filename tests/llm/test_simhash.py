@@ -77,6 +77,15 @@ def test_components(spark, links):
     assert got == {n: r for n, r in grouped([x for x in links if x[0] != x[1]]).items() if n != r}
 
 
+def test_one_row_of_each_group_stays(spark):
+    a, b, c, d, e = (prose(seed, 300, 400) for seed in range(20, 25))
+    rows = [(1, a), (2, a), (2, b), (3, b), (None, c), (None, c), (None, d), (9, d), (4, e), (4, e), (None, None), (None, "")]
+    kept = simhash.without_near_duplicates(documents(spark, [t for _, t in rows], ids=[i for i, _ in rows]))
+    assert kept.columns == documents(spark, []).columns
+    got = [(r.doc_id, r.text or "") for r in kept.collect()]
+    assert sorted(got, key=str) == sorted([(1, a), (2, b), (None, c), (9, d), (4, e), (None, "")], key=str)
+
+
 def test_empty_and_repeated_rows(spark):
     assert simhash.near_duplicates(documents(spark, ["x"]).limit(0)).count() == 0
     rows = simhash.near_duplicates(documents(spark, ["a b", "a b", "zz", None], ids=[4, 4, None, None])).collect()
