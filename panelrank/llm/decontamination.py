@@ -25,10 +25,11 @@ from panelrank.llm.words import ALPHANUMERIC, LOWER, Piece, SpanHash, byte_class
 WINDOW_WORDS = 10
 WINDOWS_PER_PASS = 500_000
 
+SPANS = T.ArrayType(T.StructType([T.StructField("begin", T.LongType()), T.StructField("end", T.LongType())]))
 FOUND = T.StructType(
     [
         T.StructField("n_words", T.LongType()),
-        T.StructField("spans", T.ArrayType(T.StructType([T.StructField("begin", T.LongType()), T.StructField("end", T.LongType())]))),
+        T.StructField("spans", SPANS),
         T.StructField("items", T.ArrayType(T.StringType())),
     ]
 )
@@ -85,6 +86,22 @@ def _runs(hit: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return word_bounds(hit.astype(np.uint8), first, byte_class([1]))[:2]
 
 
+def _spans(hit: np.ndarray, first: np.ndarray) -> list[list[dict[str, int]]]:
+    """Per text the runs of hit words, counted from its first word."""
+    begins, stops = _runs(hit, first)
+    cuts = np.searchsorted(begins, first)
+    return [
+        [{"begin": a - f, "end": b - f} for a, b in zip(begins[i:j].tolist(), stops[i:j].tolist(), strict=True)]
+        for f, i, j in zip(first.tolist(), cuts[:-1].tolist(), cuts[1:].tolist(), strict=False)
+    ]
+
+
+def _mark(hit: np.ndarray, begin: int, spans: list[dict[str, int]]) -> None:
+    """Flag the words of ``spans`` of the text whose first word is ``begin``."""
+    for span in spans:
+        hit[begin + span["begin"] : begin + span["end"]] = True
+
+
 def _window_sets(benchmark: DataFrame, item_id: str, text: str, n: int) -> Iterator[tuple[WindowSet, bool]]:
     """The benchmark's windows in sets of bounded size, each with whether it is the last."""
     items = benchmark.select(F.col(item_id).cast("string").alias("item"), F.col(text).cast("string").alias("text"))
@@ -123,16 +140,9 @@ def find_passages(
                 for row, old in enumerate(piece.rows.column(2).to_pylist()):
                     if old:
                         items[row].update(old["items"])
-                        for span in old["spans"]:
-                            hit[first[row] + span["begin"] : first[row] + span["end"]] = True
-                begins, stops = _runs(hit, first)
-                cuts = np.searchsorted(begins, first)
-                spans = [
-                    [{"begin": a - f, "end": b - f} for a, b in zip(begins[i:j].tolist(), stops[i:j].tolist(), strict=True)]
-                    for f, i, j in zip(first.tolist(), cuts[:-1].tolist(), cuts[1:].tolist(), strict=False)
-                ]
+                        _mark(hit, first[row], old["spans"])
                 values = [
-                    {"n_words": w, "spans": s, "items": sorted(i)} for w, s, i in zip(np.diff(first).tolist(), spans, items, strict=True)
+                    {"n_words": w, "spans": s, "items": sorted(i)} for w, s, i in zip(np.diff(first).tolist(), _spans(hit, first), items, strict=True)
                 ]
                 kinds = piece.rows.schema
                 texts = pa.nulls(len(values), kinds.field(1).type) if last else piece.rows.column(1)
@@ -148,17 +158,27 @@ def without_contaminated(docs: DataFrame, benchmark: DataFrame, n: int = WINDOW_
     With ``cut_spans`` every document stays and loses the bytes from the first to the last
     word of each passage instead.  A null text stays null.
     """
-    spark, schema = docs.sparkSession, docs.schema
-    for windows, _ in _window_sets(benchmark, "item_id", "text", n):
+    spark, width = docs.sparkSession, len(docs.columns)
+    schema = docs.schema
+    if cut_spans:
+        # The passages of all sets are found in the whole text, and cut after the last.
+        docs = docs.select("*", F.lit(None).cast(SPANS).alias("_spans"))
+    for windows, last in _window_sets(benchmark, "item_id", "text", n):
         shared = spark.sparkContext.broadcast(windows)
 
-        def clean(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+        def clean(batches: Iterator[pa.RecordBatch], shared=shared, last=last) -> Iterator[pa.RecordBatch]:
             for piece in pieces(batches, text):
                 starts, ends, first, hit, _ = _hits(piece, shared.value)
-                dirty = per_text(hit, first) > 0
                 if not cut_spans:
-                    yield piece.rows.filter(pa.array(~dirty))
+                    yield piece.rows.filter(pa.array(per_text(hit, first) == 0))
                     continue
+                for row, old in enumerate(piece.rows.column(width).to_pylist()):
+                    _mark(hit, first[row], old or [])
+                if not last:
+                    field = piece.rows.schema.field(width)
+                    yield piece.rows.set_column(width, field, pa.array(_spans(hit, first), field.type))
+                    continue
+                dirty = per_text(hit, first) > 0
                 begins, stops = _runs(hit, first)
                 gone = covered(starts[begins], ends[stops - 1], len(piece.data))
                 at = piece.rows.schema.get_field_index(text)
@@ -166,7 +186,8 @@ def without_contaminated(docs: DataFrame, benchmark: DataFrame, n: int = WINDOW_
                     piece.data[a:b][~gone[a:b]].tobytes().decode() if d else old
                     for a, b, d, old in zip(piece.offsets[:-1], piece.offsets[1:], dirty, piece.rows.column(at).to_pylist(), strict=True)
                 ]
-                yield piece.rows.set_column(at, piece.rows.schema.field(at), pa.array(texts, piece.rows.schema.field(at).type))
+                cut = piece.rows.set_column(at, piece.rows.schema.field(at), pa.array(texts, piece.rows.schema.field(at).type))
+                yield cut.select(list(range(width)))
 
-        docs = docs.mapInArrow(clean, schema)
+        docs = docs.mapInArrow(clean, schema if last else docs.schema)
     return docs

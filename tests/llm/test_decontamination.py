@@ -70,6 +70,18 @@ def test_removes_documents_or_spans(spark, case):
     assert cut[texts.index("a short, one b short one")] == "a  b "
 
 
+def test_cuts_do_not_depend_on_the_number_of_sets(spark, monkeypatch):
+    text = prose(4, 40, 1000)
+    w = text.split()
+    # Overlapping passages, and words that become neighbours when those between them are cut.
+    items = [(i, " ".join(w[i : i + 12])) for i in range(5, 17, 3)] + [(99, " ".join(w[:5] + w[26:31]))]
+    benchmark = spark.createDataFrame(items, "item_id bigint, text string")
+    for per_pass in (500_000, 20, 5):
+        monkeypatch.setattr(decontamination, "WINDOWS_PER_PASS", per_pass)
+        cut = decontamination.without_contaminated(documents(spark, [text, None]), benchmark, cut_spans=True)
+        assert {r.doc_id: r.text for r in cut.collect()} == {0: " ".join(w[:5]) + "  " + " ".join(w[26:]), 1: None}
+
+
 def test_empty_tables(spark, case):
     _, _, benchmark = case
     none = documents(spark, ["x"]).limit(0)
