@@ -12,7 +12,6 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,100 +19,21 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from panelrank.llm import rans
+from panelrank.llm.tokenizing import WordTokens, token_ids
 from panelrank.llm.words import pieces
 from panelrank.sources.storage import fresh_folder
 
 BLOCK_TOKENS = 1 << 20
 END_ID = 1
-# Words whose ids a task keeps at hand; beyond it the memory starts anew.
-KNOWN_WORDS = 800_000
-# New words are encoded together, this many in a text, with a mark after each to tell their ids apart.
-WORDS_AT_ONCE = 300
-MARK = "~"
+# Text that a task encodes at once.
+PIECE_BYTES = 4 << 20
 
 _RAW = "part int, number int, before bigint, ids array<bigint>, sizes array<int>, tokens binary"
 _BLOCKS = "start bigint, ids array<bigint>, sizes array<int>, states binary, counts binary, words binary, crc32 bigint"
 
 
-class WordTokens:
-    """Token ids of texts, encoding every distinct word once.
-
-    For tokenizers that never join characters across white space, the ids of a text are those
-    of its words in a row.
-    """
-
-    def __init__(self, path: str):
-        self._tokenizer = Tokenizer.from_file(path)
-        self._mark = self._ids_of([MARK])[0]
-        self._reset()
-
-    def _reset(self) -> None:
-        self._slots: dict[str, int] = {}
-        self._ids = np.zeros(1 << 20, np.uint32)
-        self._ends = np.zeros(KNOWN_WORDS * 2, np.int64)
-
-    def _ids_of(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, np.uint32) for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _encoded(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """All ids of some words in a row, and the number per word."""
-        joined = f" {MARK} ".join([*words, ""])
-        if len(self._mark) == 1 and joined.count(MARK) == len(words):
-            ids = self._ids_of([joined])[0]
-            ends = np.flatnonzero(ids == self._mark[0])
-            # Another number of marks means that a word holds a character which the tokenizer takes for the mark.
-            if len(ends) == len(words):
-                return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
-        alone = self._ids_of(words)
-        return np.concatenate(alone), np.fromiter(map(len, alone), np.int64, len(alone))
-
-    def _learn(self, words: list[str]) -> None:
-        marked = [w for w in words if MARK in w]
-        if marked:
-            words = [w for w in words if MARK not in w]
-        groups = [g[i : i + WORDS_AT_ONCE] for g in (words, marked) for i in range(0, len(g), WORDS_AT_ONCE)]
-        words = words + marked
-        encoded = [self._encoded(g) for g in groups]
-        ids, sizes = (np.concatenate([e[i] for e in encoded]) for i in (0, 1))
-        begin = int(self._ends[len(self._slots)])
-        end = begin + len(ids)
-        if end > len(self._ids):
-            self._ids = np.concatenate([self._ids[:begin], np.zeros(2 * end, np.uint32)])
-        self._ids[begin:end] = ids
-        first = len(self._slots)
-        if first + len(words) + 1 > len(self._ends):
-            self._ends = np.concatenate([self._ends, np.zeros(first + len(words) + 1, np.int64)])
-        self._ends[first + 1 : first + 1 + len(words)] = begin + np.cumsum(sizes)
-        self._slots.update(zip(words, range(first, first + len(words)), strict=True))
-
-    def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
-        """All ids of the texts in a row, ``end_id`` after each text, and the number per text."""
-        split = pc.ascii_split_whitespace(texts)
-        coded = split.flatten().dictionary_encode()
-        words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        if len(self._slots) > KNOWN_WORDS:
-            self._reset()
-        if new := [w for w in words if w not in self._slots]:
-            self._learn(new)
-        slots = np.fromiter(map(self._slots.__getitem__, words), np.int64, len(words))[coded.indices.to_numpy()]
-        begins = self._ends[slots]
-        sizes = self._ends[slots + 1] - begins
-        total = np.concatenate([[0], np.cumsum(sizes)])
-        ids = self._ids[np.repeat(begins - total[:-1], sizes) + np.arange(total[-1])]
-        last = np.cumsum(split.value_lengths().to_numpy())
-        ends = total[last]
-        return np.insert(ids, ends, end_id), np.diff(ends, prepend=0) + 1
-
-
-@lru_cache(maxsize=1)
-def _word_tokens(path: str) -> WordTokens:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return WordTokens(path)
-
-
 def _binary(values: np.ndarray) -> pa.Array:
     return pa.array([values.tobytes()], pa.binary())
 
@@ -125,8 +45,10 @@ def _list(values: np.ndarray, kind: pa.DataType) -> pa.Array:
 def write_tokens(docs: DataFrame, tokenizer: str, folder: str, doc_id: str = "doc_id", text: str = "text", end_id: int = END_ID) -> None:
     """Write the documents' token ids to a new token store.
 
-    ``tokenizer`` is the path of a tokenizers file on every machine.  ``end_id`` follows each
-    document.  A null text is empty; rows without an id come first; repeated rows are kept.
+    ``tokenizer`` is the path of a tokenizers file, as ``WordTokens`` takes it, on every machine.
+    ``end_id`` follows each document.  A null text is empty; rows without an id come first;
+    repeated rows are kept.  Rows with equal ids are ordered by a hash of their text, so that
+    many of them spread over tasks.
     """
     spark = docs.sparkSession
 
@@ -139,8 +61,8 @@ def write_tokens(docs: DataFrame, tokenizer: str, folder: str, doc_id: str = "do
             columns += [pa.ListArray.from_arrays([0, sum(map(len, ids))], pa.concat_arrays(ids)), _list(np.concatenate(sizes), pa.int32())]
             return pa.RecordBatch.from_arrays([*columns, _binary(np.concatenate(tokens))], names=["part", "number", "before", "ids", "sizes", "tokens"])
 
-        for piece in pieces(batches, "text"):
-            own, lengths = _word_tokens(tokenizer).encode(pc.fill_null(piece.rows.column(1), ""), end_id)
+        for piece in pieces(batches, "text", PIECE_BYTES):
+            own, lengths = token_ids(WordTokens, tokenizer).encode(pc.fill_null(piece.rows.column(1), ""), end_id)
             ids.append(piece.rows.column(0))
             sizes.append(lengths)
             tokens.append(own.astype(np.uint32))
@@ -152,7 +74,8 @@ def write_tokens(docs: DataFrame, tokenizer: str, folder: str, doc_id: str = "do
         if ids:
             yield block()
 
-    ordered = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).cast("string").alias("text")).repartitionByRange("id").sortWithinPartitions("id")
+    order = [F.col("id"), F.xxhash64("text")]
+    ordered = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).cast("string").alias("text")).repartitionByRange(*order).sortWithinPartitions(*order)
     raw_folder = fresh_folder(spark, "tokens")
     ordered.mapInArrow(tokenize, _RAW).write.option("compression", "zstd").parquet(raw_folder)
     raw = spark.read.parquet(raw_folder)

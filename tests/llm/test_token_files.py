@@ -6,7 +6,6 @@ import os
 import zlib
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -50,13 +49,6 @@ def test_store_round_trip(spark, tmp_path, monkeypatch, block):
     assert [tuple(r) for r in got] == want
 
 
-def test_words_with_the_mark_keep_their_ids():
-    texts = ["a~b ~ ~~ x", "", "x y~", "~", "it's a b", "<|endoftext|>~ z"] + [prose(i, 700) for i in range(3)]
-    ids, sizes = token_files.WordTokens(TOKENIZER).encode(pa.array(texts), 1)
-    want = [[*e.ids, 1] for e in Tokenizer.from_file(TOKENIZER).encode_batch(texts, add_special_tokens=False)]
-    assert ids.tolist() == sum(want, []) and sizes.tolist() == [len(w) for w in want]
-
-
 def test_damage_is_noticed(spark, tmp_path):
     token_files.write_tokens(documents(spark, [prose(1, 500)]), TOKENIZER, str(tmp_path / "store"))
     blocks = spark.read.parquet(str(tmp_path / "store" / "blocks"))
