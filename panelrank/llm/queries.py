@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelrank.llm import decontamination, mixing, pseudonyms, quality, repeats, simhash, token_files, toxicity, urls
+from panelrank.llm import decontamination, filter_audit, mixing, pseudonyms, quality, repeats, simhash, token_files, toxicity, urls
 from panelrank.sources.storage import fresh_folder
 
 
@@ -117,3 +117,8 @@ def repeated_bytes(spark: SparkSession, base: str) -> DataFrame:
     """How many bytes of each document repeat earlier strings of 100 bytes, and a digest of the rest."""
     rows = repeats.without_repeats(table(spark, base, "documents"), repeats.BYTES)
     return rows.select("doc_id", F.col("n_units").alias("n_bytes"), "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def filter_interactions(spark: SparkSession, base: str) -> DataFrame:
+    """What each of five filters removes per source, at every step of every order of the filters."""
+    return filter_audit.audit(filter_audit.mask_counts(table(spark, base, "documents"), table(spark, base, "labels")))
