@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelrank.llm import decontamination, filter_audit, mixing, pseudonyms, quality, repeats, simhash, token_files, toxicity, urls
+from panelrank.llm import decontamination, filter_audit, infilling, mixing, pseudonyms, quality, repeats, simhash, token_files, toxicity, urls
 from panelrank.sources.storage import fresh_folder
 
 
@@ -122,3 +122,12 @@ def repeated_bytes(spark: SparkSession, base: str) -> DataFrame:
 def filter_interactions(spark: SparkSession, base: str) -> DataFrame:
     """What each of five filters removes per source, at every step of every order of the filters."""
     return filter_audit.audit(filter_audit.mask_counts(table(spark, base, "documents"), table(spark, base, "labels")))
+
+
+def infilled_documents(spark: SparkSession, base: str) -> DataFrame:
+    """How each document is rearranged for filling in the middle, with digests of the output and of the text restored from it."""
+    rows = infilling.rearranged(table(spark, base, "documents"))
+    text = infilling.restored(F.col("output"), F.col("form"))
+    return rows.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"), F.sha2(text, 256).alias("restored_sha256")
+    )
