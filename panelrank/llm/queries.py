@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelrank.llm import decontamination, filter_audit, infilling, mixing, pseudonyms, quality, repeats, simhash, token_files, toxicity, urls
+from panelrank.llm import decontamination, filter_audit, infilling, mixing, packing, pseudonyms, quality, repeats, simhash, token_files, toxicity, urls
 from panelrank.sources.storage import fresh_folder
 
 
@@ -131,3 +131,14 @@ def infilled_documents(spark: SparkSession, base: str) -> DataFrame:
     return rows.select(
         "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"), F.sha2(text, 256).alias("restored_sha256")
     )
+
+
+def packed_sequences(spark: SparkSession, base: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of a document lies in training sequences, with a checksum of its token ids.
+
+    ``tokenizer_dir`` defaults to the environment variable TOKENIZER_DIR.
+    """
+    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return packing.packed(table(spark, base, "documents"), tokenizer).select(
+        "doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
