@@ -1,8 +1,12 @@
-"""Ordinary least squares with two regressors, as one aggregate."""
+"""Ordinary least squares, with all sums over the data in one aggregate."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -41,3 +45,41 @@ def linear_fit(df: DataFrame, y: str, x1: str, x2: str) -> DataFrame:
         F.try_divide(explained, F.col("vyy")).alias("r2"),
         F.col("n").cast("long").alias("n"),
     )
+
+
+@dataclass(frozen=True)
+class Fit:
+    """A fitted plane: the means over the rows used, and a coefficient for each factor."""
+
+    mean: float
+    factors: dict[str, tuple[float, float]]
+
+    def parts(self) -> dict[str, Column]:
+        """Per factor what it adds to a row's distance from the mean."""
+        return {x: F.lit(b) * (F.col(x) - F.lit(m)) for x, (m, b) in self.factors.items()}
+
+
+def least_squares(df: DataFrame, y: str, factors: Sequence[str]) -> Fit | None:
+    """Fit ``y`` on any number of factors by ordinary least squares with an intercept; None without rows.
+
+    One pass over the rows computes all means and covariances, which are few numbers whatever the
+    data hold; the system they make is solved here.  Factors are scaled to unit variance first, and
+    where they depend on each other the smallest of the equally good solutions is taken.  Rows with
+    a null among the columns don't count.
+    """
+    names = [y, *factors]
+    used = df.dropna(subset=names)
+    pairs = [(i, j) for i in range(len(names)) for j in range(i, len(names))]
+    aggs = [F.avg(c).alias(f"m{i}") for i, c in enumerate(names)] + [F.covar_pop(names[i], names[j]).alias(f"c{i}_{j}") for i, j in pairs]
+    row = used.agg(*aggs).first()
+    if row["m0"] is None:
+        return None
+    cov = np.zeros((len(names), len(names)))
+    for i, j in pairs:
+        cov[i, j] = cov[j, i] = row[f"c{i}_{j}"]
+    scale = np.sqrt(np.diag(cov))[1:]
+    means = np.array([row[f"m{i + 1}"] for i in range(len(factors))])
+    # A variance within rounding of zero is a constant factor.
+    scale[scale <= 1e-12 * np.maximum(1, np.abs(means))] = np.inf
+    solved = np.linalg.pinv(cov[1:, 1:] / np.outer(scale, scale), rcond=1e-12, hermitian=True) @ (cov[1:, 0] / scale) / scale
+    return Fit(row["m0"], {x: (float(m), float(b)) for x, m, b in zip(factors, means, solved, strict=True)})
