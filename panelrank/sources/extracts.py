@@ -71,6 +71,9 @@ REVISIONS_SCHEMA = T.StructType(
     ]
 )
 
+# Stands for a missing CSV field while it is parsed; no text holds this character.
+NO_VALUE = "\uffff"
+
 SCHEMAS = {SNAPSHOT: SNAPSHOT_SCHEMA, HISTORY: HISTORY_SCHEMA, REVISIONS: REVISIONS_SCHEMA}
 
 
@@ -124,14 +127,16 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
 
     With ``schema`` its columns are found by header, wherever they stand, and read as declared;
     files of one folder must share their header.  Without it types are inferred, which costs a
-    full extra pass over the data.  Unquoted empty fields read as null, quotes inside quotes are
-    doubled, and white space around values is kept.  ``multi_line`` allows line breaks inside
+    full extra pass over the data.  Unquoted empty fields read as null, quoted ones as empty text
+    (null in a column of another type), quotes inside quotes are doubled, and white space around values is kept.  ``multi_line`` allows line breaks inside
     quotes; a file can then no longer be split over tasks.
     """
     reader = (
         spark.read.option("header", True)
         .option("multiLine", multi_line)
         .option("escape", '"')
+        .option("nullValue", NO_VALUE)
+        .option("emptyValue", "")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
     )

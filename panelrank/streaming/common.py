@@ -7,6 +7,8 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.errors import AnalysisException
 
+from panelrank.sources.extracts import conformed
+
 # Keeps large streaming state on local disk of each executor instead of the JVM heap.
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -17,11 +19,17 @@ def read_stream(
     schema: T.StructType,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Parquet files arriving in ``source``, a folder or a path pattern, as a stream."""
-    reader = spark.readStream.schema(schema)
+    """Parquet files arriving in ``source``, a folder or a path pattern, as a stream.
+
+    Columns are found by header, as in stored extracts: the files that are there when the stream
+    starts say how headers are spelled and typed, and later files must agree.  Before the first
+    file the headers are taken to be those of ``schema``.
+    """
+    there = read_stored(spark, source)
+    reader = spark.readStream.schema(schema if there is None else there.schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source)
+    return conformed(reader.parquet(source), schema)
 
 
 def read_stored(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:

@@ -45,6 +45,19 @@ def test_csv_raw_headers_normalise(spark):
     assert [tuple(r) for r in got] == [("Korea, South", 2020, 5.5, None, 70.1)]
 
 
+def test_csv_tells_empty_text_from_a_missing_field(spark):
+    folder = os.path.join(tempfile.mkdtemp(prefix="csv-"), "raw")
+    os.makedirs(folder)
+    # made up for the test: quoted and unquoted empty fields of text and numbers
+    with open(os.path.join(folder, "part.csv"), "w") as fh:
+        fh.write('Country name,Year,Life Ladder\n"",2020,\n,2019,""\nA,,1.5\n')
+    schema = extracts.HISTORY_SCHEMA[:3]
+    want = [("", 2020, None), (None, 2019, None), ("A", None, 1.5)]
+    for read in (extracts.read_csv(spark, folder, schema), extracts.read_csv(spark, folder)):
+        assert [tuple(r) for r in read.collect()] == want
+    assert dict(read.dtypes)["Life Ladder"] == "double"
+
+
 def test_write_twice_keeps_only_second_and_empty_reads_back(spark, small):
     base = tempfile.mkdtemp(prefix="out-")
     panel = load_panel(spark, small)

@@ -12,10 +12,12 @@ from panelrank.plans.panel import build_panel
 from panelrank.plans.revisions import latest_per_figure
 from panelrank.sources import extracts
 from panelrank.streaming.common import run_to_end
-from panelrank.streaming.leaders import read_leaders_table, start_leaders_stream
+from panelrank.streaming.leaders import leaders_per_year_stream, read_leaders_table, start_leaders_stream
 from panelrank.streaming.revisions import (
     read_day_counts,
     read_latest_table,
+    revisions_daily_counts_stream,
+    revisions_stream_latest,
     start_day_counts,
     start_latest_revisions,
 )
@@ -81,6 +83,20 @@ def test_leaders_stream_matches_batch_and_skips_replays(spark, odd):
     assert _rows(read_leaders_table(spark, table)) == _rows(want)
 
 
+def test_streams_find_columns_by_header(spark, odd):
+    """Human headers, other column order and other types give the answers of the plain extracts."""
+    base = tempfile.mkdtemp(prefix="headers-")
+    for name in (extracts.SNAPSHOT, extracts.HISTORY, extracts.REVISIONS):
+        table = extracts.read_raw(spark, odd, name)
+        if "year" in table.columns:
+            table = table.withColumn("year", F.col("year").cast("long"))
+        named = table.toDF(*[f" {c.replace('_', ' ').capitalize()}" for c in table.columns])
+        named.select(*reversed(named.columns)).write.parquet(extracts.table_path(base, name))
+    for job in (leaders_per_year_stream, revisions_stream_latest, revisions_daily_counts_stream):
+        rows = _rows(job(spark, base))
+        assert rows and rows == _rows(job(spark, odd))
+
+
 def test_command_line_streams(spark, odd):
     from panelrank.__main__ import main
 
