@@ -15,10 +15,13 @@ share.  Neighbouring windows mostly share their anchor too and form one segment.
    All but the earliest copy are repeats as a whole.
 3. Shards of distinct segments, complete for their anchors, are searched by an index:
    words by backward search in a compressed FM-index, bytes by a difference-cover suffix array.
+4. A very common passage in many surroundings gives its anchor more segments than one task should
+   search.  The windows of these are grouped by their own digest instead.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -37,6 +40,10 @@ SHARD_UNITS = 1 << 18
 # Text whose windows are hashed at once, so that the arrays stay in a processor's cache.
 PIECE_BYTES = 1 << 19
 LAST = (1 << 63) - 1
+# Places that a hash is told apart by, whatever the length of a text; the other bits are compared.
+PLACES = 1 << 22
+# Distinct segments of one anchor that are searched together; the windows of more are compared one by one.
+CROWD = 1_000
 
 
 @dataclass(frozen=True)
@@ -70,9 +77,9 @@ def segments(values: np.ndarray, first: np.ndarray, unit: Unit) -> tuple[np.ndar
     if not len(low):
         return (np.zeros(0, np.int64),) * 3
     hashes = SpanHash(values).runs(unit.gram)
-    # The low bits hold the place, so the smallest value also tells where it is; the leftmost of equals wins.
-    mask = np.uint64((1 << max(22, int(len(values)).bit_length())) - 1)
-    least, width, span = (hashes & ~mask) | np.arange(len(hashes), dtype=np.uint64), 1, unit.window - unit.gram + 1
+    # The low bits hold the place, as far as it can vary within a window, so the smallest value also tells where it is.
+    mask = np.uint64(PLACES - 1)
+    least, width, span = (hashes & ~mask) | (np.arange(len(hashes), dtype=np.uint64) & mask), 1, unit.window - unit.gram + 1
     while 2 * width <= span:
         least, width = np.minimum(least[:-width], least[width:]), 2 * width
     least = np.minimum(least[:count], least[span - width : span - width + count])
@@ -83,7 +90,8 @@ def segments(values: np.ndarray, first: np.ndarray, unit: Unit) -> tuple[np.ndar
     inside = (text >= 0) & (begin < high[text])
     end = np.minimum(np.append(begin[1:], count), high[text])[inside]
     begin = begin[inside]
-    return begin, end - begin, hashes[(least[begin] & mask).astype(np.int64)].view(np.int64)
+    place = begin + (((least[begin] & mask).astype(np.int64) - begin) & (PLACES - 1))
+    return begin, end - begin, hashes[place].view(np.int64)
 
 
 def _stored(frame: DataFrame, name: str) -> DataFrame:
@@ -150,7 +158,8 @@ def _searched(distinct: DataFrame, unit: Unit) -> DataFrame:
         data, offsets = text_bytes(shard.column("segment").combine_chunks())
         values, _, _, first = unit.bounds(data, offsets)
         if unit.words:
-            values = np.unique(values, return_inverse=True)[1].astype(np.int64) + 1
+            words = pc.ascii_split_whitespace(shard.column("segment").combine_chunks().cast(pa.string())).flatten()
+            values = words.dictionary_encode().indices.to_numpy().astype(np.int64) + 1
         row = np.repeat(np.arange(len(shard)), np.diff(first))
         # One zero after each segment.
         place = np.arange(len(values)) + row
@@ -191,6 +200,37 @@ def _searched(distinct: DataFrame, unit: Unit) -> DataFrame:
     return shards.select("anchor", "digest", "doc", "begin", "segment").mapInArrow(run, "digest binary, doc bigint, begin int, gone binary")
 
 
+def _compared(crowded: DataFrame, unit: Unit) -> DataFrame:
+    """As ``_searched``, by the digest of every single window.
+
+    The earliest place of a window is a partial aggregate, and the join that brings it back reads
+    stored tables on both sides, so a window that occurs everywhere can be split over tasks.
+    """
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in pieces(batches, "segment", PIECE_BYTES):
+            _, starts, ends, first = unit.bounds(piece.data, piece.offsets)
+            count = np.maximum(0, np.diff(first) - unit.window + 1)
+            row = np.repeat(np.arange(len(count)), count)
+            number = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
+            at, data = first[:-1][row] + number, piece.data.tobytes()
+            digests = [hashlib.md5(data[a:b], usedforsecurity=False).digest() for a, b in zip(starts[at].tolist(), ends[at + unit.window - 1].tolist(), strict=True)]
+            owner, doc, begin = (piece.rows.column(i).take(pa.array(row)) for i in range(3))
+            # Words have no order within a document.
+            place = pa.array((0 if unit.words else begin.to_numpy() + number) + np.zeros(len(row), np.int64))
+            yield pa.RecordBatch.from_arrays([owner, doc, begin, pa.array(number.astype(np.int32)), place, pa.array(digests, pa.binary())], names=["digest", "doc", "begin", "number", "place", "window"])
+
+    rows = crowded.select("digest", "doc", "begin", "segment")
+    windows = _stored(rows.mapInArrow(cut, "digest binary, doc bigint, begin int, number int, place bigint, window binary"), "crowded-windows")
+    earliest = windows.groupBy(F.col("window").alias("same")).agg(F.min(F.struct("doc", "place")).alias("first"), F.count(F.lit(1)).alias("n"))
+    earliest = _stored(earliest.where("n > 1").select("same", "first"), "repeated-windows")
+    gone = F.coalesce(F.col("first") < F.struct("doc", "place"), F.lit(False))
+    flags = windows.join(earliest, F.col("window") == F.col("same"), "left").withColumn("gone", gone)
+    # A segment has at most as many windows as can share a gram.
+    lists = flags.groupBy("digest", "doc", "begin").agg(F.sort_array(F.collect_list(F.struct("number", "gone"))).alias("flags"))
+    return lists.select("digest", "doc", "begin", F.unhex(F.array_join(F.transform("flags", lambda f: F.when(f.gone, "01").otherwise("00")), "")).alias("gone"))
+
+
 def without_repeats(docs: DataFrame, unit: Unit, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Per document: its id, ``n_units``, ``n_removed``, ``n_spans`` (runs removed) and ``kept``.
 
@@ -211,7 +251,11 @@ def without_repeats(docs: DataFrame, unit: Unit, doc_id: str = "doc_id", text: s
 
     earliest: Column = F.min(F.struct("doc", "begin"))
     distinct = found.groupBy("anchor", "digest").agg(earliest.alias("first"), F.first("segment").alias("segment")).select("anchor", "digest", "first.*", "segment")
-    judged = _stored(_searched(distinct, unit), "judged-segments").select(F.col("digest").alias("same"), F.struct("doc", "begin").alias("first"), "gone")
+    distinct = _stored(distinct, "distinct-segments")
+    crowds = _stored(distinct.groupBy(F.col("anchor").alias("crowd")).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > CROWD).select("crowd"), "crowded-anchors")
+    crowded = _compared(distinct.join(crowds, F.col("anchor") == F.col("crowd"), "left_semi"), unit)
+    searched = _searched(distinct.join(crowds, F.col("anchor") == F.col("crowd"), "left_anti"), unit)
+    judged = _stored(searched.unionByName(crowded), "judged-segments").select(F.col("digest").alias("same"), F.struct("doc", "begin").alias("first"), "gone")
     is_first = (F.col("doc") == F.col("first.doc")) & (F.lit(unit.words) | (F.col("begin") == F.col("first.begin")))
     marks = found.join(judged, F.col("digest") == F.col("same")).select("key", "begin", "n", F.when(is_first, F.col("gone")).alias("gone"))
     marks = marks.where(F.col("gone").isNull() | F.contains("gone", F.lit(b"\x01"))).distinct()

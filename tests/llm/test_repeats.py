@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -27,9 +28,10 @@ def expected(texts, unit):
 
 
 @pytest.mark.parametrize("unit", [repeats.WORDS, repeats.BYTES], ids=["words", "bytes"])
-@pytest.mark.parametrize("shard", [1 << 20, 300])
-def test_matches_full_search(spark, monkeypatch, unit, shard):
+@pytest.mark.parametrize("shard,crowd", [(1 << 20, 1000), (300, 1000), (300, 1)])
+def test_matches_full_search(spark, monkeypatch, unit, shard, crowd):
     monkeypatch.setattr(repeats, "SHARD_UNITS", shard)
+    monkeypatch.setattr(repeats, "CROWD", crowd)
     passage = prose(1, 40, 5000)
     texts = odd_texts() + [prose(i, 30, 5000) + f"\n{passage}  " + prose(i + 50, 20 + i, 5000) for i in range(12)]
     texts += [passage, passage, passage[5:180], "é" * 130, "é" * 131, "a b " * 60, "b a " * 40, prose(3, 200, 2), prose(4, 200, 2), prose(3, 30, 5000)]
@@ -45,3 +47,37 @@ def test_empty_table_and_repeated_rows(spark):
     text = prose(1, 30, 5000)
     rows = repeats.without_repeats(documents(spark, [text] * 4, ids=[5, 5, None, 9]), repeats.BYTES).collect()
     assert sorted((r.doc_id or 99, r.n_removed > 0) for r in rows) == [(5, False), (5, False), (9, True), (99, True)]
+
+
+@pytest.mark.parametrize("unit", [repeats.WORDS, repeats.BYTES], ids=["words", "bytes"])
+def test_one_passage_in_every_document(spark, monkeypatch, unit):
+    monkeypatch.setattr(repeats, "CROWD", 20)
+    passage = prose(1, 40, 5000)
+    texts = [f"{prose(i, 25, 5000)} {passage} {prose(i + 900, 25, 5000)}" for i in range(150)]
+    got = {r.doc_id: (r.n_units, r.n_removed, r.n_spans, bytes(r.kept)) for r in repeats.without_repeats(documents(spark, texts), unit).collect()}
+    assert got == dict(enumerate(expected(texts, unit)))
+
+
+def test_words_of_equal_hash_stay_apart(spark):
+    # Made-up words of 2,048 letters whose polynomial hashes are equal though the words differ.
+    bits = [bin(i).count("1") % 2 for i in range(2048)]
+    a, b = ("".join("ab"[x ^ k] for x in bits) for k in (0, 1))
+    shared = prose(1, 12, 5000)
+    texts = [f"{shared} {a} {shared}", f"{shared} {b} {shared}"]
+    got = {r.doc_id: r.n_removed for r in repeats.without_repeats(documents(spark, texts), repeats.WORDS).collect()}
+    assert got == {0: 0, 1: 0}
+
+
+def test_anchors_do_not_depend_on_the_length_of_a_text(monkeypatch):
+    monkeypatch.setattr(repeats, "PLACES", 256)
+    values = np.random.default_rng(0).integers(1, 50, 5000)
+    window = repeats.WORDS.window
+
+    def anchors(part):
+        begin, n, anchor = repeats.segments(part, np.array([0, len(part)]), repeats.WORDS)
+        return np.repeat(anchor, n)
+
+    whole = anchors(values)
+    assert len(whole) == len(values) - window + 1
+    for at in (0, 250, 251, 3000):
+        assert np.array_equal(anchors(values[at : at + 40]), whole[at : at + 40 - window + 1])
