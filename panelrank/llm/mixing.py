@@ -81,13 +81,13 @@ def mix(
 
     Further columns: ``size`` in words, ``source_size``, ``target`` (both of its source) and
     ``copies``.  Budgets add up to the size of the corpus.  A source's words come within half a
-    document of its target.  Documents without a source form one source, empty ones count no
-    words, and rows that repeat an id are taken together.  The draw depends only on ``seed``,
-    ids and texts, so reruns agree.
+    document of its target, also if all ids are missing or equal.  Documents without a source
+    form one source, and empty ones count no words.  The draw depends only on ``seed``, ids and
+    texts, so reruns agree; of rows that repeat both, any are taken.
     """
     spark = docs.sparkSession
     quality = letter_share(F.col(text)) if quality is None else quality
-    uniform = (F.shiftrightunsigned(F.xxhash64(F.col(doc_id), F.lit(seed)), 11) + 0.5) / F.lit(float(1 << 53))
+    uniform = (F.shiftrightunsigned(F.xxhash64(F.col(doc_id), F.col(text).cast("string"), F.lit(seed)), 11) + 0.5) / F.lit(float(1 << 53))
     drawn = docs.select(
         F.struct("*").alias("document"), F.col(source).alias("source"), word_count(F.col(text)).alias("size"), (-F.ln(uniform) / quality).alias("key")
     ).withColumn("range", F.floor(F.ln("key") * RANGES))
@@ -113,18 +113,40 @@ def mix(
     )
     last = stored(last, "mixing-ranges")
     inside = keys.join(last.withColumnRenamed("source", "of").withColumnRenamed("range", "last"), keys["source"].eqNullSafe(F.col("of")) & (keys["range"] == F.col("last")))
-    inside = inside.groupBy("source", "key", "before", "rest").agg(F.sum("size").alias("size"))
+    inside = inside.groupBy("source", "key", "before", "rest").agg(F.sum("size").alias("size"), F.count(F.lit(1)).alias("rows"))
     upward = Window.partitionBy("source").orderBy("key").rowsBetween(Window.unboundedPreceding, -1)
-    middle = F.col("before") + F.coalesce(F.sum("size").over(upward), F.lit(0)) + F.col("size") / 2
-    ends = inside.withColumn("middle", middle).where(F.col("middle") <= F.col("rest")).groupBy("source").agg(F.max("key").alias("last_key"))
+    room = F.col("rest") - F.col("before") - F.coalesce(F.sum("size").over(upward), F.lit(0))
+    # Rows share a key if they repeat id and text; the budget can end among them.
+    fit = F.coalesce(F.floor(F.try_divide(room * F.col("rows"), "size") + 0.5), F.when(room >= 0, F.col("rows")), F.lit(0))
+    inside = inside.withColumn("fit", F.least(fit, F.col("rows")))
+    some = F.when((F.col("fit") > 0) & (F.col("fit") < F.col("rows")), F.struct("key", "fit"))
+    ends = inside.groupBy("source").agg(F.max(F.when(F.col("fit") == F.col("rows"), F.col("key"))).alias("last_key"), F.max(some).alias("some"))
     plan = sources.join(last.select(F.col("source").alias("_s1"), F.col("range").alias("last_range")), F.col("source").eqNullSafe(F.col("_s1")), "left")
     plan = plan.join(ends.withColumnRenamed("source", "_s2"), F.col("source").eqNullSafe(F.col("_s2")), "left")
-    plan = stored(plan.select(F.col("source").alias("of"), "source_size", "target", "epochs", "last_range", "last_key"), "mixing-plan")
+    plan = stored(plan.select(F.col("source").alias("of"), "source_size", "target", "epochs", "last_range", "last_key", "some"), "mixing-plan")
 
     taken = (F.col("range") < F.col("last_range")) | ((F.col("range") == F.col("last_range")) & (F.col("key") <= F.col("last_key")))
-    return drawn.join(plan, F.col("source").eqNullSafe(F.col("of"))).select(
-        "document", "size", "source_size", "target", (F.col("epochs") + F.coalesce(taken, F.lit(False)).cast("int")).alias("copies")
-    )
+    rows = drawn.join(plan, F.col("source").eqNullSafe(F.col("of")))
+    columns = ["document", "size", "source_size", "target"]
+    out = rows.select(*columns, (F.col("epochs") + F.coalesce(taken, F.lit(False)).cast("int")).alias("copies"), "of", "key", "some")
+    if plan.where("some is not null").isEmpty():
+        return out.select(*columns, "copies")
+    among = F.coalesce(F.col("key") == F.col("some.key"), F.lit(False))
+    return out.where(~among).select(*columns, "copies").unionByName(_first_rows(stored(out.where(among).withColumn("place", F.monotonically_increasing_id()), "mixing-equal-rows")).select(*columns, "copies"))
+
+
+def _first_rows(equal: DataFrame) -> DataFrame:
+    """Takes ``some.fit`` of the equal rows of each source ``of`` once more than the others.
+
+    ``place`` numbers the rows within each task that stored them, so only the tasks' counts are summed up.
+    """
+    task = F.shiftright("place", 33)
+    earlier = Window.partitionBy("_of").orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    counts = equal.groupBy(F.col("of").alias("_of"), task.alias("_task")).agg(F.count(F.lit(1)).alias("_n"))
+    counts = counts.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    number = F.col("_before") + F.col("place") - F.shiftleft(task, 33)
+    placed = equal.join(counts, F.col("of").eqNullSafe(F.col("_of")) & (task == F.col("_task")))
+    return placed.withColumn("copies", F.col("copies") + (number < F.col("some.fit")).cast("int"))
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:

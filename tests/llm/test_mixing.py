@@ -65,6 +65,16 @@ def test_takes_each_source_to_its_target(spark):
     assert {r.doc_id: r["count"] for r in copies} == {r.document.doc_id: r.copies for r in rows if r.copies}
 
 
+@pytest.mark.parametrize("doc_id", [None, 7])
+@pytest.mark.parametrize("different", [True, False])
+def test_missing_or_equal_ids_keep_the_target(spark, doc_id, different):
+    texts = [f"some few words {i if different else ''}" for i in range(900)]
+    docs = documents(spark, texts, [doc_id] * 900, ["a" if i % 3 else "b" for i in range(900)])
+    rows = mixing.mix(docs).groupBy("document.source").agg(F.sum(F.col("copies") * F.col("size")).alias("taken"), F.max("target").alias("target"), F.max("size").alias("size"))
+    for r in rows.collect():
+        assert abs(r.taken - r.target) <= r["size"] / 2 + 1e-6
+
+
 def test_quality_raises_the_chance(spark):
     docs = documents(spark, ["some words here"] * 4000)
     good = F.when(F.col("doc_id") % 2 == 0, 1.0).otherwise(0.1)
