@@ -6,7 +6,9 @@ by word.  Words are compared in lower case with punctuation left out, so reforma
 copies are found.  Items shorter than a window count as one window of their own length.
 
 A broadcast holds at most ``WINDOWS_PER_PASS`` windows.  A larger benchmark is dealt out
-over several sets, and the documents pass over one after the other.
+over several sets.  Each set but the last is looked up in a job of its own, which stores the few
+texts with hits and frees the set; the last pass adds these to what it finds.  So tasks never
+hold more than one set.
 """
 
 from __future__ import annotations
@@ -16,11 +18,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
 from panelrank.llm.words import ALPHANUMERIC, LOWER, Piece, SpanHash, byte_class, covered, per_text, pieces, text_bytes, word_bounds
+from panelrank.sources.storage import fresh_folder
 
 WINDOW_WORDS = 10
 WINDOWS_PER_PASS = 500_000
@@ -112,6 +117,58 @@ def _window_sets(benchmark: DataFrame, item_id: str, text: str, n: int) -> Itera
         yield WindowSet([tuple(r) for r in part.collect()], n), k == sets - 1
 
 
+def _with_text(docs: DataFrame, text: str) -> tuple[DataFrame, list[str]]:
+    """The documents as ``document`` with ``text``, and the names of columns that identify the text."""
+    whole = F.col(text).cast("string")
+    return docs.select(F.struct("*").alias("document"), whole.alias("text"), F.xxhash64(whole).alias("k1"), F.xxhash64(F.lit(1), whole).alias("k2")), ["k1", "k2"]
+
+
+def _scanned(rows: DataFrame, windows: Broadcast, result: T.StructType) -> DataFrame:
+    """Rows whose columns are carried, ``text`` and ``old`` hits: the carried columns and the hits with ``old`` added."""
+    carried = len(rows.columns) - 2
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in pieces(batches, "text"):
+            _, _, first, hit, items = _hits(piece, windows.value)
+            for row, old in enumerate(piece.rows.column(carried + 1).to_pylist()):
+                if old:
+                    items[row].update(i for some in old["items"] for i in some)
+                    for spans in old["spans"]:
+                        _mark(hit, first[row], spans)
+            columns = [np.diff(first).tolist(), _spans(hit, first), [sorted(i) for i in items]]
+            values = [pa.array(c, to_arrow_type(f.dataType)) for c, f in zip(columns, FOUND, strict=True)]
+            yield pa.RecordBatch.from_arrays([*piece.rows.columns[:carried], *values], names=result.names)
+
+    return rows.mapInArrow(scan, result)
+
+
+def _all_hits(rows: DataFrame, keys: list[str], benchmark: DataFrame, item_id: str, text: str, n: int) -> DataFrame:
+    """Adds the fields of ``FOUND`` to rows with ``text`` and its ``keys``, over all sets of windows."""
+    spark, earlier = rows.sparkSession, None
+    none = F.lit(None).cast(T.StructType([T.StructField(f.name, T.ArrayType(f.dataType)) for f in FOUND.fields[1:]]))
+    for windows, last in _window_sets(benchmark, item_id, text, n):
+        shared = spark.sparkContext.broadcast(windows)
+        if last:
+            kept = rows.drop("text").schema
+            if earlier is None:
+                ready = rows.withColumn("old", none)
+            else:
+                sets = earlier.groupBy(*[F.col(k).alias(f"_{k}") for k in keys]).agg(F.struct(F.collect_list("spans").alias("spans"), F.collect_list("items").alias("items")).alias("old"))
+                folder = fresh_folder(spark, "benchmark-hits")
+                sets.write.parquet(folder)
+                ready = rows.join(spark.read.parquet(folder), [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys], "left")
+            return _scanned(ready.select(*kept.names, "text", "old"), shared, T.StructType([*kept, *FOUND]))
+        alone = rows.select(*keys, "text", none.alias("old"))
+        found = _scanned(alone, shared, T.StructType([*alone.schema[: len(keys)], *FOUND])).where(F.size("spans") > 0)
+        folder = fresh_folder(spark, "benchmark-hits")
+        # Copies of a text have the same hits.
+        found.groupBy(*keys).agg(F.first("spans").alias("spans"), F.first("items").alias("items")).write.parquet(folder)
+        shared.destroy()
+        hits = spark.read.parquet(folder)
+        earlier = hits if earlier is None else earlier.unionByName(hits)
+    raise AssertionError("there is always a last set")
+
+
 def find_passages(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -128,28 +185,9 @@ def find_passages(
     words.  Repeated documents get a row each; an item without an id hits words but isn't
     listed.  Other columns of the inputs are left out, so their names don't matter.
     """
-    spark = docs.sparkSession
-    found = docs.select(F.col(doc_id), F.col(text).cast("string").alias("_text"), F.lit(None).cast(FOUND).alias("_found"))
-    schema = found.schema
-    for windows, last in _window_sets(benchmark, item_id, item_text, n):
-        shared = spark.sparkContext.broadcast(windows)
-
-        def scan(batches: Iterator[pa.RecordBatch], shared=shared, last=last) -> Iterator[pa.RecordBatch]:
-            for piece in pieces(batches, "_text"):
-                _, _, first, hit, items = _hits(piece, shared.value)
-                for row, old in enumerate(piece.rows.column(2).to_pylist()):
-                    if old:
-                        items[row].update(old["items"])
-                        _mark(hit, first[row], old["spans"])
-                values = [
-                    {"n_words": w, "spans": s, "items": sorted(i)} for w, s, i in zip(np.diff(first).tolist(), _spans(hit, first), items, strict=True)
-                ]
-                kinds = piece.rows.schema
-                texts = pa.nulls(len(values), kinds.field(1).type) if last else piece.rows.column(1)
-                yield pa.RecordBatch.from_arrays([piece.rows.column(0), texts, pa.array(values, kinds.field(2).type)], schema=kinds)
-
-        found = found.mapInArrow(scan, schema)
-    return found.select(F.col(doc_id), "_found.*")
+    rows, keys = _with_text(docs.select(F.col(doc_id), F.col(text).alias("_text")), "_text")
+    rows = rows.select(F.col(f"document.{doc_id}").alias("id"), "text", *keys)
+    return _all_hits(rows, keys, benchmark, item_id, item_text, n).select(F.col("id").alias(doc_id), *FOUND.names)
 
 
 def without_contaminated(docs: DataFrame, benchmark: DataFrame, n: int = WINDOW_WORDS, text: str = "text", cut_spans: bool = False) -> DataFrame:
@@ -158,36 +196,26 @@ def without_contaminated(docs: DataFrame, benchmark: DataFrame, n: int = WINDOW_
     With ``cut_spans`` every document stays and loses the bytes from the first to the last
     word of each passage instead.  A null text stays null.
     """
-    spark, width = docs.sparkSession, len(docs.columns)
-    schema = docs.schema
-    if cut_spans:
-        # The passages of all sets are found in the whole text, and cut after the last.
-        docs = docs.select("*", F.lit(None).cast(SPANS).alias("_spans"))
-    for windows, last in _window_sets(benchmark, "item_id", "text", n):
-        shared = spark.sparkContext.broadcast(windows)
-
-        def clean(batches: Iterator[pa.RecordBatch], shared=shared, last=last) -> Iterator[pa.RecordBatch]:
-            for piece in pieces(batches, text):
-                starts, ends, first, hit, _ = _hits(piece, shared.value)
-                if not cut_spans:
-                    yield piece.rows.filter(pa.array(per_text(hit, first) == 0))
-                    continue
-                for row, old in enumerate(piece.rows.column(width).to_pylist()):
-                    _mark(hit, first[row], old or [])
-                if not last:
-                    field = piece.rows.schema.field(width)
-                    yield piece.rows.set_column(width, field, pa.array(_spans(hit, first), field.type))
-                    continue
-                dirty = per_text(hit, first) > 0
-                begins, stops = _runs(hit, first)
-                gone = covered(starts[begins], ends[stops - 1], len(piece.data))
-                at = piece.rows.schema.get_field_index(text)
-                texts = [
-                    piece.data[a:b][~gone[a:b]].tobytes().decode() if d else old
-                    for a, b, d, old in zip(piece.offsets[:-1], piece.offsets[1:], dirty, piece.rows.column(at).to_pylist(), strict=True)
-                ]
-                cut = piece.rows.set_column(at, piece.rows.schema.field(at), pa.array(texts, piece.rows.schema.field(at).type))
-                yield cut.select(list(range(width)))
-
-        docs = docs.mapInArrow(clean, schema if last else docs.schema)
-    return docs
+    rows, keys = _with_text(docs, text)
+    width = len(docs.columns)
+    found = _all_hits(rows, keys, benchmark, "item_id", "text", n)
+    if not cut_spans:
+        return found.where(F.size("spans") == 0).select("document.*")
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in pieces(batches, text):
+            starts, ends, first = word_bounds(LOWER[piece.data], piece.offsets, ALPHANUMERIC)
+            hit = np.zeros(len(starts), bool)
+            for row, spans in enumerate(piece.rows.column(width).to_pylist()):
+                _mark(hit, first[row], spans)
+            begins, stops = _runs(hit, first)
+            gone = covered(starts[begins], ends[stops - 1], len(piece.data))
+            at = piece.rows.schema.get_field_index(text)
+            texts = [
+                piece.data[a:b][~gone[a:b]].tobytes().decode() if d else old
+                for a, b, d, old in zip(piece.offsets[:-1], piece.offsets[1:], per_text(hit, first) > 0, piece.rows.column(at).to_pylist(), strict=True)
+            ]
+            changed = piece.rows.set_column(at, piece.rows.schema.field(at), pa.array(texts, piece.rows.schema.field(at).type))
+            yield changed.select(list(range(width)))
+
+    return found.select("document.*", F.col("spans").alias("_spans")).mapInArrow(cut, docs.schema)
