@@ -15,8 +15,9 @@ def components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     to its larger neighbours, then to its smaller ones.  The links stay distributed, their
     number never grows, and the number of rounds grows with the logarithm of a component's
     size.  Each round is written to the shared folder, so no round repeats earlier ones and a
-    lost executor costs only its own tasks.  The smallest neighbour is a partial aggregate
-    joined back to the links, so a node with very many links isn't gathered in one task.
+    lost executor costs only its own tasks.  The smallest neighbour is a partial aggregate that is
+    stored before it is joined back: only in a join of stored tables can Spark split a node with
+    very many links over tasks.
     """
     spark = links.sparkSession
 
@@ -35,11 +36,11 @@ def components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     before = state(edges)
     while before[0]:
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+        least = stored(both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m")))
         # Larger neighbours of u are linked to the least node around u.
-        edges = edges.join(least.select(F.col("u").alias("v"), "m"), "v").select("u", F.col("m").alias("v")).distinct()
+        edges = stored(edges.join(least.select(F.col("u").alias("v"), "m"), "v").select("u", F.col("m").alias("v")).distinct())
         # Smaller neighbours of u, and u itself, are linked to the least of them.
-        least = edges.groupBy("u").agg(F.min("v").alias("m"))
+        least = stored(edges.groupBy("u").agg(F.min("v").alias("m")))
         moved = edges.join(least, "u").where(F.col("v") != F.col("m")).select(F.col("v").alias("u"), F.col("m").alias("v"))
         edges = stored(moved.unionByName(least.select("u", F.col("m").alias("v"))).distinct())
         after = state(edges)

@@ -118,6 +118,8 @@ def near_pairs(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """Links ``(a, b)`` between distinct values of column ``fingerprint`` that differ in at most ``max_bits`` bits."""
     masks = _block_masks(max(BLOCKS, max_bits + 1), max_bits)
     signed = [m - (1 << 64) if m >> 63 else m for m, _ in masks]
+    # Every print becomes a row per trie, so few tasks mustn't hold them all.
+    prints = prints.repartition(int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions")), "fingerprint")
     keyed = F.explode(F.array(*[F.struct(F.lit(i).alias("trie"), F.col("fingerprint").bitwiseAND(F.lit(m)).alias("top")) for i, m in enumerate(signed)]))
     subtries = (
         prints.select("fingerprint", keyed.alias("key"))
@@ -174,12 +176,14 @@ def without_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str =
     with the smallest hash stays, and of rows with equal id and text any one.
     """
     spark, own = docs.sparkSession, F.col(doc_id)
-    keyed = docs.withColumn("_row", F.struct(own.isNull().alias("last"), own.alias("id"), F.xxhash64(F.col(text).cast("string")).alias("text")))
-    groups = near_duplicates(keyed, "_row", text, shingle, max_bits)
+    whole = F.col(text).cast("string")
+    key = F.struct(own.isNull().alias("last"), own.alias("id"), F.xxhash64(whole).alias("text"))
+    keyed = docs.select(F.struct("*").alias("document"), key.alias("row"), whole.alias("text"))
+    groups = near_duplicates(keyed, "row", "text", shingle, max_bits)
     folder = fresh_folder(spark, "near-duplicates")
-    rows = groups.groupBy(F.col("_row").alias("_key")).agg((F.first("component_id") == F.col("_row")).alias("kept"), F.count(F.lit(1)).alias("n"))
+    rows = groups.groupBy(F.col("row").alias("key")).agg((F.first("component_id") == F.col("row")).alias("kept"), F.count(F.lit(1)).alias("n"))
     rows.where("not kept or n > 1").write.parquet(folder)
     listed = spark.read.parquet(folder)
-    single = keyed.join(listed, F.col("_row") == F.col("_key"), "left_anti")
-    repeated = keyed.join(listed.where("kept"), F.col("_row") == F.col("_key"), "left_semi").dropDuplicates(["_row"])
-    return single.union(repeated).drop("_row")
+    single = keyed.join(listed, F.col("row") == F.col("key"), "left_anti")
+    repeated = keyed.join(listed.where("kept"), F.col("row") == F.col("key"), "left_semi").dropDuplicates(["row"])
+    return single.union(repeated).select("document.*")

@@ -86,6 +86,12 @@ def test_one_row_of_each_group_stays(spark):
     assert sorted(got, key=str) == sorted([(1, a), (2, b), (None, c), (9, d), (4, e), (None, "")], key=str)
 
 
+def test_columns_of_any_name_stay(spark):
+    docs = documents(spark, ["a b c d", "a b c d"]).selectExpr("*", "1 as _row", "2 as row", "3 as document", "4 as key", "'x' as fingerprint")
+    kept = simhash.without_near_duplicates(docs)
+    assert kept.columns == docs.columns and [tuple(r) for r in kept.collect()] == [(0, "a b c d", "en", "web", 7, 1, 2, 3, 4, "x")]
+
+
 def test_empty_and_repeated_rows(spark):
     assert simhash.near_duplicates(documents(spark, ["x"]).limit(0)).count() == 0
     rows = simhash.near_duplicates(documents(spark, ["a b", "a b", "zz", None], ids=[4, 4, None, None])).collect()
