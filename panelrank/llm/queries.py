@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,12 +69,18 @@ def toxicity_scores(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-PSEUDONYM_KEY = "corpus pseudonyms"
+PSEUDONYM_KEY_CONF = "panelrank.pseudonyms.key"
 
 
 def pseudonymised_documents(spark: SparkSession, base: str) -> DataFrame:
-    """Every document's text with personal values replaced by pseudonyms, and how many were replaced."""
-    new = pseudonyms.pseudonymised(table(spark, base, "documents"), PSEUDONYM_KEY)
+    """Every document's text with personal values replaced by pseudonyms, and how many were replaced.
+
+    The secret key comes from the setting ``panelrank.pseudonyms.key``.  Without it the session gets a
+    random one, so that pseudonyms link values only within this session.
+    """
+    if not spark.conf.get(PSEUDONYM_KEY_CONF, None):
+        spark.conf.set(PSEUDONYM_KEY_CONF, secrets.token_hex(32))
+    new = pseudonyms.pseudonymised(table(spark, base, "documents"), spark.conf.get(PSEUDONYM_KEY_CONF))
     return new.select("document.doc_id", "text", F.col("n_replaced").cast("long").alias("n_replaced"))
 
 
