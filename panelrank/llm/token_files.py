@@ -28,9 +28,9 @@ from panelrank.sources.storage import fresh_folder
 BLOCK_TOKENS = 1 << 20
 END_ID = 1
 # Text that a task encodes at once.
-PIECE_BYTES = 4 << 20
+PIECE_BYTES = 2 << 20
 
-_RAW = "part int, number int, before bigint, ids array<bigint>, sizes array<int>, tokens binary"
+_RAW = "part int, number int, before bigint, ids array<bigint>, sizes array<int>, seen array<int>, times array<int>, width int, tokens binary"
 _BLOCKS = "start bigint, ids array<bigint>, sizes array<int>, states binary, counts binary, words binary, crc32 bigint"
 
 
@@ -59,7 +59,11 @@ def write_tokens(docs: DataFrame, tokenizer: str, folder: str, doc_id: str = "do
         def block() -> pa.RecordBatch:
             columns = [pa.array([part], pa.int32()), pa.array([number], pa.int32()), pa.array([before], pa.int64())]
             columns += [pa.ListArray.from_arrays([0, sum(map(len, ids))], pa.concat_arrays(ids)), _list(np.concatenate(sizes), pa.int32())]
-            return pa.RecordBatch.from_arrays([*columns, _binary(np.concatenate(tokens))], names=["part", "number", "before", "ids", "sizes", "tokens"])
+            own = np.concatenate(tokens)
+            kind = np.dtype("<u2" if own.max(initial=0) < 1 << 16 else "<u4")
+            columns += [_list(c, pa.int32()) for c in np.unique(own, return_counts=True)]
+            columns += [pa.array([kind.itemsize], pa.int32()), _binary(own.astype(kind))]
+            return pa.RecordBatch.from_arrays(columns, names=["part", "number", "before", "ids", "sizes", "seen", "times", "width", "tokens"])
 
         for piece in pieces(batches, "text", PIECE_BYTES):
             own, lengths = token_ids(WordTokens, tokenizer).encode(pc.fill_null(piece.rows.column(1), ""), end_id)
@@ -80,13 +84,7 @@ def write_tokens(docs: DataFrame, tokenizer: str, folder: str, doc_id: str = "do
     ordered.mapInArrow(tokenize, _RAW).write.option("compression", "zstd").parquet(raw_folder)
     raw = spark.read.parquet(raw_folder)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for value in batch.column(0):
-                tokens, counts = np.unique(np.frombuffer(value.as_buffer(), np.uint32), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(tokens.astype(np.int64)), pa.array(counts)], names=["token", "n"])
-
-    counted = raw.select("tokens").mapInArrow(count, "token bigint, n bigint").groupBy("token").agg(F.sum("n").alias("n"))
+    counted = raw.select(F.inline(F.arrays_zip("seen", "times"))).groupBy(F.col("seen").cast("long").alias("token")).agg(F.sum("times").alias("n"))
     counted.coalesce(1).write.parquet(os.path.join(folder, "frequencies"))
     table = spark.sparkContext.broadcast(_frequencies(spark, folder))
     # One number per task of the first job: the tokens of all tasks before it.
@@ -98,14 +96,14 @@ def write_tokens(docs: DataFrame, tokenizer: str, folder: str, doc_id: str = "do
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(len(batch)):
-                part, _, before, _, _, value = (column[i] for column in batch.columns)
-                tokens = np.frombuffer(value.as_buffer(), np.uint32)
+                part, before, _, _, width, value = (column[i] for column in batch.columns)
+                tokens = np.frombuffer(value.as_buffer(), f"<u{width.as_py()}").astype("<u4")
                 states, counts, words = rans.encode(tokens, table.value)
-                columns = [pa.array([starts[part.as_py()] + before.as_py()]), batch.column(3).slice(i, 1), batch.column(4).slice(i, 1)]
+                columns = [pa.array([starts[part.as_py()] + before.as_py()]), batch.column(2).slice(i, 1), batch.column(3).slice(i, 1)]
                 columns += [_binary(states), _binary(counts.astype(np.uint32)), _binary(words), pa.array([zlib.crc32(tokens)], pa.int64())]
                 yield pa.RecordBatch.from_arrays(columns, names=["start", "ids", "sizes", "states", "counts", "words", "crc32"])
 
-    raw.mapInArrow(compress, _BLOCKS).write.parquet(os.path.join(folder, "blocks"))
+    raw.select("part", "before", "ids", "sizes", "width", "tokens").mapInArrow(compress, _BLOCKS).write.parquet(os.path.join(folder, "blocks"))
 
 
 def _frequencies(spark: SparkSession, folder: str) -> rans.FrequencyTable:

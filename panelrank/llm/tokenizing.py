@@ -18,8 +18,9 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 from panelrank.llm.words import NOT_WHITE, text_bytes
 
-KNOWN_BYTES = 16 << 20
-WORDS_AT_ONCE = 1000
+KNOWN_BYTES = 8 << 20
+# What a tokenizer returns for a text takes far more memory than its ids, so words are passed in portions.
+WORDS_AT_ONCE = 2000
 LETTERS = "[A-Za-zÀ-ÖØ-öø-ÿ]+"
 # Punctuation that ends a run of letters; an apostrophe can belong to a contraction.
 MARKS = '!"#$%&()*+,-./:;<=>?@[\\]^_`{|}~'
@@ -29,7 +30,9 @@ def gathered(values: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> tuple[
     """The values of some spans in a row, and the end of each span in them, after a leading zero."""
     sizes = ends - begins
     total = np.concatenate([[0], np.cumsum(sizes)])
-    return values[np.repeat(begins - total[:-1], sizes) + np.arange(total[-1])], total
+    at = np.repeat(begins - total[:-1], sizes)
+    at += np.arange(total[-1])
+    return values[at], total
 
 
 class TokenIds:
@@ -63,21 +66,26 @@ class TokenIds:
 
     def _encoded(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of some words in a row, and the number per word."""
-        letters = pc.match_substring_regex(words, self._pattern)
-        plain, other = words.filter(letters).to_pylist(), words.filter(pc.invert(letters)).to_pylist()
-        joined = ["\n".join([*plain[i : i + WORDS_AT_ONCE], ""]) for i in range(0, len(plain), WORDS_AT_ONCE)]
-        none = np.zeros(0, np.uint32)
-        own = np.concatenate([none, *(np.array(e.ids, np.uint32) for e in self._letters.encode_batch_fast(joined, add_special_tokens=False))])
-        rest = [np.array(e.ids, np.uint32) for e in self._tokenizer.encode_batch_fast(other, add_special_tokens=False)]
-        letters = letters.to_numpy(zero_copy_only=False)
-        sizes = np.zeros(len(words), np.int64)
-        sizes[letters] = np.diff(np.flatnonzero(own == self._break), prepend=-1) - 1
-        sizes[~letters] = [len(r) for r in rest]
+        letters = pc.match_substring_regex(words, self._pattern).to_numpy(zero_copy_only=False)
+        sizes, parts = np.zeros(len(words), np.int64), []
+        for which, encode in ((letters, self._letter_ids), (~letters, self._other_ids)):
+            some = words.filter(pa.array(which))
+            done = [encode(some[i : i + WORDS_AT_ONCE].to_pylist()) for i in range(0, len(some), WORDS_AT_ONCE)]
+            sizes[which] = np.concatenate([np.zeros(0, np.int64), *(d[1] for d in done)])
+            parts.append(np.concatenate([np.zeros(0, np.uint32), *(d[0] for d in done)]))
         ids, which = np.zeros(sizes.sum(), np.uint32), np.repeat(letters, sizes)
-        ids[which] = own[own != self._break]
-        ids[~which] = np.concatenate([none, *rest])
+        ids[which], ids[~which] = parts
         return ids, sizes
 
+    def _letter_ids(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        ids = np.array(self._letters.encode("\n".join([*words, ""]), add_special_tokens=False).ids, np.uint32)
+        breaks = ids == self._break
+        return ids[~breaks], np.diff(np.flatnonzero(breaks), prepend=-1) - 1
+
+    def _other_ids(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        ids = [np.array(e.ids, np.uint32) for e in self._tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        return np.concatenate(ids), np.array([len(i) for i in ids])
+
     def _places(self, words: pa.Array) -> np.ndarray:
         """The place of each word among the known ones, after learning those that are new."""
         found = pc.index_in(words, value_set=self._words)
