@@ -42,7 +42,7 @@ PIECE_BYTES = 1 << 19
 LAST = (1 << 63) - 1
 # Places that a hash is told apart by, whatever the length of a text; the other bits are compared.
 PLACES = 1 << 22
-# Distinct segments of one anchor that are searched together; the windows of more are compared one by one.
+# Segments of one anchor that may be searched together; with more of them, windows are compared one by one.
 CROWD = 1_000
 
 
@@ -250,12 +250,15 @@ def without_repeats(docs: DataFrame, unit: Unit, doc_id: str = "doc_id", text: s
     found = _stored(found.withColumn("digest", F.unhex(F.md5("segment"))), "segments")
 
     earliest: Column = F.min(F.struct("doc", "begin"))
-    distinct = found.groupBy("anchor", "digest").agg(earliest.alias("first"), F.first("segment").alias("segment")).select("anchor", "digest", "first.*", "segment")
-    distinct = _stored(distinct, "distinct-segments")
-    crowds = _stored(distinct.groupBy(F.col("anchor").alias("crowd")).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > CROWD).select("crowd"), "crowded-anchors")
-    crowded = _compared(distinct.join(crowds, F.col("anchor") == F.col("crowd"), "left_semi"), unit)
-    searched = _searched(distinct.join(crowds, F.col("anchor") == F.col("crowd"), "left_anti"), unit)
-    judged = _stored(searched.unionByName(crowded), "judged-segments").select(F.col("digest").alias("same"), F.struct("doc", "begin").alias("first"), "gone")
+    crowds = found.groupBy(F.col("anchor").alias("crowd")).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > CROWD).select("crowd")
+    crowds = _stored(crowds, "crowded-anchors")
+
+    def distinct(how: str) -> DataFrame:
+        own = found.join(crowds, F.col("anchor") == F.col("crowd"), how).groupBy("anchor", "digest")
+        return own.agg(earliest.alias("first"), F.first("segment").alias("segment")).select("anchor", "digest", "first.*", "segment")
+
+    judged = _searched(distinct("left_anti"), unit).unionByName(_compared(distinct("left_semi"), unit))
+    judged = _stored(judged, "judged-segments").select(F.col("digest").alias("same"), F.struct("doc", "begin").alias("first"), "gone")
     is_first = (F.col("doc") == F.col("first.doc")) & (F.lit(unit.words) | (F.col("begin") == F.col("first.begin")))
     marks = found.join(judged, F.col("digest") == F.col("same")).select("key", "begin", "n", F.when(is_first, F.col("gone")).alias("gone"))
     marks = marks.where(F.col("gone").isNull() | F.contains("gone", F.lit(b"\x01"))).distinct()
