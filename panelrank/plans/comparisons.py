@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from panelrank.functions.arithmetic import direction, percent_change
 from panelrank.functions.names import normalize_columns
 from panelrank.operators.aggregates import count_by, mean_by
+from panelrank.operators.frontier import unbeaten
 from panelrank.operators.slicing import rows_for, slice_rows
 from panelrank.operators.ranking import count_higher, join_on_keys, top_k, top_per_group
 from panelrank.plans.panel import (
@@ -413,3 +414,8 @@ def ladder_volatility(panel: DataFrame) -> DataFrame:
 def area_ladder_volatility(spark: SparkSession, base: str) -> DataFrame:
     """Per area, the standard deviation of its ladder score across panel years."""
     return ladder_volatility(load_panel(spark, base))
+
+
+def unbeaten_areas_per_year(spark: SparkSession, base: str) -> DataFrame:
+    """The areas of each year that no other outdoes on happiness, wealth and life expectancy taken together."""
+    return unbeaten(load_panel(spark, base).dropna(), ["year"], [SCORE, GDP, LIFE])

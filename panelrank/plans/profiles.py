@@ -1,20 +1,21 @@
-"""What lies behind an area's 2021 ladder score: its uncertainty, its factors, and its peers.
+"""What lies behind an area's 2021 ladder score: its uncertainty, its factors, its peers and its past.
 
-Every job looks at the snapshot lines in which all columns that it needs are filled; repeated
-lines count once.
+Every job looks at the lines in which all columns that it needs are filled; repeated lines count once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelrank.operators.counting import counts_above
 from panelrank.operators.grouping import similar_groups
 from panelrank.operators.ranking import rank_desc
 from panelrank.operators.regression import least_squares
+from panelrank.operators.series import distinct_means
+from panelrank.plans.panel import SNAPSHOT_YEAR
 from panelrank.sources import extracts
 from panelrank.sources.storage import fresh_folder
 
@@ -74,6 +75,37 @@ def peer_groups(snapshot: DataFrame, k: int = GROUPS) -> DataFrame:
     return similar_groups(filled_lines(snapshot, measures), measures, k, SCORE).select(NAME, "group_no", "distance")
 
 
+def score_forecasts(history: DataFrame, year: int = SNAPSHOT_YEAR) -> DataFrame:
+    """Per area with an earlier score the one to ``expect`` in ``year``, from lines of the years before alone.
+
+    A single survey round is noisy, so a forecast weighs an area's latest score against the mean of
+    all its earlier ones, and trusts a short record less.  The weights are those that would have
+    forecast the scores of past years best.
+    """
+    past = history.where(F.col("year") < year).dropna(subset=[NAME])
+    scores = distinct_means(past, NAME, "year", ["life_ladder"]).dropna()
+    # An area has one row per year, so its window stays small.
+    earlier = Window.partitionBy(NAME).orderBy("year").rowsBetween(Window.unboundedPreceding, -1)
+    wanted = scores.select(NAME).distinct().select(NAME, F.lit(year).alias("year"), F.lit(None).cast("double").alias("life_ladder"))
+    records = scores.unionByName(wanted).select(
+        NAME, "year", "life_ladder", F.last("life_ladder").over(earlier).alias("latest"), F.avg("life_ladder").over(earlier).alias("mean"), F.count("life_ladder").over(earlier).alias("n")
+    )
+    folder = fresh_folder(history.sparkSession, "score-records")
+    records.where("n > 0").withColumns({"short": 1 / F.col("n"), "short_mean": F.col("mean") / F.col("n")}).write.parquet(folder)
+    records = history.sparkSession.read.parquet(folder)
+    fit = least_squares(records, "life_ladder", ["latest", "mean", "short", "short_mean"])
+    # Without any area scored twice there is nothing to learn from.
+    expected = F.col("mean") if fit is None else F.lit(fit.mean) + sum(fit.parts().values(), F.lit(0.0))
+    return records.where(F.col("year") == year).select(NAME, expected.alias("expected"))
+
+
+def score_surprises(snapshot: DataFrame, history: DataFrame) -> DataFrame:
+    """Per area scored in the snapshot and before: its score, the one expected, and the difference."""
+    lines = snapshot.dropna(subset=[NAME, SCORE]).withColumn("year", F.lit(SNAPSHOT_YEAR))
+    scores = distinct_means(lines, NAME, "year", [SCORE])
+    return scores.join(score_forecasts(history), NAME).select(NAME, SCORE, "expected", (F.col(SCORE) - F.col("expected")).alias("surprise"))
+
+
 # ---------------------------------------------------------------- runners over stored extracts
 
 
@@ -90,3 +122,8 @@ def ladder_score_explained_2021(spark: SparkSession, base: str) -> DataFrame:
 def area_groups_2021(spark: SparkSession, base: str) -> DataFrame:
     """The areas of 2021 in five groups of peers with similar profiles."""
     return peer_groups(extracts.read_snapshot(spark, base))
+
+
+def ladder_surprise_2021(spark: SparkSession, base: str) -> DataFrame:
+    """How far each area's 2021 score lies above or below what its earlier survey rounds led one to expect."""
+    return score_surprises(extracts.read_snapshot(spark, base), extracts.read_history(spark, base))

@@ -1,8 +1,9 @@
-"""The three survey extracts and how to read them.
+"""The four survey extracts and how to read them.
 
 ``snapshot``  the latest report, one line per area, no period column.
 ``history``   earlier survey rounds, one line per area and year.
 ``revisions`` a feed of later corrections to single figures of the history.
+``regions``   the region that each area belongs to from a year on.
 
 Columns are found by header, after normalising it, and cast to their declared types, so
 neither the order of columns nor the spelling of headers matters.  Headers that collide and
@@ -22,6 +23,7 @@ from panelrank.functions.names import normalize_columns, normalized_names
 SNAPSHOT = "wellbeing_snapshot"
 HISTORY = "wellbeing_history"
 REVISIONS = "wellbeing_revisions"
+REGIONS = "wellbeing_regions"
 
 SNAPSHOT_SCHEMA = T.StructType(
     [
@@ -71,10 +73,18 @@ REVISIONS_SCHEMA = T.StructType(
     ]
 )
 
+REGIONS_SCHEMA = T.StructType(
+    [
+        T.StructField("country_name", T.StringType()),
+        T.StructField("from_year", T.IntegerType()),
+        T.StructField("regional_indicator", T.StringType()),
+    ]
+)
+
 # Stands for a missing CSV field while it is parsed; no text holds this character.
 NO_VALUE = "\uffff"
 
-SCHEMAS = {SNAPSHOT: SNAPSHOT_SCHEMA, HISTORY: HISTORY_SCHEMA, REVISIONS: REVISIONS_SCHEMA}
+SCHEMAS = {SNAPSHOT: SNAPSHOT_SCHEMA, HISTORY: HISTORY_SCHEMA, REVISIONS: REVISIONS_SCHEMA, REGIONS: REGIONS_SCHEMA}
 
 
 def table_path(base: str, name: str) -> str:
@@ -122,6 +132,11 @@ def read_revisions(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, REVISIONS)
 
 
+def read_regions(spark: SparkSession, base: str) -> DataFrame:
+    """The region of each area by starting year under ``base``."""
+    return read_table(spark, base, REGIONS)
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None, multi_line: bool = False) -> DataFrame:
     """Read an extract stored as CSV with one header line per file.
 

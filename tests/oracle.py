@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("wellbeing_snapshot", "wellbeing_history", "wellbeing_revisions")
+TABLES = ("wellbeing_snapshot", "wellbeing_history", "wellbeing_revisions", "wellbeing_regions")
 SQL_DIRS = (
     os.path.join(os.path.dirname(__file__), "..", "panelrank", "plans", "sql"),
     os.path.join(os.path.dirname(__file__), "..", "panelrank", "streaming", "sql"),

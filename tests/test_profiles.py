@@ -109,3 +109,25 @@ def test_edition_leaves_conflicts_and_quarantine(spark, odd):
     assert figures.where("values < 2").count() == 0
     assert figures.count() == edition.agg(F.sum("conflicts")).first()[0] > 0
     assert spark.read.parquet(os.path.join(stored, "edition_quarantine")).where("reason is null").count() == 0
+
+
+@pytest.mark.parametrize("dataset", ["small", "medium", "odd"])
+def test_forecasts_beat_the_latest_score(spark, request, dataset):
+    base = request.getfixturevalue(dataset)
+    got = profiles.ladder_surprise_2021(spark, base).collect()
+    assert got and all(r.surprise == pytest.approx(r.ladder_score - r.expected) for r in got)
+    records = {}
+    past = extracts.read_history(spark, base).where("year < 2021 and country_name is not null and life_ladder is not null")
+    for r in past.select("country_name", "year", "life_ladder").distinct().collect():
+        records.setdefault(r.country_name, {}).setdefault(r.year, []).append(r.life_ladder)
+    latest = {n: np.mean(years[max(years)]) for n, years in records.items()}
+    known = [r for r in got if len(records[r.country_name]) >= 3]
+    assert np.mean([abs(r.surprise) for r in known]) <= 0.8 * np.mean([abs(r.ladder_score - latest[r.country_name]) for r in known])
+
+
+def test_forecasts_from_short_records(spark):
+    columns = "country_name string, year int, life_ladder double"
+    once = spark.createDataFrame([("a", 2019, 4.0), ("a", 2019, 4.0), ("b", 2020, 6.0), ("c", 2021, 1.0), ("d", 2018, None), (None, 2018, 3.0)], columns)
+    assert {tuple(r) for r in profiles.score_forecasts(once).collect()} == {("a", 4.0), ("b", 6.0)}
+    twice = once.unionByName(spark.createDataFrame([("b", 2018, 5.0)], columns))
+    assert all(r.expected is not None for r in profiles.score_forecasts(twice).collect())
