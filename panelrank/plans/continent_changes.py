@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelrank.functions.continents import continent_of
@@ -13,31 +13,47 @@ from panelrank.sources import extracts
 NAME, SCORE = "country_name", "ladder_score"
 
 
-def scores_with_continent(panel: DataFrame, regions: DataFrame) -> DataFrame:
-    """Per area and year its score and its continent, by the region it belonged to that year.
+def scores_by_area(panel: DataFrame, regions: DataFrame) -> DataFrame:
+    """One row per area with its ``scores``: year, score and the region it belonged to, by year.
 
     A region holds from its ``from_year`` until the area's next one; before the first it is null.
+    An area has at most one score a year, so all that is sorted and joined is one short row per area.
     """
     scores = distinct_means(panel.dropna(subset=[NAME, "year"]), NAME, "year", [SCORE]).where(F.col(SCORE).isNotNull())
-    until = F.lead("from_year").over(Window.partitionBy(NAME).orderBy("from_year"))
-    periods = regions.groupBy(NAME, "from_year").agg(F.min("regional_indicator").alias("region")).withColumn("until", until)
-    periods = periods.withColumnRenamed(NAME, "_area")
-    valid = (F.col(NAME) == F.col("_area")) & (F.col("year") >= F.col("from_year")) & (F.col("until").isNull() | (F.col("year") < F.col("until")))
-    return scores.join(periods, valid, "left").select(NAME, "year", SCORE, continent_of(NAME, "region").alias("continent"))
+    areas = scores.groupBy(NAME).agg(F.sort_array(F.collect_list(F.struct("year", SCORE))).alias("own"))
+    periods = regions.groupBy(NAME, "from_year").agg(F.min("regional_indicator").alias("region"))
+    periods = periods.groupBy(F.col(NAME).alias("_area")).agg(F.sort_array(F.collect_list(F.struct("from_year", "region"))).alias("periods"))
 
+    def placed(score: Column) -> Column:
+        begun = F.filter("periods", lambda p: p.from_year <= score.year)
+        return F.struct(score.year.alias("year"), score[SCORE].alias(SCORE), F.get(begun, F.size(begun) - 1).region.alias("region"))
 
-def change_explained(scores: DataFrame) -> DataFrame:
+    return areas.join(periods, F.col(NAME) == F.col("_area"), "left").select(NAME, F.transform("own", placed).alias("scores"))
+
+
+def change_explained(areas: DataFrame) -> DataFrame:
     """Per continent and year the change of its mean score, and what stayers, moved and newly or no longer surveyed areas add.
 
-    ``scores`` has one row per area and year.  Each serves twice, as its year's score and as the one
-    before the next year's; the two meet by area, and all else is sums per continent and year.
+    ``areas`` is as ``scores_by_area`` gives it.  Each score serves twice, as its year's and as the one
+    before the next year's; the two meet inside the area's row, and all else is sums per continent and year.
     """
+    none = F.lit(None).cast(areas.schema["scores"].dataType.elementType)
+
+    def arrival(score: Column, at: Column) -> Column:
+        last = F.get("scores", at - 1)
+        return F.struct(score.year.alias("year"), score.alias("now"), F.when(last.year == score.year - 1, last).alias("before"))
+
+    def departure(score: Column) -> Column:
+        return F.struct((score.year + 1).alias("year"), none.alias("now"), score.alias("before"))
+
+    gone = F.filter("scores", lambda s, at: F.coalesce(F.get("scores", at + 1).year != s.year + 1, F.lit(True)))
+    pairs = areas.select(NAME, F.inline(F.concat(F.transform("scores", arrival), F.transform(gone, departure))))
 
-    def side(shift: int, name: str) -> DataFrame:
-        own = F.struct(SCORE, "continent")
-        return scores.select(NAME, (F.col("year") + shift).alias("year"), *[(own if name == n else F.lit(None).cast(f"struct<{SCORE}:double,continent:string>")).alias(n) for n in ("now", "before")])
+    def side(name: str) -> Column:
+        own = F.struct(F.col(name)[SCORE].alias(SCORE), continent_of(F.col(NAME), F.col(name)["region"]).alias("continent"))
+        return F.when(F.col(name).isNotNull(), own)
 
-    areas = side(0, "now").unionByName(side(1, "before")).groupBy(NAME, "year").agg(F.first("now", True).alias("now"), F.first("before", True).alias("before"))
+    areas = pairs.select("year", side("now").alias("now"), side("before").alias("before"))
     now, before = F.col("now"), F.col("before")
     stays = F.coalesce(now["continent"] == before["continent"], F.lit(False))
     moved = now.isNotNull() & before.isNotNull() & ~stays
@@ -74,4 +90,4 @@ def change_explained(scores: DataFrame) -> DataFrame:
 
 def continent_change_explained(spark: SparkSession, base: str) -> DataFrame:
     """Why each continent's mean ladder score changed from one year to the next."""
-    return change_explained(scores_with_continent(load_panel(spark, base), extracts.read_regions(spark, base)))
+    return change_explained(scores_by_area(load_panel(spark, base), extracts.read_regions(spark, base)))
