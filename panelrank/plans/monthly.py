@@ -1,8 +1,8 @@
 """The report's answers as they stood at the end of each month, while corrections came in.
 
-All months are answered together.  The history meets its corrections once, as lines that carry
-the values each measure had and the months in which they held.  Reading the lines as of every month
-then only adds the month to the groups of each question.
+All months are answered together.  The history meets its corrections once, and each line becomes
+one row per period in which its values held; most lines were never corrected and have one.  Leaders
+and means are found per period first, so that only what may answer a month is repeated for it.
 """
 
 from __future__ import annotations
@@ -26,6 +26,7 @@ from panelrank.sources.sinks import result_path
 from panelrank.sources.storage import fresh_folder, output_root
 
 FIGURE = ("area_key", "year", "measure")
+PERIOD = ("since", "until")
 
 
 def monthly_values(revisions: DataFrame) -> DataFrame:
@@ -49,14 +50,40 @@ def _month(time: str) -> Column:
     return F.trunc(F.date_add(F.lit(date(1970, 1, 1)), F.floor(seconds / 86400).cast("int")), "month")
 
 
-def as_of_months(lines: DataFrame, months: Column) -> DataFrame:
-    """Panel lines as they were in each of ``months``, an array; ``changes`` as ``monthly_values`` gives them."""
+def held_values(lines: DataFrame, first: Column) -> DataFrame:
+    """Panel lines with the period in which their values held: from month ``since`` until before ``until``, null if they still do.
+
+    The periods of a line begin with the month ``first``; ``changes`` are as ``monthly_values`` gives them.
+    """
 
     def value(measure: str) -> Column:
-        holds = F.filter("changes", lambda c: (c.measure == measure) & (c.since <= F.col("month")) & (c.until.isNull() | (F.col("month") < c.until)))
+        holds = F.filter("changes", lambda c: (c.measure == measure) & _holds(c.since, c.until, F.col("since")))
         return F.when(F.size(holds) > 0, F.get(holds, F.lit(0)).value).otherwise(F.col(measure)).alias(measure)
 
-    return lines.select(F.explode(months).alias("month"), "*").select("month", NAME, "year", *[value(m) for m in (SCORE, GDP, LIFE)])
+    begins = F.array_union(F.array(first), F.transform("changes", lambda c: c.since))
+    return lines.select(F.inline(_periods(begins)), "*").select(*PERIOD, NAME, "year", *[value(m) for m in (SCORE, GDP, LIFE)])
+
+
+def _holds(since: Column, until: Column, month: Column) -> Column:
+    return (since <= month) & (until.isNull() | (month < until))
+
+
+def _periods(begins: Column) -> Column:
+    """The periods between neighbouring months of an array, the last one without an end."""
+    begins = F.array_sort(begins)
+    return F.transform(begins, lambda since, at: F.struct(since.alias("since"), F.get(begins, at + 1).alias("until")))
+
+
+def mean_per_period(panel: DataFrame, measure: str) -> DataFrame:
+    """The mean of ``measure`` over each area's lines, for every period in which none of them changed."""
+    sums = panel.groupBy(NAME, *PERIOD).agg(F.sum(measure).alias("total"), F.count(measure).alias("n"))
+    # An area has at most one entry per pair of months.
+    areas = sums.groupBy(NAME).agg(F.collect_list(F.struct(*PERIOD, "total", "n")).alias("parts"))
+    begins = F.array_distinct(F.transform("parts", lambda p: p.since))
+    areas = areas.select(NAME, "parts", F.inline(_periods(begins)))
+    own = F.filter("parts", lambda p: _holds(p.since, p.until, F.col("since")) & (p.n > 0))
+    total, n = F.aggregate(own, F.lit(0.0), lambda x, p: x + p.total), F.aggregate(own, F.lit(0).cast("long"), lambda x, p: x + p.n)
+    return areas.select(*PERIOD, NAME, F.try_divide(total, n).alias("mean"))
 
 
 def monthly_answers(snapshot: DataFrame, history: DataFrame, revisions: DataFrame) -> DataFrame:
@@ -72,23 +99,33 @@ def monthly_answers(snapshot: DataFrame, history: DataFrame, revisions: DataFram
     matched = own.join(changes, (area_key(NAME) == F.col("area_key")) & (F.col("year") == F.col("_year")), "left")
     matched.select(*PANEL_COLUMNS, F.coalesce("changes", F.array().cast(changes.schema["changes"].dataType)).alias("changes")).write.parquet(folder)
 
-    past = as_of_months(spark.read.parquet(folder), months)
-    present = stamp(snapshot).select(F.explode(months).alias("month"), *PANEL_COLUMNS)
+    first = F.get(months, F.lit(0))
+    past = held_values(spark.read.parquet(folder), first)
+    present = stamp(snapshot).select(first.alias("since"), F.lit(None).cast("date").alias("until"), *PANEL_COLUMNS)
     panel = past.unionByName(present)
 
-    wins = leaders(panel, ["month", "year"], SCORE).groupBy("month", NAME).agg(F.count(F.lit(1)).alias("wins"))
-    base = past.where(F.col("year") == comparisons.BASE_YEAR)
+    def monthly(rows: DataFrame) -> DataFrame:
+        """Rows repeated for every month of their period."""
+        own = F.filter(months, lambda m: _holds(F.col("since"), F.col("until"), m))
+        return rows.select(F.explode(own).alias("month"), *[c for c in rows.columns if c not in PERIOD])
+
+    # Whoever leads a month also leads among the lines with the same period.
+    ahead = leaders(panel.select(*PERIOD, NAME, "year", SCORE), [*PERIOD, "year"], SCORE)
+    wins = leaders(monthly(ahead), ["month", "year"], SCORE).groupBy("month", NAME).agg(F.count(F.lit(1)).alias("wins"))
+    base = monthly(past.where(F.col("year") == comparisons.BASE_YEAR))
     # The month takes the place of the year, so each month has its own richest area.
     richest = comparisons.richest_rank_every_year(base.drop("year").withColumnRenamed("month", "year")).withColumnRenamed("year", "month")
-    change = comparisons.period_change(base.unionByName(present), by=("month",))
+    change = comparisons.period_change(base.unionByName(monthly(present)), by=("month",))
     every_month = spark.range(1).select(F.explode(months).alias("month"))
-    recent = panel.where(F.col("year") > comparisons.AFTER_YEAR).groupBy("month", NAME).agg(F.avg(LIFE).alias("mean"))
-    longest = top_per_group(recent, ["month"], 1, [F.col("mean").desc_nulls_last(), F.col(NAME).asc_nulls_last()])
+    recent = mean_per_period(panel.where(F.col("year") > comparisons.AFTER_YEAR), LIFE)
+    order = [F.col("mean").desc_nulls_last(), F.col(NAME).asc_nulls_last()]
+    longest = top_per_group(monthly(top_per_group(recent, PERIOD, 1, order).drop("position")), ["month"], 1, order)
     winner_folder = fresh_folder(spark, "longest-lives")
     longest.select("month", NAME, "mean").write.parquet(winner_folder)
     longest = spark.read.schema("month date, country_name string, mean double").parquet(winner_folder)
     # One row per month.
-    lookup = rows_for(panel.where(F.col("year") == comparisons.LOOKUP_YEAR), longest, ["month", NAME], bounded=True)
+    named = rows_for(panel.where(F.col("year") == comparisons.LOOKUP_YEAR), longest, [NAME], bounded=True)
+    lookup = rows_for(monthly(named), longest, ["month", NAME], bounded=True)
 
     answers = [
         ("1", happiest_area(snapshot).select(F.explode(months).alias("month"), "*"), SCORE),

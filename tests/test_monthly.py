@@ -8,7 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from panelrank.plans.monthly import monthly_answers, report_as_known_each_month
+from panelrank.plans.monthly import held_values, mean_per_period, monthly_answers, monthly_values, report_as_known_each_month
 from panelrank.plans.report import answer_rows, write_answers
 from panelrank.plans.revisions import revised_history
 from panelrank.sources import extracts
@@ -52,3 +52,20 @@ def test_withdrawn_and_restored_figure(spark, small):
 def test_no_revisions_no_months(spark, small):
     frames = (extracts.read_snapshot(spark, small), extracts.read_history(spark, small), extracts.read_revisions(spark, small).limit(0))
     assert monthly_answers(*frames).count() == 0
+
+
+def test_lines_are_repeated_per_period_not_per_month(spark):
+    """A line has one row, and one more for each month that changed it, however many months there are."""
+    month = [dt.date(2021, m, 1) for m in range(1, 13)]
+    feed = [(m, dt.datetime(2021, m, 5, tzinfo=dt.timezone.utc), "Aland" if m == 6 else "Elsewhere", 2018, "healthy_life_expectancy_at_birth", 70.0) for m in range(1, 13)]
+    changes = monthly_values(spark.createDataFrame(feed, "revision_id long, received_at timestamp, country_name string, year int, indicator string, value double"))
+    lines = [("Aland", 2018, 5.0, 9.0, 60.0), ("Aland", 2019, 5.0, 9.0, 64.0), ("Beland", 2018, 4.0, 8.0, None)]
+    lines = spark.createDataFrame(lines, "country_name string, year int, ladder_score double, logged_gdp_per_capita double, healthy_life_expectancy double")
+    own = changes.where("area_key = 'aland'").withColumnRenamed("year", "_year")
+    none = F.array().cast(changes.schema["changes"].dataType)
+    lines = lines.join(own, (F.lower("country_name") == F.col("area_key")) & (F.col("year") == F.col("_year")), "left").withColumn("changes", F.coalesce("changes", none))
+    held = held_values(lines, F.lit(month[0]))
+    rows = {(r.country_name, r.year, r.since, r.until, r.healthy_life_expectancy) for r in held.collect()}
+    assert rows == {("Aland", 2018, month[0], month[5], 60.0), ("Aland", 2018, month[5], None, 70.0), ("Aland", 2019, month[0], None, 64.0), ("Beland", 2018, month[0], None, None)}
+    means = {tuple(r) for r in mean_per_period(held, "healthy_life_expectancy").collect()}
+    assert means == {(month[0], month[5], "Aland", 62.0), (month[5], None, "Aland", 67.0), (month[0], None, "Beland", None)}
