@@ -16,14 +16,15 @@ share.  Neighbouring windows mostly share their anchor too and form one segment.
 3. Shards of distinct segments, complete for their anchors, are searched by an index:
    words by backward search in a compressed FM-index, bytes by a difference-cover suffix array.
 4. A very common passage in many surroundings gives its anchor more segments than one task should
-   search.  The windows of these are grouped by their own digest instead.
+   search.  These are cut anew by the anchors of longer grams, which fewer windows share, until no
+   anchor is crowded.  A gram as long as a window leaves one distinct segment per anchor.
 """
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +33,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelrank.llm.suffixes import repeated_by_index, repeated_by_sorting
-from panelrank.llm.words import NOT_WHITE, SpanHash, covered, per_text, pieces, text_bytes, word_bounds
+from panelrank.llm.words import NOT_WHITE, Piece, SpanHash, covered, per_text, pieces, text_bytes, word_bounds
 from panelrank.sources.storage import fresh_folder
 
 # Units of distinct segments that a task indexes at once.  Segments of one anchor stay together.
@@ -42,8 +43,9 @@ PIECE_BYTES = 1 << 19
 LAST = (1 << 63) - 1
 # Places that a hash is told apart by, whatever the length of a text; the other bits are compared.
 PLACES = 1 << 22
-# Segments of one anchor that may be searched together; with more of them, windows are compared one by one.
+# Distinct segments of one anchor that may be searched together; more of them are cut by longer grams.
 CROWD = 1_000
+FREE_SHUFFLES_CONF = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 @dataclass(frozen=True)
@@ -63,6 +65,10 @@ class Unit:
         starts, ends, first = word_bounds(data, offsets, NOT_WHITE)
         return SpanHash(data).of(starts, ends), starts, ends, first
 
+    def longer(self) -> Unit:
+        """The same unit with grams that leave half as much of a window free."""
+        return replace(self, gram=self.window - (self.window - self.gram) // 2)
+
 
 WORDS = Unit(True, 13, 4, repeated_by_index)
 BYTES = Unit(False, 100, 20, repeated_by_sorting)
@@ -95,9 +101,22 @@ def segments(values: np.ndarray, first: np.ndarray, unit: Unit) -> tuple[np.ndar
 
 
 def _stored(frame: DataFrame, name: str) -> DataFrame:
-    folder = fresh_folder(frame.sparkSession, name)
-    frame.write.option("compression", "zstd").parquet(folder)
-    return frame.sparkSession.read.parquet(folder)
+    """``frame``, written and read back.
+
+    The files shuffled for it are freed once it is written.  Otherwise they stay until the driver
+    collects garbage, and those of all steps add up on the disks.
+    """
+    spark = frame.sparkSession
+    folder, before = fresh_folder(spark, name), spark.conf.get(FREE_SHUFFLES_CONF, None)
+    spark.conf.set(FREE_SHUFFLES_CONF, "true")
+    try:
+        frame.write.option("compression", "zstd").parquet(folder)
+    finally:
+        if before is None:
+            spark.conf.unset(FREE_SHUFFLES_CONF)
+        else:
+            spark.conf.set(FREE_SHUFFLES_CONF, before)
+    return spark.read.parquet(folder)
 
 
 def _anchors(rows: DataFrame, unit: Unit) -> DataFrame:
@@ -114,6 +133,19 @@ def _anchors(rows: DataFrame, unit: Unit) -> DataFrame:
     return rows.select("key", "text").mapInArrow(find, "key bigint, begin int, anchor bigint")
 
 
+SEGMENT = "key bigint, doc bigint, begin int, n int, anchor bigint, segment binary"
+
+
+def _cut(piece: Piece, starts: np.ndarray, ends: np.ndarray, begin: np.ndarray, n: np.ndarray, unit: Unit) -> pa.Array:
+    """The bytes under the given windows; words are joined by one blank."""
+    stop = begin + n - 1 + unit.window
+    if unit.words:
+        texts = [b" ".join([piece.data[a:b].tobytes() for a, b in zip(starts[i:j], ends[i:j], strict=True)]) for i, j in zip(begin, stop, strict=True)]
+    else:
+        texts = [piece.data[i:j].tobytes() for i, j in zip(begin, stop, strict=True)]
+    return pa.array(texts, pa.binary())
+
+
 def _occurrences(rows: DataFrame, unit: Unit) -> DataFrame:
     """The segments of rows whose ``begins`` list them, with their bytes."""
 
@@ -126,16 +158,47 @@ def _occurrences(rows: DataFrame, unit: Unit) -> DataFrame:
             chosen = np.isin(begin, wanted)
             begin, n, anchor = begin[chosen], n[chosen], anchor[chosen]
             row = np.searchsorted(first, begin, "right") - 1
-            stop = begin + n - 1 + unit.window
-            if unit.words:
-                texts = [b" ".join([piece.data[a:b].tobytes() for a, b in zip(starts[i:j], ends[i:j], strict=True)]) for i, j in zip(begin, stop, strict=True)]
-            else:
-                texts = [piece.data[i:j].tobytes() for i, j in zip(begin, stop, strict=True)]
             key, doc = (piece.rows.column(c).to_numpy()[row] for c in (0, 1))
             columns = [key, doc, (begin - first[row]).astype(np.int32), n.astype(np.int32), anchor]
-            yield pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.array(texts, pa.binary())], names=["key", "doc", "begin", "n", "anchor", "segment"])
+            texts = _cut(piece, starts, ends, begin, n, unit)
+            yield pa.RecordBatch.from_arrays([*map(pa.array, columns), texts], names=["key", "doc", "begin", "n", "anchor", "segment"])
 
-    return rows.select("key", "doc", "text", "begins").mapInArrow(cut, "key bigint, doc bigint, begin int, n int, anchor bigint, segment binary")
+    return rows.select("key", "doc", "text", "begins").mapInArrow(cut, SEGMENT)
+
+
+def _recut(found: DataFrame, unit: Unit) -> DataFrame:
+    """Segments cut into those of the anchors that ``unit`` gives their windows."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in pieces(batches, "segment", PIECE_BYTES):
+            values, starts, ends, first = unit.bounds(piece.data, piece.offsets)
+            begin, n, anchor = segments(values, first, unit)
+            row = np.searchsorted(first, begin, "right") - 1
+            key, doc, outer = (piece.rows.column(c).to_numpy()[row] for c in range(3))
+            columns = [key, doc, (outer + begin - first[row]).astype(np.int32), n.astype(np.int32), anchor]
+            texts = _cut(piece, starts, ends, begin, n, unit)
+            yield pa.RecordBatch.from_arrays([*map(pa.array, columns), texts], names=["key", "doc", "begin", "n", "anchor", "segment"])
+
+    return found.select("key", "doc", "begin", "segment").mapInArrow(cut, SEGMENT)
+
+
+def _uncrowded(found: DataFrame, unit: Unit) -> DataFrame:
+    """The windows of all segments, in segments of which no anchor has more than ``CROWD`` distinct ones."""
+    settled = []
+    while True:
+        found = _stored(found.withColumn("digest", F.unhex(F.md5("segment"))), "segments")
+        if unit.gram == unit.window:
+            break
+        often = found.groupBy(F.col("anchor").alias("crowd")).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > CROWD).select("crowd")
+        in_crowd = F.col("anchor") == F.col("crowd")
+        kinds = found.join(_stored(often, "frequent-anchors"), in_crowd, "left_semi").select("anchor", "digest").distinct()
+        crowds = _stored(kinds.groupBy(F.col("anchor").alias("crowd")).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > CROWD).select("crowd"), "crowded-anchors")
+        if crowds.isEmpty():
+            break
+        settled.append(found.join(crowds, in_crowd, "left_anti"))
+        unit = unit.longer()
+        found = _recut(found.join(crowds, in_crowd, "left_semi"), unit)
+    return reduce(DataFrame.unionByName, settled, found)
 
 
 def _searched(distinct: DataFrame, unit: Unit) -> DataFrame:
@@ -179,20 +242,25 @@ def _searched(distinct: DataFrame, unit: Unit) -> DataFrame:
         return judged(shard, pa.array(lists, pa.binary()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
+        held, size, last = [], 0, None
         scale = 6 if unit.words else 1
         for batch in batches:
             anchors = batch.column(batch.schema.get_field_index("anchor")).to_numpy()
             lengths = pc.binary_length(batch.column(batch.schema.get_field_index("segment"))).to_numpy() // scale
-            begin = 0
-            for end in [*(np.flatnonzero(np.diff(anchors)) + 1).tolist(), len(batch)]:
-                starts_anew = not held or held[-1].column(batch.schema.get_field_index("anchor"))[-1].as_py() != anchors[begin]
-                if size >= SHARD_UNITS and starts_anew:
-                    yield from search(pa.Table.from_batches(held))
-                    held, size = [], 0
+            if not len(anchors):
+                continue
+            # Shards end only where a new anchor starts.
+            starts = np.flatnonzero(np.concatenate([[anchors[0] != last], anchors[1:] != anchors[:-1]]))
+            sums, begin, last = np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)]), 0, anchors[-1]
+            while True:
+                cut = max(np.searchsorted(sums[starts], sums[begin] + SHARD_UNITS - size), np.searchsorted(starts, begin))
+                end = int(starts[cut]) if cut < len(starts) else len(batch)
                 held.append(batch.slice(begin, end - begin))
-                size += int(lengths[begin:end].sum())
-                begin = end
+                size += int(sums[end] - sums[begin])
+                if cut == len(starts):
+                    break
+                yield from search(pa.Table.from_batches(held))
+                held, size, begin = [], 0, end
         if held:
             yield from search(pa.Table.from_batches(held))
 
@@ -200,37 +268,6 @@ def _searched(distinct: DataFrame, unit: Unit) -> DataFrame:
     return shards.select("anchor", "digest", "doc", "begin", "segment").mapInArrow(run, "digest binary, doc bigint, begin int, gone binary")
 
 
-def _compared(crowded: DataFrame, unit: Unit) -> DataFrame:
-    """As ``_searched``, by the digest of every single window.
-
-    The earliest place of a window is a partial aggregate, and the join that brings it back reads
-    stored tables on both sides, so a window that occurs everywhere can be split over tasks.
-    """
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches, "segment", PIECE_BYTES):
-            _, starts, ends, first = unit.bounds(piece.data, piece.offsets)
-            count = np.maximum(0, np.diff(first) - unit.window + 1)
-            row = np.repeat(np.arange(len(count)), count)
-            number = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
-            at, data = first[:-1][row] + number, piece.data.tobytes()
-            digests = [hashlib.md5(data[a:b], usedforsecurity=False).digest() for a, b in zip(starts[at].tolist(), ends[at + unit.window - 1].tolist(), strict=True)]
-            owner, doc, begin = (piece.rows.column(i).take(pa.array(row)) for i in range(3))
-            # Words have no order within a document.
-            place = pa.array((0 if unit.words else begin.to_numpy() + number) + np.zeros(len(row), np.int64))
-            yield pa.RecordBatch.from_arrays([owner, doc, begin, pa.array(number.astype(np.int32)), place, pa.array(digests, pa.binary())], names=["digest", "doc", "begin", "number", "place", "window"])
-
-    rows = crowded.select("digest", "doc", "begin", "segment")
-    windows = _stored(rows.mapInArrow(cut, "digest binary, doc bigint, begin int, number int, place bigint, window binary"), "crowded-windows")
-    earliest = windows.groupBy(F.col("window").alias("same")).agg(F.min(F.struct("doc", "place")).alias("first"), F.count(F.lit(1)).alias("n"))
-    earliest = _stored(earliest.where("n > 1").select("same", "first"), "repeated-windows")
-    gone = F.coalesce(F.col("first") < F.struct("doc", "place"), F.lit(False))
-    flags = windows.join(earliest, F.col("window") == F.col("same"), "left").withColumn("gone", gone)
-    # A segment has at most as many windows as can share a gram.
-    lists = flags.groupBy("digest", "doc", "begin").agg(F.sort_array(F.collect_list(F.struct("number", "gone"))).alias("flags"))
-    return lists.select("digest", "doc", "begin", F.unhex(F.array_join(F.transform("flags", lambda f: F.when(f.gone, "01").otherwise("00")), "")).alias("gone"))
-
-
 def without_repeats(docs: DataFrame, unit: Unit, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Per document: its id, ``n_units``, ``n_removed``, ``n_spans`` (runs removed) and ``kept``.
 
@@ -246,18 +283,11 @@ def without_repeats(docs: DataFrame, unit: Unit, doc_id: str = "doc_id", text: s
     # Stored, because adaptive execution splits a hot anchor only in a join without an aggregate below it.
     repeated = _stored(anchors.groupBy(F.col("anchor").alias("again")).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("again"), "repeated-anchors")
     begins = anchors.join(repeated, F.col("anchor") == F.col("again")).groupBy(F.col("key").alias("of")).agg(F.collect_set("begin").alias("begins"))
-    found = _occurrences(rows.join(begins, F.col("key") == F.col("of")), unit)
-    found = _stored(found.withColumn("digest", F.unhex(F.md5("segment"))), "segments")
+    found = _uncrowded(_occurrences(rows.join(begins, F.col("key") == F.col("of")), unit), unit)
 
     earliest: Column = F.min(F.struct("doc", "begin"))
-    crowds = found.groupBy(F.col("anchor").alias("crowd")).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > CROWD).select("crowd")
-    crowds = _stored(crowds, "crowded-anchors")
-
-    def distinct(how: str) -> DataFrame:
-        own = found.join(crowds, F.col("anchor") == F.col("crowd"), how).groupBy("anchor", "digest")
-        return own.agg(earliest.alias("first"), F.first("segment").alias("segment")).select("anchor", "digest", "first.*", "segment")
-
-    judged = _searched(distinct("left_anti"), unit).unionByName(_compared(distinct("left_semi"), unit))
+    distinct = found.groupBy("anchor", "digest").agg(earliest.alias("first"), F.first("segment").alias("segment"))
+    judged = _searched(distinct.select("anchor", "digest", "first.*", "segment"), unit)
     judged = _stored(judged, "judged-segments").select(F.col("digest").alias("same"), F.struct("doc", "begin").alias("first"), "gone")
     is_first = (F.col("doc") == F.col("first.doc")) & (F.lit(unit.words) | (F.col("begin") == F.col("first.begin")))
     marks = found.join(judged, F.col("digest") == F.col("same")).select("key", "begin", "n", F.when(is_first, F.col("gone")).alias("gone"))

@@ -22,6 +22,15 @@ def _keys(*parts: np.ndarray) -> np.ndarray:
     return out
 
 
+def _order(keys: np.ndarray) -> np.ndarray:
+    """The places of ``keys``, numbers from zero up, in ascending order of the keys."""
+    bits = len(keys).bit_length()
+    if int(keys.max()) >= 1 << (63 - bits):
+        return np.argsort(keys)
+    # Plain sorting takes a third of the time of sorting places.
+    return np.sort(keys << bits | np.arange(len(keys))) & ((1 << bits) - 1)
+
+
 def suffix_array(values: np.ndarray) -> np.ndarray:
     """The start of every suffix in ascending order of the suffixes; values are zero or more.
 
@@ -35,7 +44,7 @@ def suffix_array(values: np.ndarray) -> np.ndarray:
     s = np.concatenate([values.astype(np.int64) + 1, np.zeros(3, np.int64)])
     sampled = np.concatenate([np.arange(1, n + (n % 3 == 1), 3), np.arange(2, n, 3)])
     triples = _keys(s[sampled], s[sampled + 1], s[sampled + 2])
-    order = np.argsort(triples)
+    order = _order(triples)
     new = np.diff(triples[order]) != 0
     if not new.all():
         names = np.zeros(len(sampled), np.int64)
@@ -47,7 +56,7 @@ def suffix_array(values: np.ndarray) -> np.ndarray:
     sampled = sampled[sampled < n]
 
     rest = np.arange(0, n, 3)
-    rest = rest[np.argsort(_keys(s[rest], rank[rest + 1]))]
+    rest = rest[_order(_keys(s[rest], rank[rest + 1]))]
     # A suffix at 3k meets one at 3k+1 after one value and one at 3k+2 after two, at ranks that are known.
     before = np.arange(len(rest))
     for after in (1, 2):

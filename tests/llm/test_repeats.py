@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import time
+from collections import Counter
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -58,6 +61,39 @@ def test_one_passage_in_every_document(spark, monkeypatch, unit):
     assert got == dict(enumerate(expected(texts, unit)))
 
 
+def test_common_passage_is_not_stored_window_by_window(spark, monkeypatch):
+    rows, stored = Counter(), repeats._stored
+
+    def counted(frame, name):
+        out = stored(frame, name)
+        rows[name] += out.count()
+        return out
+
+    monkeypatch.setattr(repeats, "CROWD", 20)
+    monkeypatch.setattr(repeats, "_stored", counted)
+    passage = prose(1, 40, 5000)
+    texts = [f"{prose(i, 25, 5000)} {passage} {prose(i + 900, 25, 5000)}" for i in range(150)]
+    repeats.without_repeats(documents(spark, texts), repeats.BYTES)
+    # Each text has over 150 windows that begin or end in the passage and reach beyond it.
+    assert max(rows.values()) < 60 * len(texts), rows
+
+
+def test_stored_tables_leave_no_shuffled_files(spark):
+    def shuffled():
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles().mkString("\n")
+        return {f for f in files.split("\n") if "shuffle_" in f}
+
+    before, setting = shuffled(), spark.conf.get(repeats.FREE_SHUFFLES_CONF, None)
+    counts = repeats._stored(spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count(), "counts")
+    # Files are removed in the background.
+    until = time.monotonic() + 10
+    while shuffled() - before and time.monotonic() < until:
+        time.sleep(0.1)
+    assert not shuffled() - before
+    assert len(counts.collect()) == 7
+    assert spark.conf.get(repeats.FREE_SHUFFLES_CONF, None) == setting
+
+
 def test_words_of_equal_hash_stay_apart(spark):
     # Made-up words of 2,048 letters whose polynomial hashes are equal though the words differ.
     bits = [bin(i).count("1") % 2 for i in range(2048)]
