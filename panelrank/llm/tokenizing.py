@@ -25,6 +25,23 @@ LETTERS = "[A-Za-zÀ-ÖØ-öø-ÿ]+"
 # Punctuation that ends a run of letters; an apostrophe can belong to a contraction.
 MARKS = '!"#$%&()*+,-./:;<=>?@[\\]^_`{|}~'
 
+# White space beyond ASCII, as its bytes in UTF-8 read as one number.
+WIDE_BLANKS = np.array([int.from_bytes(chr(c).encode()) for c in (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)])
+
+
+def white_space(data: np.ndarray) -> np.ndarray:
+    """A flag for each byte of UTF-8 text, set in white space of any script."""
+    white = ~NOT_WHITE[data]
+    for lead, size in ((0xC2, 2), (0xE1, 3), (0xE2, 3), (0xE3, 3)):
+        at = np.flatnonzero(data == lead)
+        char = np.zeros(len(at), np.int64)
+        for i in range(size):
+            char = char << 8 | data[at + i]
+        at = at[np.isin(char, WIDE_BLANKS)]
+        for i in range(size):
+            white[at + i] = True
+    return white
+
 
 def gathered(values: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The values of some spans in a row, and the end of each span in them, after a leading zero."""
@@ -146,7 +163,7 @@ class ByteTokens(TokenIds):
 
     def units(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         data, offsets = text_bytes(texts)
-        white = ~NOT_WHITE[data]
+        white = white_space(data)
         border = np.zeros(len(data) + 1, bool)
         border[offsets] = True
         before = np.concatenate([[False], white])[:-1] & ~border[:-1]

@@ -23,6 +23,7 @@ TEXTS = [
     "x<|endoftext|>y <|endoftext|>. z",
     "  lead  two\n\nthree \t tab\tone\r\nx \n y  ",
     "J\u030c k\u00a0l \u2003 m \x1cy \x85z",
+    "a\n\u00a0b \n\u3000 c\u00a0  d\t\u2003\u2028e\u1680\nf\u0085\n\n\u202fg\n\u205f",
     "12 345a b6,7.,' a.\nB é ς Σ ΑΣ İstanbul ß ẞ éa É 😀 a😀b",
 ]
 
