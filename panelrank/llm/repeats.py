@@ -140,7 +140,8 @@ def _cut(piece: Piece, starts: np.ndarray, ends: np.ndarray, begin: np.ndarray,
     """The bytes under the given windows; words are joined by one blank."""
     stop = begin + n - 1 + unit.window
     if unit.words:
-        texts = [b" ".join([piece.data[a:b].tobytes() for a, b in zip(starts[i:j], ends[i:j], strict=True)]) for i, j in zip(begin, stop, strict=True)]
+        data, starts, ends = piece.data.tobytes(), starts.tolist(), ends.tolist()
+        texts = [b" ".join([data[a:b] for a, b in zip(starts[i:j], ends[i:j], strict=True)]) for i, j in zip(begin.tolist(), stop.tolist(), strict=True)]
     else:
         texts = [piece.data[i:j].tobytes() for i, j in zip(begin, stop, strict=True)]
     return pa.array(texts, pa.binary())
