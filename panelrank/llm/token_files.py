@@ -136,6 +136,9 @@ def read_tokens(spark: SparkSession, folder: str, ids: bool = True) -> DataFrame
                 lists = pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(tokens.astype(np.int64))) if ids else pa.nulls(len(sizes), pa.list_(pa.int64()))
                 columns = [owners.values, pa.array(start.as_py() + begins), pa.array(sizes.astype(np.int64)), pa.array(digests, pa.int64()), lists]
                 yield pa.RecordBatch.from_arrays(columns, names=["id", "start", "n_tokens", "crc32", "token_ids"])
+                del columns, lists
+        # The worker outlives its task; other jobs need this memory.
+        pa.default_memory_pool().release_unused()
 
     blocks = spark.read.parquet(os.path.join(folder, "blocks"))
     return blocks.mapInArrow(expand, "id bigint, start bigint, n_tokens bigint, crc32 bigint, token_ids array<bigint>")

@@ -80,9 +80,16 @@ def _fitted(rows: DataFrame, category: str, place: int) -> LogisticRegressionMod
 
 
 def _telling_terms(sample: DataFrame, categories: Sequence[str]) -> list[str]:
-    """The terms whose document share differs most clearly between the classes of any category."""
-    counted = sample.select(F.explode(F.array_distinct("_terms")).alias("term"), *categories).groupBy("term")
+    """The terms whose document share differs most clearly between the classes of any category.
+
+    ``sample`` has each term of a document once.  Terms are counted in one job for all categories.
+    """
+    spark = sample.sparkSession
+    counted = sample.select(F.explode("_terms").alias("term"), *categories).groupBy("term")
     counts = counted.agg(*[f(c).alias(f"{c}_{k}") for c in categories for k, f in (("n", F.count), ("yes", F.sum))])
+    folder = fresh_folder(spark, "term-counts")
+    counts.where(F.array_max(F.array(*[f"{c}_n" for c in categories])) >= LEAST_DOCUMENTS).write.parquet(folder)
+    counts = spark.read.parquet(folder)
     totals = sample.agg(*[f(c).alias(f"{c}_{k}") for c in categories for k, f in (("n", F.count), ("yes", F.sum))]).first()
     found: set[str] = set()
     for c in categories:
@@ -109,7 +116,9 @@ def train_chain(docs: DataFrame, labels: DataFrame, categories: Sequence[str], d
     picked = picked.orderBy(F.xxhash64("_id"), "_id").limit(LABELLED)
     texts = docs.select(F.col(doc_id).alias("_doc"), F.col(text).alias("_text"))
     # At most LABELLED short rows are broadcast.
-    sample = texts.join(F.broadcast(picked), F.col("_doc") == F.col("_id")).select("_id", *categories, terms(F.col("_text")).alias("_terms"))
+    labelled = texts.join(F.broadcast(picked), F.col("_doc") == F.col("_id"))
+    # Only whether a document has a term counts, so repeats needn't be stored and read again.
+    sample = labelled.select("_id", *categories, F.array_distinct(terms(F.col("_text"))).alias("_terms"))
     folder = fresh_folder(spark, "labelled-terms")
     sample.write.parquet(folder)
     sample = spark.read.parquet(folder)

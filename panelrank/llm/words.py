@@ -60,7 +60,11 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def pieces(batches: Iterable[pa.RecordBatch], text: str, most: int = PIECE_BYTES) -> Iterator[Piece]:
-    """Cut batches into pieces of about ``most`` bytes of text, keeping every row whole."""
+    """Cut batches into pieces of about ``most`` bytes of text, keeping every row whole.
+
+    After the last one, Arrow's free memory goes back to the system: a Python worker outlives its
+    task, and would hold that memory while other jobs need it.
+    """
     for batch in batches:
         data, offsets = text_bytes(batch.column(batch.schema.get_field_index(text)))
         begin, n = 0, len(batch)
@@ -70,6 +74,8 @@ def pieces(batches: Iterable[pa.RecordBatch], text: str, most: int = PIECE_BYTES
             cut = offsets[begin : end + 1]
             yield Piece(batch.slice(begin, end - begin), data[cut[0] : cut[-1]], cut - cut[0])
             begin = end
+    batch = data = offsets = cut = None
+    pa.default_memory_pool().release_unused()
 
 
 def word_bounds(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -7,6 +7,7 @@ import random
 from pyspark.sql import functions as F
 
 from panelrank.llm import toxicity
+from panelrank.sources.storage import fresh_folder
 from tests.llm.rows import documents, odd_texts, prose
 
 LABELS = "doc_id bigint, rude int, toxic int"
@@ -39,6 +40,23 @@ def test_held_out_accuracy(spark):
     assert len({r.doc_id for r in clean.collect()} ^ ({x[0] for x in labels} - toxic)) <= 0.03 * len(labels)
 
 
+def test_each_term_of_a_document_is_stored_once_and_counted_in_one_job(spark, monkeypatch):
+    folders = []
+
+    def recorded(session, prefix):
+        folders.append((prefix, fresh_folder(session, prefix)))
+        return folders[-1][1]
+
+    monkeypatch.setattr(toxicity, "fresh_folder", recorded)
+    docs, labels = corpus(spark, 200)
+    toxicity.train_chain(docs, spark.createDataFrame(labels, LABELS), ["rude", "toxic"])
+    assert [prefix for prefix, _ in folders] == ["labelled-terms", "term-counts", "labelled-vectors"]
+    stored, counts = (spark.read.parquet(folder) for _, folder in folders[:2])
+    assert stored.count() == 200 and not stored.where(F.size("_terms") > F.size(F.array_distinct("_terms"))).count()
+    (darn,) = counts.where("term = 'darn'").collect()
+    assert (darn.rude_n, darn.rude_yes, darn.toxic_n, darn.toxic_yes) == (sum(r for _, r, _ in labels), sum(r for _, r, _ in labels), sum(r for _, r, _ in labels), sum(t for *_, t in labels))
+
+
 def test_odd_texts_and_labels(spark):
     docs = documents(spark, odd_texts())
     for labels in ([], [(1, None, 1)], [(1, 0, 0), (1, 1, 0), (None, 1, 1), (99, 1, 1)], [(i, i % 2, None) for i in range(8)]):
